@@ -12,8 +12,14 @@ _HAS_OFFSET = r"(Z|z|[+-][0-9]{2}:[0-9]{2})$"
 
 
 def decode_payload(value: Column) -> Column:
-    """The message value as UTF-8 text."""
-    return value.cast("string")
+    """The message value as UTF-8 text; NULL when the bytes are not valid UTF-8.
+
+    JSON text must be UTF-8, so a payload with invalid bytes is treated
+    like any other unreadable payload rather than parsed with replacement
+    characters.
+    """
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(text), text)
 
 
 def parse_event(text: Column) -> Column:

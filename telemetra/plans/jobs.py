@@ -426,3 +426,21 @@ def inject_latency_spikes(spark: SparkSession, folder: str) -> DataFrame:
 def spike_detection_recall(spark: SparkSession, folder: str) -> DataFrame:
     """How many injected spikes the detector catches, and its false flags."""
     return spike_ops.spike_recall(spike_ops.inject_latency_spikes(layers.messages(spark, folder)))
+
+
+# ---------------------------------------------------------------- any event table
+
+
+def flagged_anomalies(events: DataFrame, order: tuple[str, ...] = ("event_time",)) -> DataFrame:
+    """Flagged minute anomalies of any table of events.
+
+    ``events`` needs ``event_id``, ``event_time``, ``feature``, ``region``
+    and ``latency_ms``. Invalid rows are dropped, each ``event_id`` keeps
+    the row that is first by ``order``, and the minute metrics are scored
+    with the whole table as one baseline.
+    """
+    from telemetra.operators.events import first_arrival, valid_events
+
+    silver = first_arrival(valid_events(events), order=order)
+    scored = anomaly_ops.detect_anomalies(metric_ops.minute_metrics(silver))
+    return scored.where(F.col("is_anomaly"))

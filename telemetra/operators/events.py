@@ -73,16 +73,31 @@ def first_arrival(
     df: DataFrame,
     key: Sequence[str] = ("event_id",),
     order: Sequence[str] = tuple(PROVENANCE_COLUMNS),
+    valid: Column | None = None,
 ) -> DataFrame:
     """One row per ``key``: the row with the smallest ``order`` tuple.
 
+    With ``valid``, valid rows win over invalid ones and a key whose winner
+    is invalid is dropped, which is validating before deduplicating. The
+    check is folded into the ordering instead of filtered beforehand, so the
+    optimizer has no filter to push below the JSON parse, which it would
+    then evaluate twice per row.
+
     This is an aggregate (``min_by``), not a ranking window, so each map task
     reduces its own copies before the shuffle and a key that holds a third
     of all rows never lands in a single task whole.
     """
     columns = df.columns
-    picked = F.min_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in order]))
-    return df.groupBy(*key).agg(picked.alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in columns])
+    payload = [F.col(c) for c in columns]
+    ordering = [F.col(c) for c in order]
+    if valid is not None:
+        payload.append(valid.alias("_valid"))
+        ordering.insert(0, (~valid).alias("_invalid"))
+    picked = F.min_by(F.struct(*payload), F.struct(*ordering))
+    kept = df.groupBy(*key).agg(picked.alias("_row"))
+    if valid is not None:
+        kept = kept.where(F.col("_row._valid"))
+    return kept.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
 def refine_silver(bronze: DataFrame, lateness: str = "10 minutes") -> DataFrame:
@@ -93,12 +108,12 @@ def refine_silver(bronze: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     keeps the first copy it sees, holding each id in state for the
     ``lateness`` allowance past the watermark.
     """
-    valid = valid_events(bronze)
     if bronze.isStreaming:
+        valid = valid_events(bronze)
         return valid.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_id"])
     if all(c in bronze.columns for c in PROVENANCE_COLUMNS):
-        return first_arrival(valid)
-    return valid.dropDuplicates(["event_id"])
+        return first_arrival(bronze, valid=F.coalesce(is_valid_event(), F.lit(False)))
+    return valid_events(bronze).dropDuplicates(["event_id"])
 
 
 def event_columns(df: DataFrame) -> DataFrame:

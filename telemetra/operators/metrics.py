@@ -20,10 +20,6 @@ from telemetra.functions.timeutil import parse_instant, ts_literal
 # within n / 10000 of the exact one, and exact below 10,000 rows per group.
 PERCENTILE_ACCURACY = 10000
 
-# Where the dimensions live in a silver row.
-DIMENSIONS = {"feature": "feature", "region": "region", "os": "os", "country": "country"}
-
-
 def latency_p95(latency: Column, quantile: float = 0.95, accuracy: int = PERCENTILE_ACCURACY) -> Column:
     """An observed latency at rank ceil(quantile * n), never an interpolation."""
     return F.percentile_approx(latency, quantile, accuracy).cast("int")
@@ -35,6 +31,7 @@ def windowed_metrics(
     dims: Sequence[str] = ("feature", "region"),
     time_col: str = "event_time",
     with_percentile: bool = True,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Count, mean and p95 latency per epoch-aligned window and dimensions.
 
@@ -42,6 +39,7 @@ def windowed_metrics(
     later one. NULL dimensions form their own groups, text is grouped
     exactly, and a window without events gives no row. On a stream with a
     watermark this emits each window once, after the watermark passes it.
+    ``extra`` adds further aggregates, kept after the standard columns.
     """
     aggs = [
         F.count(F.lit(1)).alias("events_count"),
@@ -49,12 +47,11 @@ def windowed_metrics(
     ]
     if with_percentile:
         aggs.append(latency_p95(F.col("latency_ms")).alias("p95_latency_ms"))
-    grouped = events.groupBy(F.window(time_col, every).alias("w"), *dims).agg(*aggs)
+    grouped = events.groupBy(F.window(time_col, every).alias("w"), *dims).agg(*aggs, *extra)
+    standard = [a for a in ("events_count", "avg_latency_ms", "p95_latency_ms") if a in grouped.columns]
+    rest = [c for c in grouped.columns if c not in {"w", *dims, *standard}]
     return grouped.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        *dims,
-        *[a for a in ("events_count", "avg_latency_ms", "p95_latency_ms") if a in grouped.columns],
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *dims, *standard, *rest
     )
 
 
@@ -118,6 +115,18 @@ def closed_windows(gold: DataFrame, silver: DataFrame, lateness_minutes: int = 1
     return gold.where(F.col("window_end") <= horizon)
 
 
+def closed_gold(gold: DataFrame, lateness_minutes: int = 10) -> DataFrame:
+    """``closed_windows`` computed from gold alone.
+
+    The largest event time lies in the minute of the latest window start,
+    and window ends are whole minutes, so ``end <= max(event_time) - L``
+    holds exactly when ``end <= max(window_start) - L``.
+    """
+    latest = gold.select(F.max("window_start")).scalar()
+    horizon = latest - F.make_dt_interval(mins=F.lit(lateness_minutes))
+    return gold.where(F.col("window_end") <= horizon)
+
+
 def touched_hours(start: str | datetime, end: str | datetime) -> list[datetime]:
     """Every epoch-aligned hour that holds some instant of ``[start, end]``."""
     lo, hi = parse_instant(start), parse_instant(end)

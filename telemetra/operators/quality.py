@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.timeutil import epoch_bucket, seconds_between
-from telemetra.operators.events import first_arrival, flatten_event, parse_messages, valid_events
+from telemetra.operators.events import first_arrival, flatten_event, is_valid_event, parse_messages, valid_events
 from telemetra.schemas import EVENT_FIELDS
 
 # Rejection reasons, in the order they are tested.
@@ -67,7 +67,7 @@ def message_outcomes(bronze: DataFrame) -> DataFrame:
     ``event_id`` never concentrates in one join task.
     """
     kept = (
-        first_arrival(valid_events(bronze))
+        first_arrival(bronze, valid=is_valid_event())
         .select("msg_partition", "msg_offset", "msg_timestamp")
         .withColumn("_kept", F.lit(True))
     )

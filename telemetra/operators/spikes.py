@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.operators.anomaly import detect_anomalies
-from telemetra.operators.events import first_arrival, flatten_event, parse_messages, valid_events
-from telemetra.operators.metrics import minute_metrics
+from telemetra.operators.events import first_arrival, flatten_event, is_valid_event, parse_messages
+from telemetra.operators.metrics import windowed_metrics
+from telemetra.session import materialize
 
 # Spike placement and size: every 25th offset, 2,000 ms plus a spread of 3,001
 # values stepped by the multiplier 7919.
@@ -51,19 +52,16 @@ def spike_recall(spiked_bronze: DataFrame) -> DataFrame:
     The spiked bronze goes through silver's rules, gold and the detector over
     the whole gold table. A gold group is spiked when one of its kept silver
     rows is injected; groups with a NULL feature or region are not counted.
+    The spike label rides along as one more aggregate of the gold pass, and
+    gold is checkpointed so that the baseline and the scored rows read it
+    once.
     """
-    silver = first_arrival(valid_events(spiked_bronze))
-    gold = minute_metrics(silver)
-    keys = ["window_start", "feature", "region"]
-    spiked_groups = (
-        silver.where(F.col("injected"))
-        .groupBy(F.window("event_time", "1 minute").start.alias("window_start"), "feature", "region")
-        .agg(F.lit(True).alias("spiked"))
-    )
-    scored = detect_anomalies(gold).select(*keys, "is_anomaly")
-    marked = scored.join(spiked_groups, keys, "left")
-    spiked = F.coalesce(F.col("spiked"), F.lit(False))
-    counts = marked.agg(
+    silver = first_arrival(spiked_bronze, valid=is_valid_event())
+    gold = windowed_metrics(silver, "1 minute", extra=[F.max(F.col("injected").cast("int")).alias("spiked")])
+    gold = materialize(gold)
+    scored = detect_anomalies(gold, carry=["spiked"])
+    spiked = F.col("spiked") == F.lit(1)
+    counts = scored.agg(
         F.count(F.when(spiked, True)).alias("spiked_groups"),
         F.count(F.when(spiked & F.col("is_anomaly"), True)).alias("caught"),
         F.count(F.when(~spiked & F.col("is_anomaly"), True)).alias("false_flags"),

@@ -40,7 +40,7 @@ from telemetra.schemas import (
     GOLD_SCHEMA,
     HOURLY_COLUMNS,
 )
-from telemetra.session import configure, workspace
+from telemetra.session import configure, materialize, workspace
 from telemetra.sources.tables import Table
 
 # Instants of the recorded runs.
@@ -101,9 +101,17 @@ def minute_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detect_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Score all gold rows against their feature-region baseline; write every scored row."""
+    """Score all gold rows against their feature-region baseline; write every scored row.
+
+    Gold is written first and scored from the stored table, so the baseline
+    statistics and the scored rows read it instead of aggregating the
+    events twice.
+    """
     ws = _start(spark, "anomalies")
-    return _saved(spark, Table(f"{ws}/anomalies"), layers.anomalies(spark, folder), ANOMALY_COLUMNS)
+    gold_t = Table(f"{ws}/gold")
+    gold_t.overwrite(layers.gold(spark, folder).select(*GOLD_COLUMNS))
+    scored = anomaly_ops.detect_anomalies(gold_t.read(spark, GOLD_SCHEMA))
+    return _saved(spark, Table(f"{ws}/anomalies"), scored, ANOMALY_COLUMNS)
 
 
 def events_to_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,8 +166,8 @@ def minute_metrics_by_device(spark: SparkSession, folder: str) -> DataFrame:
 
 def closed_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Gold rows of windows an append-mode stream has closed and emitted."""
-    silver = layers.silver(spark, folder)
-    return metric_ops.closed_windows(metric_ops.minute_metrics(silver), silver).select(*GOLD_COLUMNS)
+    gold = materialize(layers.gold(spark, folder).select(*GOLD_COLUMNS))
+    return metric_ops.closed_gold(gold)
 
 
 # ---------------------------------------------------------------- backfill
@@ -293,8 +301,14 @@ def dedupe_anomaly_batches(spark: SparkSession, folder: str) -> DataFrame:
     ws = _start(spark, "anomaly_log")
     log = layers.table(spark, folder, layers.ANOMALY_LOG)
     unique = log.dropDuplicates(["batch_id", "window_start", "feature", "region"])
+    # Send each batch's rows to one task before the partitioned write, so a
+    # batch gets one file instead of one per task. The write is bound by the
+    # number of files, so the task count stays at the shuffle width instead
+    # of being coalesced to the (small) data size.
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    gathered = unique.select(*ANOMALY_LOG_COLUMNS).repartition(width, "batch_id")
     table = Table(f"{ws}/anomalies", partition_by=("batch_id",))
-    table.overwrite(unique.select(*ANOMALY_LOG_COLUMNS))
+    table.overwrite(gathered)
     return table.read(spark).select(
         *[F.col(c).cast("bigint").alias(c) if c == "batch_id" else F.col(c) for c in ANOMALY_LOG_COLUMNS]
     )
@@ -342,13 +356,21 @@ def check_freshness(
 def layer_health(
     spark: SparkSession, folder: str, now: str | datetime | None = HEALTH_NOW, limit_minutes: float = 15
 ) -> DataFrame:
-    """Freshness of bronze, silver and gold, one row each, all reported."""
-    silver = layers.silver(spark, folder)
+    """Freshness of bronze, silver and gold, one row each, all reported.
+
+    The layers are built as tables, each from the one before, and each
+    check reads only its layer's time column.
+    """
+    ws = _start(spark, "health")
+    bronze_t, silver_t, gold_t = (Table(f"{ws}/{n}") for n in ("bronze", "silver", "gold"))
+    bronze_t.overwrite(layers.bronze(spark, folder).select(*BRONZE_SCHEMA.fieldNames()))
+    silver_t.overwrite(dedupe_silver(bronze_t.read(spark, BRONZE_SCHEMA)))
+    gold_t.overwrite(metric_ops.minute_metrics(silver_t.read(spark, BRONZE_SCHEMA)).select(*GOLD_COLUMNS))
     return health_table(
         [
-            ("bronze", layers.bronze(spark, folder), "event_time"),
-            ("silver", silver, "event_time"),
-            ("gold", metric_ops.minute_metrics(silver), "window_end"),
+            ("bronze", bronze_t.read(spark, BRONZE_SCHEMA), "event_time"),
+            ("silver", silver_t.read(spark, BRONZE_SCHEMA), "event_time"),
+            ("gold", gold_t.read(spark, GOLD_SCHEMA), "window_end"),
         ],
         limit_minutes,
         now,
@@ -439,8 +461,8 @@ def flagged_anomalies(events: DataFrame, order: tuple[str, ...] = ("event_time",
     the row that is first by ``order``, and the minute metrics are scored
     with the whole table as one baseline.
     """
-    from telemetra.operators.events import first_arrival, valid_events
+    from telemetra.operators.events import first_arrival, is_valid_event
 
-    silver = first_arrival(valid_events(events), order=order)
-    scored = anomaly_ops.detect_anomalies(metric_ops.minute_metrics(silver))
-    return scored.where(F.col("is_anomaly"))
+    silver = first_arrival(events, order=order, valid=is_valid_event())
+    gold = materialize(metric_ops.minute_metrics(silver))
+    return anomaly_ops.detect_anomalies(gold).where(F.col("is_anomaly"))

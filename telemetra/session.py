@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the pipeline relies on, applied by ``configure``.
 PIPELINE_CONF = {
@@ -71,6 +71,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder.
+
+    Cuts the lineage so that several consumers of ``df`` read the stored
+    rows instead of recomputing them, and a lost executor costs a re-read,
+    not a recomputation from the source.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def workspace(spark: SparkSession, name: str) -> str:
     """A new folder for one run's tables, under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")

@@ -1,7 +1,9 @@
-"""The hourly table, stored partitioned by hour so that a backfill replaces hours.
+"""The hourly table, stored partitioned by day so that a backfill replaces hours.
 
-Partitions are named by ``hour_id``, whole hours since the Unix epoch, so
-their names never depend on a session time zone.
+Partitions are named by ``day_id``, whole UTC days since the Unix epoch, so
+their names never depend on a session time zone. A backfill rewrites only
+the days its hours fall in: each such day gets its untouched hours back
+unchanged plus the recomputed hours, in one partition overwrite.
 """
 
 from __future__ import annotations
@@ -13,27 +15,30 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.operators.metrics import in_hours
 from telemetra.schemas import HOURLY_COLUMNS
+from telemetra.session import materialize
 from telemetra.sources.tables import Table
 
-HOUR_PARTITION = "hour_id"
+DAY_PARTITION = "day_id"
+_SECONDS_PER_DAY = 86400
 
 
-def hour_id(ts: Column) -> Column:
-    """Whole hours since the Unix epoch."""
-    return F.floor(F.unix_seconds(ts) / F.lit(3600)).cast("bigint")
+def day_id(ts: Column) -> Column:
+    """Whole UTC days since the Unix epoch."""
+    return F.floor(F.unix_seconds(ts) / F.lit(_SECONDS_PER_DAY)).cast("bigint")
 
 
-def hour_id_of(dt: datetime) -> int:
-    return int(dt.timestamp()) // 3600
+def day_id_of(dt: datetime) -> int:
+    return int(dt.timestamp()) // _SECONDS_PER_DAY
 
 
 def hourly_table(path: str, fmt: str = "parquet") -> Table:
-    return Table(path, fmt, (HOUR_PARTITION,))
+    return Table(path, fmt, (DAY_PARTITION,))
 
 
 def with_partition(hourly: DataFrame) -> DataFrame:
-    return hourly.select(*HOURLY_COLUMNS, hour_id(F.col("window_start")).alias(HOUR_PARTITION))
+    return hourly.select(*HOURLY_COLUMNS, day_id(F.col("window_start")).alias(DAY_PARTITION))
 
 
 def read_hourly(spark: SparkSession, table: Table) -> DataFrame:
@@ -48,31 +53,45 @@ def overwrite_hourly(table: Table, hourly: DataFrame) -> None:
 def replace_hours(spark: SparkSession, table: Table, new_rows: DataFrame, hours: Sequence[datetime]) -> None:
     """Replace exactly the given hours of the table with ``new_rows``.
 
-    Hours with new rows are swapped by dynamic partition overwrite; hours
-    left without rows are emptied by a static ``INSERT OVERWRITE`` of that
-    partition, so no earlier row of a replaced hour survives. Other hours
-    are untouched. Running it twice gives the same table.
+    The days holding those hours are rebuilt from their other hours' stored
+    rows plus ``new_rows`` and swapped in by dynamic partition overwrite, so
+    no earlier row of a replaced hour survives, even where no new row takes
+    its place, and every other hour is left as it was. The rebuilt days are
+    materialized first, which cuts their lineage from the partitions being
+    replaced. A day left without any row is emptied by a static
+    ``INSERT OVERWRITE`` of its partition. Running it twice gives the same
+    table.
     """
-    staged = with_partition(new_rows)
-    table.replace_partitions(staged)
-    wanted = {hour_id_of(h) for h in hours}
-    # One row per touched hour at most, so this collect is bounded by the range.
-    filled = {r[0] for r in staged.select(HOUR_PARTITION).distinct().collect()}
-    empty = sorted(wanted - filled)
-    if not empty:
+    if not hours:
         return
+    days = sorted({day_id_of(h) for h in hours})
+    stored = table.read(spark).where(F.col(DAY_PARTITION).isin(days))
+    kept = stored.where(~in_hours(F.col("window_start"), hours)).select(*HOURLY_COLUMNS)
+    rebuilt = materialize(with_partition(kept.unionByName(new_rows.select(*HOURLY_COLUMNS))))
+    table.replace_partitions(rebuilt)
+    # Both sets are bounded by the number of touched days.
+    filled = {r[0] for r in rebuilt.select(DAY_PARTITION).distinct().collect()}
+    if len(filled) == len(days):
+        return
+    present = {r[0] for r in table.read(spark).where(F.col(DAY_PARTITION).isin(days)).select(DAY_PARTITION).distinct().collect()}
+    empty = sorted(present - filled)
+    if empty:
+        _empty_partitions(spark, table, empty)
+
+
+def _empty_partitions(spark: SparkSession, table: Table, days: Sequence[int]) -> None:
     name = f"telemetra_hourly_{uuid.uuid4().hex[:12]}"
     columns = ", ".join(
         ["window_start TIMESTAMP", "window_end TIMESTAMP", "feature STRING", "region STRING",
-         "event_count BIGINT", "avg_latency_ms DOUBLE", f"{HOUR_PARTITION} BIGINT"]
+         "event_count BIGINT", "avg_latency_ms DOUBLE", f"{DAY_PARTITION} BIGINT"]
     )
     spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING {table.fmt} PARTITIONED BY ({HOUR_PARTITION}) LOCATION '{table.path}'"
+        f"CREATE TABLE {name} ({columns}) USING {table.fmt} PARTITIONED BY ({DAY_PARTITION}) LOCATION '{table.path}'"
     )
     try:
-        for h in empty:
+        for d in days:
             spark.sql(
-                f"INSERT OVERWRITE {name} PARTITION ({HOUR_PARTITION} = {h}) "
+                f"INSERT OVERWRITE {name} PARTITION ({DAY_PARTITION} = {d}) "
                 "SELECT CAST(NULL AS TIMESTAMP), CAST(NULL AS TIMESTAMP), CAST(NULL AS STRING), "
                 "CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE) WHERE false"
             )

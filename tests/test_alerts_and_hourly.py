@@ -109,3 +109,17 @@ def test_stamp_columns_are_complete(spark):
     assert list(row.asDict()) == ALERT_COLUMNS
     assert row["escalated_at"] == utc(2026, 3, 2, 0, 5)
     assert set(ANOMALY_LOG_COLUMNS) < set(ALERT_COLUMNS)
+
+
+def test_backfill_empties_a_day_left_without_rows(spark):
+    def gold_row(day, hour):
+        s = utc(2026, 3, day, hour, 10)
+        return (s, s + timedelta(minutes=1), "a", "NA", 1, 1.0, 1)
+
+    table = hourly_store.hourly_table(f"{workspace(spark, 'backfill-day')}/hourly")
+    old_gold = spark.createDataFrame([gold_row(1, h) for h in (0, 5, 23)] + [gold_row(2, 0)], GOLD_SCHEMA)
+    hourly_store.overwrite_hourly(table, hourly_from_metrics(old_gold))
+    nothing = spark.createDataFrame([], GOLD_SCHEMA)
+    backfill_hourly_table(spark, nothing, table, "2026-03-01T00:00:00Z", "2026-03-01T23:59:59Z")
+    got = [(r["window_start"].day, r["window_start"].hour) for r in hourly_store.read_hourly(spark, table).collect()]
+    assert got == [(2, 0)]

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from telemetra.operators import alerts as alert_ops
 from telemetra.operators import anomaly as anomaly_ops
+from telemetra.operators import conversion as conversion_ops
+from telemetra.operators import explain as explain_ops
 from telemetra.operators import metrics as metric_ops
 from telemetra.operators import offsets as offset_ops
 from telemetra.operators import quality as quality_ops
@@ -450,6 +452,25 @@ def spike_detection_recall(spark: SparkSession, folder: str) -> DataFrame:
     return spike_ops.spike_recall(spike_ops.inject_latency_spikes(layers.messages(spark, folder)))
 
 
+# ---------------------------------------------------------------- explanations
+
+
+def root_cause_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Each flagged minute anomaly with the region, feature or device slice that explains it."""
+    ws = _start(spark, "root_cause")
+    silver_t = Table(f"{ws}/silver")
+    silver_t.overwrite(layers.silver(spark, folder))
+    silver = silver_t.read(spark, BRONZE_SCHEMA)
+    gold = materialize(metric_ops.minute_metrics(silver).select(*GOLD_COLUMNS))
+    return explain_ops.root_causes(silver, gold)
+
+
+def conversion_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-minute windows whose checkouts and payments per page view fell far below the region's norm."""
+    rates = materialize(conversion_ops.conversion_rates(layers.silver(spark, folder)))
+    return conversion_ops.conversion_drops(rates).where(F.col("is_drop"))
+
+
 # ---------------------------------------------------------------- any event table
 
 

@@ -222,7 +222,8 @@ def append_new_alerts(spark: SparkSession, table: Table, new_alerts: DataFrame)
 
 
 def escalate_into(spark: SparkSession, anomalies: DataFrame, table: Table, now: str | datetime | None) -> DataFrame:
-    return append_new_alerts(spark, table, alert_ops.escalate(anomalies, table.read(spark), now))
+    """Escalate into an alerts table; a table not written yet counts as empty."""
+    return append_new_alerts(spark, table, alert_ops.escalate(anomalies, table.read_if_present(spark), now))
 
 
 def replay_into(
@@ -233,7 +234,7 @@ def replay_into(
     end: str | datetime,
     now: str | datetime | None,
 ) -> DataFrame:
-    return append_new_alerts(spark, table, alert_ops.replay(anomalies, table.read(spark), start, end, now))
+    return append_new_alerts(spark, table, alert_ops.replay(anomalies, table.read_if_present(spark), start, end, now))
 
 
 def escalate_alerts(spark: SparkSession, folder: str, now: str | datetime | None = ESCALATION_NOW) -> DataFrame:

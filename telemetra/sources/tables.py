@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -68,11 +69,16 @@ class Table:
             raise ValueError("replace_partitions needs a partitioned table")
         self._writer(df, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
-    def exists(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
+    def read_if_present(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame | None:
+        """The table, or None when nothing has been written at ``path`` yet."""
+        try:
+            df = self.read(spark, schema)
+            df.schema
+            return df
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
 
 
 def with_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

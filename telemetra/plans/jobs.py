@@ -390,9 +390,19 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     return _saved(spark, Table(f"{ws}/quarantine"), bad, ["partition", "offset", "key", "value", "reason", "timestamp"])
 
 
+def _stored_bronze(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Bronze written once to a workspace and read back.
+
+    Used where bronze feeds two branches of one plan, so that each payload
+    is parsed once and the branches read the stored columns.
+    """
+    table = _write_bronze(spark, _start(spark, name), layers.bronze(spark, folder))
+    return table.read(spark, BRONZE_SCHEMA)
+
+
 def reject_counts_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per arrival hour and outcome: accepted, duplicate or a reason."""
-    return quality_ops.outcome_counts(layers.bronze(spark, folder))
+    return quality_ops.outcome_counts(_stored_bronze(spark, folder, "outcomes"))
 
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,7 +412,7 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_beyond_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Valid messages 10 minutes or more behind the largest event time seen before them."""
-    return quality_ops.late_beyond_watermark(layers.bronze(spark, folder))
+    return quality_ops.late_beyond_watermark(_stored_bronze(spark, folder, "lateness"))
 
 
 # ---------------------------------------------------------------- offsets

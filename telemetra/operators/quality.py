@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,22 +108,44 @@ def late_arrival_profile(silver: DataFrame, allowance_seconds: float = 600.0) ->
     )
 
 
-def late_beyond_watermark(bronze: DataFrame, lateness_minutes: int = 10, bucket_seconds: int = 60) -> DataFrame:
+def with_arrival_range(df: DataFrame, ranges: int, relative_error: float = 0.001) -> DataFrame:
+    """``df`` with ``_range``: a range of arrival time holding about ``1/ranges`` of the rows.
+
+    The cut points are approximate quantiles of the arrival time, so a burst
+    of traffic spreads over many ranges instead of filling one; only the
+    ``ranges - 1`` cut points reach the driver. Rows are assigned by binary
+    search over the cut points, so the range is a pure function of the row.
+    """
+    with_time = df.withColumn("_t", F.unix_micros(F.col("msg_timestamp")).cast("double"))
+    probabilities = [i / ranges for i in range(1, ranges)]
+    cuts = with_time.approxQuantile("_t", probabilities, relative_error) if probabilities else []
+    if not cuts:
+        return df.withColumn("_range", F.lit(0))
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_t", outputCol="_bucket").transform(with_time)
+    return bucketed.withColumn("_range", F.col("_bucket").cast("int")).drop("_t", "_bucket")
+
+
+def late_beyond_watermark(bronze: DataFrame, lateness_minutes: int = 10, ranges: int | None = None) -> DataFrame:
     """Valid rows at least ``lateness_minutes`` behind the largest event time seen before.
 
     Messages are ordered by (timestamp, partition, offset); ``seen`` is the
     largest event time of the valid rows of all earlier messages. The
     running maximum is computed in two levels so that no task sees the
-    whole stream: a prefix maximum over per-bucket maxima of arrival time
-    (one small row per bucket), then a running maximum inside each bucket.
+    whole stream: arrival time is cut into ``ranges`` ranges of about equal
+    row counts (default: the shuffle width), a prefix maximum runs over the
+    per-range maxima (one small row per range), and a running maximum runs
+    inside each range.
     """
     order = ["msg_timestamp", "msg_partition", "msg_offset"]
-    valid = valid_events(bronze).withColumn("_bucket", epoch_bucket(F.col("msg_timestamp"), bucket_seconds))
-    per_bucket = valid.groupBy("_bucket").agg(F.max("event_time").alias("_bucket_max"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_bucket.select("_bucket", F.max("_bucket_max").over(before).alias("_prior"))
-    inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    with_seen = valid.withColumn("_inside", F.max("event_time").over(inside)).join(prior, "_bucket", "left")
+    valid = valid_events(bronze).select(*order, "event_id", "event_time")
+    width = ranges or int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = with_arrival_range(valid, width)
+    per_range = ranged.groupBy("_range").agg(F.max("event_time").alias("_range_max"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_range.select("_range", F.max("_range_max").over(before).alias("_prior"))
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    with_seen = ranged.withColumn("_inside", F.max("event_time").over(inside)).join(F.broadcast(prior), "_range", "left")
     seen = F.greatest(F.col("_prior"), F.col("_inside"))
     behind = seconds_between(seen, F.col("event_time"))
     return (

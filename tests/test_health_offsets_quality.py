@@ -118,3 +118,21 @@ def test_late_arrival_profile(spark):
     silver = refine_silver(ingest_bronze(messages(spark, rows)))
     row = late_arrival_profile(silver).collect()[0]
     assert (row["hour"], row["events"], row["late_events"], row["max_lateness_s"]) == (t, 3, 1, 660.0)
+
+
+def test_late_rows_are_found_across_ranges_and_bursts(spark):
+    base = utc(2026, 3, 2, 10, 0)
+    rows, plan = [], []
+    # Made-up arrivals: a burst of 300 messages in one second, then stragglers.
+    for i in range(300):
+        arrival = base + timedelta(microseconds=i)
+        plan.append((0, i, arrival, base + timedelta(minutes=i % 40)))
+    for j in range(20):
+        arrival = base + timedelta(minutes=2, seconds=j)
+        plan.append((1, j, arrival, base + timedelta(minutes=j)))
+    for p, o, arrival, t in plan:
+        rows.append((p, o, arrival, event_json(event_id=f"{p}-{o}", ts=t.isoformat())))
+    bronze = ingest_bronze(messages(spark, rows))
+    for ranges in (1, 3, 16):
+        got = sorted((r["partition"], r["offset"], r["behind_seconds"]) for r in late_beyond_watermark(bronze, ranges=ranges).collect())
+        assert got == _brute_late(plan), ranges

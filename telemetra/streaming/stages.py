@@ -20,6 +20,22 @@ from telemetra.sources.tables import Table
 
 LATENESS = "10 minutes"
 
+# State of deduplication and open windows lives in RocksDB, off the JVM heap,
+# and each micro-batch checkpoints only its changes. These settings are fixed
+# into a query's checkpoint at its first start.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def configure_state(spark: SparkSession) -> None:
+    """Use the bundled RocksDB state store for queries started from now on."""
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
+
 # Trigger settings: run until the input available at start is processed,
 # or poll on an interval as a long-running service.
 AVAILABLE_NOW = {"availableNow": True}

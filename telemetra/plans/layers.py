@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemetra.operators.anomaly import detect_anomalies
 from telemetra.operators.events import ingest_bronze, refine_silver
 from telemetra.operators.metrics import minute_metrics
 from telemetra.sources.tables import read_named
@@ -44,9 +43,5 @@ def gold(spark: SparkSession, folder: str) -> DataFrame:
     return minute_metrics(silver(spark, folder))
 
 
-def anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return detect_anomalies(gold(spark, folder))
-
-
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_named(spark, folder, name)

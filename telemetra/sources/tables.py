@@ -8,7 +8,6 @@ row-group statistics can skip data on time filters.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -79,8 +78,3 @@ class Table:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
-
-
-def with_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``df`` restricted to ``columns``, in that order."""
-    return df.select(*columns)

@@ -100,17 +100,22 @@ def first_arrival(
     return kept.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
-def refine_silver(bronze: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+def refine_silver(bronze: DataFrame, lateness: str = "10 minutes", bounded: bool = True) -> DataFrame:
     """Validate, then keep one row per ``event_id``.
 
     Validation comes first, so an invalid early copy never hides a valid
     later one. A batch keeps the copy of the earliest message; a stream
     keeps the first copy it sees, holding each id in state for the
-    ``lateness`` allowance past the watermark.
+    ``lateness`` allowance past the watermark. With ``bounded=False`` a
+    stream remembers every id forever (plain ``dropDuplicates`` on the id),
+    which differs only when an id comes back much later, at the price of
+    state that never stops growing.
     """
     if bronze.isStreaming:
-        valid = valid_events(bronze)
-        return valid.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_id"])
+        valid = valid_events(bronze).withWatermark("event_time", lateness)
+        if bounded:
+            return valid.dropDuplicatesWithinWatermark(["event_id"])
+        return valid.dropDuplicates(["event_id"])
     if all(c in bronze.columns for c in PROVENANCE_COLUMNS):
         return first_arrival(bronze, valid=F.coalesce(is_valid_event(), F.lit(False)))
     return valid_events(bronze).dropDuplicates(["event_id"])

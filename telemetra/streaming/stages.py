@@ -50,9 +50,9 @@ def bronze_stream(messages: DataFrame) -> DataFrame:
     return ingest_bronze(messages)
 
 
-def silver_stream(bronze: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Validate, then drop repeated ``event_id``\\ s seen within the watermark."""
-    return refine_silver(bronze, lateness)
+def silver_stream(bronze: DataFrame, lateness: str = LATENESS, bounded: bool = True) -> DataFrame:
+    """Validate, then drop repeated ``event_id`` values seen within the watermark."""
+    return refine_silver(bronze, lateness, bounded)
 
 
 def gold_stream(silver: DataFrame, lateness: str = LATENESS) -> DataFrame:

@@ -57,3 +57,23 @@ def test_recall_counts_are_consistent(spark):
     assert row["caught"] + row["missed"] == row["spiked_groups"]
     assert row["spiked_groups"] > 0
     assert row["recall"] == row["caught"] / row["spiked_groups"]
+
+
+def test_publishing_waits_for_all_replicas_with_retries():
+    from telemetra.sources.topic import PUBLISH_ACKS, PUBLISH_RETRIES, _kafka_options
+
+    options = _kafka_options("broker:9092", "telemetry.events.v1", PUBLISH_ACKS, PUBLISH_RETRIES)
+    assert options == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "topic": "telemetry.events.v1",
+        "kafka.acks": "all",
+        "kafka.retries": "3",
+    }
+
+
+def test_topic_copy_has_the_kafka_columns(spark):
+    from telemetra.schemas import MESSAGE_SCHEMA
+    from telemetra.sources.topic import read_message_table
+
+    df = read_message_table(spark, str(DATA_DIR / "sf0.001" / "event_messages.parquet"))
+    assert df.schema == MESSAGE_SCHEMA

@@ -45,8 +45,18 @@ def build_session(app_name: str = "telemetra", master: str | None = None, **conf
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    sc = _context(spark)
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    return str(master).startswith("local")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -57,7 +67,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     private folder; on a cluster an unset folder is an error, since a
     machine-local folder would not survive the loss of that machine.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured
+        if not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        folder = tempfile.mkdtemp(prefix="telemetra-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        return folder
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -40,7 +40,6 @@ from telemetra.schemas import (
     EVENT_COLUMNS,
     GOLD_COLUMNS,
     GOLD_SCHEMA,
-    HOURLY_COLUMNS,
 )
 from telemetra.session import configure, materialize, workspace
 from telemetra.sources.tables import Table

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telemetra.schemas import EVENT_SCHEMA
 
@@ -22,14 +25,34 @@ def decode_payload(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_event(text: Column) -> Column:
-    """Permissive parse against the fixed event schema.
+def event_schema(paths: Sequence[str] | None = None) -> T.StructType:
+    """The fixed event schema, or only the fields at ``paths`` (``product.feature``...).
+
+    Dropping fields never changes the others: each field is read on its own,
+    and a payload that is not a JSON object fails as a whole either way.
+    """
+    if paths is None:
+        return EVENT_SCHEMA
+    wanted = set(paths)
+    fields = []
+    for field in EVENT_SCHEMA.fields:
+        if isinstance(field.dataType, T.StructType):
+            inner = [f for f in field.dataType.fields if f"{field.name}.{f.name}" in wanted]
+            if inner:
+                fields.append(T.StructField(field.name, T.StructType(inner)))
+        elif field.name in wanted:
+            fields.append(field)
+    return T.StructType(fields)
+
+
+def parse_event(text: Column, paths: Sequence[str] | None = None) -> Column:
+    """Permissive parse against the fixed event schema (or the part at ``paths``).
 
     Unknown keys are ignored; a missing, null or mistyped field becomes NULL
     while the other fields stay intact; a payload that is not a JSON object
     gives a struct whose fields are all NULL (or a NULL struct).
     """
-    return F.from_json(text, EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.from_json(text, event_schema(paths), {"mode": "PERMISSIVE"})
 
 
 def parse_event_time(text: Column) -> Column:

@@ -18,39 +18,56 @@ from telemetra.schemas import EVENT_COLUMNS, EVENT_FIELDS, PROVENANCE_COLUMNS
 _PROVENANCE = {"timestamp": "msg_timestamp", "partition": "msg_partition", "offset": "msg_offset"}
 
 
-def parse_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def _paths(columns: Sequence[str] | None) -> list[str] | None:
+    """JSON paths needed for the given bronze columns (``event_time`` needs ``event_ts``)."""
+    if columns is None:
+        return None
+    path_of = dict(EVENT_FIELDS)
+    wanted = ["event_ts" if c == "event_time" else c for c in columns]
+    return [path_of[c] for c in dict.fromkeys(wanted) if c in path_of]
+
+
+def parse_messages(messages: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
     """Parse each message value into a struct column ``event``.
 
-    The payload is decoded as UTF-8 and read against the fixed schema once;
-    ``keep`` names message columns carried along unchanged.
+    The payload is decoded as UTF-8 and read once, against the fixed schema
+    or only the part that ``columns`` need; ``keep`` names message columns
+    carried along unchanged.
     """
-    return messages.select(parse_event(decode_payload(F.col("value"))).alias("event"), *keep)
+    return messages.select(parse_event(decode_payload(F.col("value")), _paths(columns)).alias("event"), *keep)
 
 
 def flatten_event(
-    parsed: DataFrame, event: str = "event", overrides: dict[str, Column] | None = None
+    parsed: DataFrame,
+    event: str = "event",
+    overrides: dict[str, Column] | None = None,
+    columns: Sequence[str] | None = None,
 ) -> list[Column]:
     """The flat bronze event columns of a parsed ``event`` struct, plus ``event_time``.
 
-    ``overrides`` replaces the expression of named columns.
+    ``overrides`` replaces the expression of named columns; ``columns``
+    restricts the output to those columns.
     """
     overrides = overrides or {}
-    cols = [overrides.get(name, F.col(f"{event}.{path}")).alias(name) for name, path in EVENT_FIELDS]
-    cols.append(parse_event_time(F.col(f"{event}.event_ts")).alias("event_time"))
+    wanted = set(EVENT_COLUMNS if columns is None else columns)
+    cols = [overrides.get(name, F.col(f"{event}.{path}")).alias(name) for name, path in EVENT_FIELDS if name in wanted]
+    if "event_time" in wanted:
+        cols.append(parse_event_time(F.col(f"{event}.event_ts")).alias("event_time"))
     return cols
 
 
-def ingest_bronze(messages: DataFrame, provenance: bool = True) -> DataFrame:
+def ingest_bronze(messages: DataFrame, provenance: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """One typed bronze row per message, repeats and broken payloads kept.
 
     With ``provenance`` the message's timestamp, partition and offset are
     kept as ``msg_timestamp``, ``msg_partition`` and ``msg_offset``, which
-    lets silver pick each event's first arrival exactly.
+    lets silver pick each event's first arrival exactly. ``columns`` keeps
+    only those event columns and parses only the JSON fields they need.
     """
     keep = list(_PROVENANCE) if provenance else []
-    parsed = parse_messages(messages, keep)
+    parsed = parse_messages(messages, keep, columns)
     extra = [F.col(src).alias(dst) for src, dst in _PROVENANCE.items()] if provenance else []
-    return parsed.select(*flatten_event(parsed), *extra)
+    return parsed.select(*flatten_event(parsed, columns=columns), *extra)
 
 
 def is_valid_event(event_id: Column | None = None) -> Column:

@@ -152,17 +152,17 @@ def hourly_rollup_unweighted(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_rollup_from_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly events and mean latency straight from silver events."""
-    return metric_ops.hourly_from_events(layers.silver(spark, folder))
+    return metric_ops.hourly_from_events(layers.silver(spark, folder, layers.GOLD_INPUT))
 
 
 def hourly_p95_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly p95 latency per feature and region from the events themselves."""
-    return metric_ops.hourly_p95(layers.silver(spark, folder))
+    return metric_ops.hourly_p95(layers.silver(spark, folder, layers.GOLD_INPUT))
 
 
 def minute_metrics_by_device(spark: SparkSession, folder: str) -> DataFrame:
     """Minute metrics per device operating system and country."""
-    return metric_ops.minute_metrics(layers.silver(spark, folder), dims=("os", "country"))
+    return metric_ops.minute_metrics(layers.silver(spark, folder, ["os", "country"]), dims=("os", "country"))
 
 
 def closed_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -406,7 +406,7 @@ def reject_counts_by_reason(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per event hour: events, events over 10 minutes late, worst lateness."""
-    return quality_ops.late_arrival_profile(layers.silver(spark, folder))
+    return quality_ops.late_arrival_profile(layers.silver(spark, folder, []))
 
 
 def late_beyond_watermark(spark: SparkSession, folder: str) -> DataFrame:
@@ -469,15 +469,15 @@ def root_cause_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Each flagged minute anomaly with the region, feature or device slice that explains it."""
     ws = _start(spark, "root_cause")
     silver_t = Table(f"{ws}/silver")
-    silver_t.overwrite(layers.silver(spark, folder))
-    silver = silver_t.read(spark, BRONZE_SCHEMA)
+    silver_t.overwrite(layers.silver(spark, folder, ["feature", "region", "os"]))
+    silver = silver_t.read(spark)
     gold = materialize(metric_ops.minute_metrics(silver).select(*GOLD_COLUMNS))
     return explain_ops.root_causes(silver, gold)
 
 
 def conversion_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-minute windows whose checkouts and payments per page view fell far below the region's norm."""
-    rates = materialize(conversion_ops.conversion_rates(layers.silver(spark, folder)))
+    rates = materialize(conversion_ops.conversion_rates(layers.silver(spark, folder, ["event_type", "region"])))
     return conversion_ops.conversion_drops(rates).where(F.col("is_drop"))
 
 

@@ -9,6 +9,8 @@ the jobs decide what to write.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.operators.events import ingest_bronze, refine_silver
@@ -24,23 +26,41 @@ HOURLY = "hourly_metrics"
 # The topic the message table was read from.
 TOPIC = "telemetry.events.v1"
 
+# Event columns that validation and first-arrival ordering read.
+_EVENT_KEYS = ["event_id", "event_time", "latency_ms"]
+
+# Event columns the minute metrics read.
+GOLD_INPUT = ["feature", "region"]
+
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_named(spark, folder, MESSAGES)
 
 
-def bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze with message provenance: one parsed row per message."""
-    return ingest_bronze(messages(spark, folder))
+def bronze(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Bronze with message provenance: one parsed row per message.
+
+    ``columns`` keeps only those event columns and parses only their fields.
+    """
+    return ingest_bronze(messages(spark, folder), columns=columns)
+
 
+def silver(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Silver with the provenance of each kept copy.
 
-def silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver with the provenance of each kept copy."""
-    return refine_silver(bronze(spark, folder))
+    With ``columns``, only those event columns (plus what validation and
+    first-arrival ordering need) are carried through the deduplication
+    shuffle. The kept copy is the same, since only validity and arrival
+    order choose it, and the JSON parse reads only the fields in use.
+    """
+    if columns is None:
+        return refine_silver(bronze(spark, folder))
+    needed = list(dict.fromkeys([*_EVENT_KEYS, *columns]))
+    return refine_silver(bronze(spark, folder, needed))
 
 
 def gold(spark: SparkSession, folder: str) -> DataFrame:
-    return minute_metrics(silver(spark, folder))
+    return minute_metrics(silver(spark, folder, GOLD_INPUT))
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -81,13 +81,33 @@ def message_outcomes(bronze: DataFrame) -> DataFrame:
 
 
 def outcome_counts(bronze: DataFrame) -> DataFrame:
-    """Messages per hour of arrival and outcome."""
-    outcomes = message_outcomes(bronze)
-    return (
-        outcomes.groupBy(epoch_bucket(F.col("msg_timestamp"), 3600).alias("hour"), "outcome")
-        .agg(F.count(F.lit(1)).alias("messages"))
-        .select("hour", "outcome", "messages")
+    """Messages per hour of arrival and outcome.
+
+    Computed from two partial aggregates instead of labelling each message:
+    rejection reasons and valid rows per hour come from bronze, accepted rows
+    per hour from the deduplicated rows (which keep their message's arrival
+    time), and duplicates are the valid rows that were not accepted. Only the
+    hour-sized results are joined.
+    """
+    hour = epoch_bucket(F.col("msg_timestamp"), 3600).alias("hour")
+    by_reason = bronze.groupBy(hour, rejection_reason().alias("reason")).agg(F.count(F.lit(1)).alias("messages"))
+    rejected = by_reason.where(F.col("reason").isNotNull()).select("hour", F.col("reason").alias("outcome"), "messages")
+    valid = by_reason.where(F.col("reason").isNull()).select("hour", F.col("messages").alias("_valid"))
+    kept = first_arrival(bronze.select("event_id", "event_time", "latency_ms", "msg_timestamp", "msg_partition", "msg_offset"), valid=is_valid_event())
+    accepted = kept.groupBy(hour).agg(F.count(F.lit(1)).alias("_accepted"))
+    per_hour = valid.join(accepted, "hour", "left").select(
+        "hour", "_valid", F.coalesce(F.col("_accepted"), F.lit(0)).alias("_accepted")
     )
+    outcomes = per_hour.select(
+        "hour",
+        F.explode(
+            F.array(
+                F.struct(F.lit("accepted").alias("outcome"), F.col("_accepted").alias("messages")),
+                F.struct(F.lit("duplicate").alias("outcome"), (F.col("_valid") - F.col("_accepted")).alias("messages")),
+            )
+        ).alias("o"),
+    ).select("hour", "o.outcome", "o.messages")
+    return rejected.unionByName(outcomes.where(F.col("messages") > 0))
 
 
 def late_arrival_profile(silver: DataFrame, allowance_seconds: float = 600.0) -> DataFrame:

@@ -136,3 +136,18 @@ def test_late_rows_are_found_across_ranges_and_bursts(spark):
     for ranges in (1, 3, 16):
         got = sorted((r["partition"], r["offset"], r["behind_seconds"]) for r in late_beyond_watermark(bronze, ranges=ranges).collect())
         assert got == _brute_late(plan), ranges
+
+
+def test_per_message_outcomes_agree_with_counts(spark):
+    from conftest import DATA_DIR
+    from pyspark.sql import functions as F
+
+    from telemetra.functions.timeutil import epoch_bucket
+    from telemetra.operators.quality import message_outcomes
+    from telemetra.plans import layers
+
+    bronze = layers.bronze(spark, str(DATA_DIR / "sf0.001"))
+    labelled = message_outcomes(bronze).groupBy(epoch_bucket(F.col("msg_timestamp"), 3600).alias("hour"), "outcome").count()
+    a = sorted(tuple(r) for r in labelled.collect())
+    b = sorted(tuple(r) for r in outcome_counts(bronze).collect())
+    assert a == b

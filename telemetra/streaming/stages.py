@@ -4,6 +4,10 @@ Each stage tails the table the previous one writes and appends to its own
 table under its own checkpoint, so a stage can stop, fail or restart
 without touching the others, and resumes from its stored offsets, state
 and watermark. The transformations are the batch operators themselves.
+
+The number of state partitions of a stateful stage (silver's dedup, gold's
+windows) is ``spark.sql.shuffle.partitions`` at the query's first start and
+is kept by its checkpoint, so size it for the expected volume before then.
 """
 
 from __future__ import annotations

@@ -8,6 +8,8 @@ offset, so the same input always gives the same spiked copy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +32,23 @@ def inject_latency_spikes(
     low: int = SPIKE_LOW_MS,
     spread: int = SPIKE_SPREAD,
     step: int = SPIKE_STEP,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Bronze rows with provenance and an ``injected`` label, latency spiked where chosen."""
-    parsed = parse_messages(messages, ["timestamp", "partition", "offset"])
+    """Bronze rows with provenance and an ``injected`` label, latency spiked where chosen.
+
+    ``columns`` keeps only those event columns (``latency_ms`` always stays,
+    since its object decides whether a row is spiked) and parses only their
+    JSON fields.
+    """
+    if columns is not None:
+        columns = list(dict.fromkeys([*columns, "latency_ms"]))
+    parsed = parse_messages(messages, ["timestamp", "partition", "offset"], columns)
     offset = F.col("offset")
     injected = (F.pmod(offset, F.lit(every)) == 0) & (offset > 0) & F.col("event.metrics").isNotNull()
     spike = (F.lit(low) + F.pmod(offset * F.lit(step), F.lit(spread))).cast("int")
     latency = F.when(injected, spike).otherwise(F.col("event.metrics.latency_ms"))
     return parsed.select(
-        *flatten_event(parsed, overrides={"latency_ms": latency}),
+        *flatten_event(parsed, overrides={"latency_ms": latency}, columns=columns),
         F.col("timestamp").alias("msg_timestamp"),
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),

@@ -447,7 +447,7 @@ def encode_event_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def inject_latency_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """A spiked copy of bronze: every 25th message per partition gets a labelled spike."""
-    spiked = spike_ops.inject_latency_spikes(layers.messages(spark, folder))
+    spiked = spike_ops.inject_latency_spikes(layers.messages(spark, folder), columns=["event_id"])
     return spiked.select(
         F.col("msg_partition").alias("partition"),
         F.col("msg_offset").alias("offset"),
@@ -459,7 +459,8 @@ def inject_latency_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 def spike_detection_recall(spark: SparkSession, folder: str) -> DataFrame:
     """How many injected spikes the detector catches, and its false flags."""
-    return spike_ops.spike_recall(spike_ops.inject_latency_spikes(layers.messages(spark, folder)))
+    needed = ["event_id", "event_time", "feature", "region"]
+    return spike_ops.spike_recall(spike_ops.inject_latency_spikes(layers.messages(spark, folder), columns=needed))
 
 
 # ---------------------------------------------------------------- explanations

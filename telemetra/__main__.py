@@ -31,7 +31,7 @@ from telemetra.plans import hourly as hourly_store
 from telemetra.plans import jobs
 from telemetra.schemas import BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA
 from telemetra.session import build_session, configure
-from telemetra.sources.tables import Table
+from telemetra.sources.tables import Table, event_table, read_events, with_event_date
 from telemetra.sources.topic import read_message_table, read_topic_stream, stream_message_table
 from telemetra.streaming import jobs as streams
 
@@ -72,11 +72,12 @@ def main(argv: list[str] | None = None) -> int:
         return Table(path, fmt, partition_by)
 
     if args.command == "ingest":
-        table(args.bronze).append(ingest_bronze(read_message_table(spark, args.messages)))
+        event_table(args.bronze, fmt).append(with_event_date(ingest_bronze(read_message_table(spark, args.messages))))
     elif args.command == "refine":
-        table(args.silver).overwrite(refine_silver(table(args.bronze).read(spark, BRONZE_SCHEMA)))
+        bronze = read_events(spark, event_table(args.bronze, fmt), BRONZE_SCHEMA)
+        event_table(args.silver, fmt).overwrite(with_event_date(refine_silver(bronze)))
     elif args.command == "metrics":
-        silver = table(args.silver).read(spark, BRONZE_SCHEMA)
+        silver = read_events(spark, event_table(args.silver, fmt), BRONZE_SCHEMA)
         table(args.gold).overwrite(metric_ops.minute_metrics(silver).select(*GOLD_COLUMNS))
     elif args.command == "detect":
         table(args.anomalies).overwrite(anomaly_ops.detect_anomalies(table(args.gold).read(spark, GOLD_SCHEMA)))

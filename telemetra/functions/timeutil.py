@@ -47,3 +47,8 @@ def epoch_bucket(ts: Column, seconds: int) -> Column:
     width = seconds * _MICROS_PER_SECOND
     micros = F.unix_micros(ts)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

@@ -42,7 +42,7 @@ from telemetra.schemas import (
     GOLD_SCHEMA,
 )
 from telemetra.session import configure, materialize, workspace
-from telemetra.sources.tables import Table
+from telemetra.sources.tables import Table, event_table, read_events, with_event_date
 
 # Instants of the recorded runs.
 ESCALATION_NOW = "2026-03-02T00:05:00Z"
@@ -65,12 +65,12 @@ def _saved(spark: SparkSession, table: Table, df: DataFrame, columns: list[str])
 
 
 def _bronze_table(ws: str) -> Table:
-    return Table(f"{ws}/bronze")
+    return event_table(f"{ws}/bronze")
 
 
 def _write_bronze(spark: SparkSession, ws: str, bronze: DataFrame) -> Table:
     table = _bronze_table(ws)
-    table.append(bronze.select(*BRONZE_SCHEMA.fieldNames()))
+    table.append(with_event_date(bronze.select(*BRONZE_SCHEMA.fieldNames())))
     return table
 
 
@@ -85,14 +85,16 @@ def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """
     ws = _start(spark, "bronze")
     table = _write_bronze(spark, ws, layers.bronze(spark, folder))
-    return table.read(spark, BRONZE_SCHEMA).select(*EVENT_COLUMNS)
+    return read_events(spark, table, BRONZE_SCHEMA).select(*EVENT_COLUMNS)
 
 
 def refine_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Validate bronze, keep each event's first valid arrival, write silver."""
     ws = _start(spark, "silver")
     silver = dedupe_silver(layers.bronze(spark, folder))
-    return _saved(spark, Table(f"{ws}/silver"), silver, EVENT_COLUMNS)
+    table = event_table(f"{ws}/silver")
+    table.overwrite(with_event_date(silver.select(*EVENT_COLUMNS)))
+    return read_events(spark, table).select(*EVENT_COLUMNS)
 
 
 def minute_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,10 +125,11 @@ def events_to_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     input gives the same tables and appends nothing twice.
     """
     ws = _start(spark, "dataflow")
-    bronze_t, silver_t, gold_t, anomalies_t = (Table(f"{ws}/{n}") for n in ("bronze", "silver", "gold", "anomalies"))
-    bronze_t.overwrite(layers.bronze(spark, folder).select(*BRONZE_SCHEMA.fieldNames()))
-    silver_t.overwrite(dedupe_silver(bronze_t.read(spark, BRONZE_SCHEMA)))
-    gold_t.overwrite(metric_ops.minute_metrics(silver_t.read(spark, BRONZE_SCHEMA)).select(*GOLD_COLUMNS))
+    bronze_t, silver_t = event_table(f"{ws}/bronze"), event_table(f"{ws}/silver")
+    gold_t, anomalies_t = Table(f"{ws}/gold"), Table(f"{ws}/anomalies")
+    bronze_t.overwrite(with_event_date(layers.bronze(spark, folder).select(*BRONZE_SCHEMA.fieldNames())))
+    silver_t.overwrite(with_event_date(dedupe_silver(read_events(spark, bronze_t, BRONZE_SCHEMA))))
+    gold_t.overwrite(metric_ops.minute_metrics(read_events(spark, silver_t, BRONZE_SCHEMA)).select(*GOLD_COLUMNS))
     anomalies_t.overwrite(anomaly_ops.detect_anomalies(gold_t.read(spark, GOLD_SCHEMA)))
     return anomalies_t.read(spark).select(*ANOMALY_COLUMNS)
 
@@ -364,14 +367,14 @@ def layer_health(
     check reads only its layer's time column.
     """
     ws = _start(spark, "health")
-    bronze_t, silver_t, gold_t = (Table(f"{ws}/{n}") for n in ("bronze", "silver", "gold"))
-    bronze_t.overwrite(layers.bronze(spark, folder).select(*BRONZE_SCHEMA.fieldNames()))
-    silver_t.overwrite(dedupe_silver(bronze_t.read(spark, BRONZE_SCHEMA)))
-    gold_t.overwrite(metric_ops.minute_metrics(silver_t.read(spark, BRONZE_SCHEMA)).select(*GOLD_COLUMNS))
+    bronze_t, silver_t, gold_t = event_table(f"{ws}/bronze"), event_table(f"{ws}/silver"), Table(f"{ws}/gold")
+    bronze_t.overwrite(with_event_date(layers.bronze(spark, folder).select(*BRONZE_SCHEMA.fieldNames())))
+    silver_t.overwrite(with_event_date(dedupe_silver(read_events(spark, bronze_t, BRONZE_SCHEMA))))
+    gold_t.overwrite(metric_ops.minute_metrics(read_events(spark, silver_t, BRONZE_SCHEMA)).select(*GOLD_COLUMNS))
     return health_table(
         [
-            ("bronze", bronze_t.read(spark, BRONZE_SCHEMA), "event_time"),
-            ("silver", silver_t.read(spark, BRONZE_SCHEMA), "event_time"),
+            ("bronze", read_events(spark, bronze_t, BRONZE_SCHEMA), "event_time"),
+            ("silver", read_events(spark, silver_t, BRONZE_SCHEMA), "event_time"),
             ("gold", gold_t.read(spark, GOLD_SCHEMA), "window_end"),
         ],
         limit_minutes,
@@ -396,7 +399,7 @@ def _stored_bronze(spark: SparkSession, folder: str, name: str) -> DataFrame:
     is parsed once and the branches read the stored columns.
     """
     table = _write_bronze(spark, _start(spark, name), layers.bronze(spark, folder))
-    return table.read(spark, BRONZE_SCHEMA)
+    return read_events(spark, table, BRONZE_SCHEMA)
 
 
 def reject_counts_by_reason(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,7 +434,7 @@ def resume_ingest_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
     pending = offset_ops.pending_messages(layers.messages(spark, folder), offsets)
     bronze_t = _write_bronze(spark, ws, parse_bronze(pending))
     Table(f"{ws}/ingest_offsets").overwrite(offset_ops.advance_offsets(offsets, pending))
-    stored = bronze_t.read(spark, BRONZE_SCHEMA)
+    stored = read_events(spark, bronze_t, BRONZE_SCHEMA)
     return stored.select(
         F.col("msg_partition").alias("partition"), F.col("msg_offset").alias("offset"), *EVENT_COLUMNS
     )
@@ -469,9 +472,9 @@ def spike_detection_recall(spark: SparkSession, folder: str) -> DataFrame:
 def root_cause_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Each flagged minute anomaly with the region, feature or device slice that explains it."""
     ws = _start(spark, "root_cause")
-    silver_t = Table(f"{ws}/silver")
-    silver_t.overwrite(layers.silver(spark, folder, ["feature", "region", "os"]))
-    silver = silver_t.read(spark)
+    silver_t = event_table(f"{ws}/silver")
+    silver_t.overwrite(with_event_date(layers.silver(spark, folder, ["feature", "region", "os"])))
+    silver = read_events(spark, silver_t)
     gold = materialize(metric_ops.minute_metrics(silver).select(*GOLD_COLUMNS))
     return explain_ops.root_causes(silver, gold)
 

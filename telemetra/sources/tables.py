@@ -14,6 +14,29 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from telemetra.functions.timeutil import utc_date
+
+
+# Event tables (bronze, silver) are partitioned by the UTC date of their
+# event time, so that time-range reads, retention and reprocessing touch only
+# the days involved. Rows without an event time go to the NULL partition.
+EVENT_DATE = "event_date"
+
+
+def event_table(path: str, fmt: str = "parquet") -> "Table":
+    """A bronze or silver table partitioned by ``event_date``."""
+    return Table(path, fmt, (EVENT_DATE,))
+
+
+def with_event_date(df: DataFrame) -> DataFrame:
+    """``df`` with its ``event_date`` partition column."""
+    return df.withColumn(EVENT_DATE, utc_date(df["event_time"]))
+
+
+def read_events(spark: SparkSession, table: "Table", schema: T.StructType | None = None) -> DataFrame:
+    """An event table without its partition column."""
+    return table.read(spark, schema).drop(EVENT_DATE)
+
 
 def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<folder>/<name>.parquet``."""

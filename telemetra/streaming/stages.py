@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from telemetra.operators.anomaly import detect_anomalies
 from telemetra.operators.events import ingest_bronze, refine_silver
 from telemetra.operators.metrics import windowed_metrics
 from telemetra.schemas import ANOMALY_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA
-from telemetra.sources.tables import Table
+from telemetra.sources.tables import EVENT_DATE, Table, with_event_date
 
 LATENESS = "10 minutes"
 
@@ -50,13 +51,19 @@ def every(seconds: int) -> dict:
 
 
 def bronze_stream(messages: DataFrame) -> DataFrame:
-    """Messages to bronze rows. Stateless, so no row is ever dropped as late."""
-    return ingest_bronze(messages)
+    """Messages to bronze rows, with their ``event_date`` partition.
+
+    Stateless, so no row is ever dropped as late.
+    """
+    return with_event_date(ingest_bronze(messages))
 
 
 def silver_stream(bronze: DataFrame, lateness: str = LATENESS, bounded: bool = True) -> DataFrame:
-    """Validate, then drop repeated ``event_id`` values seen within the watermark."""
-    return refine_silver(bronze, lateness, bounded)
+    """Validate, then drop repeated ``event_id`` values seen within the watermark.
+
+    ``bronze`` is tailed without its partition column; the output gets its own.
+    """
+    return with_event_date(refine_silver(bronze, lateness, bounded))
 
 
 def gold_stream(silver: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -120,7 +127,14 @@ def scoring_query(
 
 
 def tail_bronze(spark: SparkSession, table: Table, **options: str) -> DataFrame:
-    return table.read_stream(spark, BRONZE_SCHEMA, **options)
+    """Tail a bronze or silver table, without its ``event_date`` partition column.
+
+    The partition column is part of the declared schema, so the source fills
+    it from the path whether or not the table had partitions when the query
+    started; it is dropped right after.
+    """
+    schema = T.StructType([*BRONZE_SCHEMA.fields, T.StructField(EVENT_DATE, T.DateType())])
+    return table.read_stream(spark, schema, **options).drop(EVENT_DATE)
 
 
 def tail_gold(spark: SparkSession, table: Table, **options: str) -> DataFrame:

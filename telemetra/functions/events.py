@@ -21,8 +21,7 @@ def decode_payload(value: Column) -> Column:
     like any other unreadable payload rather than parsed with replacement
     characters.
     """
-    text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), text)
+    return F.try_validate_utf8(value.cast("string"))
 
 
 def event_schema(paths: Sequence[str] | None = None) -> T.StructType:

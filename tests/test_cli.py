@@ -43,3 +43,16 @@ def test_first_escalation_creates_the_alerts_table(spark, capsys):
     assert main(["escalate", "--anomalies", log, "--alerts", f"{base}/alerts", "--now", "2026-03-02T00:10:00Z"]) == 0
     assert "escalated 0 alerts" in capsys.readouterr().out
     assert "escalated 0 alerts" not in first
+
+
+def test_replay_then_compact(spark, capsys):
+    base = workspace(spark, "cli-replay")
+    log = str(DATA_DIR / "sf0.001" / "anomaly_log.parquet")
+    args = ["replay", "--anomalies", log, "--alerts", f"{base}/alerts", "--start", "2026-03-01T01:00:00Z", "--end", "2026-03-01T05:00:00Z"]
+    assert main([*args, "--now", "2026-03-02T00:05:00Z"]) == 0
+    replayed = int(capsys.readouterr().out.split()[1])
+    assert replayed > 0
+    assert main([*args, "--now", "2026-03-02T00:06:00Z"]) == 0
+    assert "replayed 0 alerts" in capsys.readouterr().out
+    assert main(["compact", "--alerts", f"{base}/alerts"]) == 0
+    assert f"kept {replayed} alerts" in capsys.readouterr().out

@@ -4,19 +4,29 @@ All of them are built from Spark's own functions, so they stay inside
 whole-stage code generation and never call back into Python.
 """
 
-from telemetra.functions.events import decode_payload, parse_event, parse_event_time
+from telemetra.functions.events import decode_payload, event_schema, parse_event, parse_event_time
 from telemetra.functions.scoring import abs_zscore, exceeds_either, top_zscore
-from telemetra.functions.timeutil import epoch_bucket, minutes_between, seconds_between, ts_literal
+from telemetra.functions.timeutil import (
+    epoch_bucket,
+    minutes_between,
+    parse_instant,
+    seconds_between,
+    ts_literal,
+    utc_date,
+)
 
 __all__ = [
     "abs_zscore",
     "decode_payload",
     "epoch_bucket",
+    "event_schema",
     "exceeds_either",
     "minutes_between",
     "parse_event",
     "parse_event_time",
+    "parse_instant",
     "seconds_between",
     "top_zscore",
     "ts_literal",
+    "utc_date",
 ]

@@ -50,6 +50,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return x
 
 
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, wherever it stands in ``data``."""
+    power, inverse = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
+    return scramble((sums[end] - sums[start]) * inverse[start])
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a slice of rows: bytes, extents, owning row and hash of each."""
@@ -115,9 +123,6 @@ def words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         touching = inner[(solid[inner] == 1) & (solid[inner + 1] == 1)]
         begins[touching] = ends[touching] = True
         start, stop = np.flatnonzero(begins), np.flatnonzero(ends)
-        power, inverse = _power_tables(len(data) + 1)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
-        hashed = scramble((sums[stop] - sums[start]) * inverse[start])
+        hashed = hash_spans(data, start, stop)
         row = np.searchsorted(edge, start, side="right") - 1
         yield Words(first, last - first, data, start, stop, row, hashed)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.llm.blocks import LINKS, LINKS_DDL, deal, joined_up, links_table, sides
 from telemetra.llm.components import components
 from telemetra.llm.tables import read
 from telemetra.llm.words import Words, words
@@ -126,40 +127,20 @@ def _compare(threshold: float):
     def run(group: pa.Table) -> pa.Table:
         ids = group["id"].to_numpy()
         copies = group["copies"].to_numpy()
-        block = group["block"].to_numpy()
         lists = group["grams"].combine_chunks()
         bounds, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
         grams = [flat[bounds[k] : bounds[k + 1]] for k in range(len(ids))]
-        low, high = group["low"][0].as_py(), group["high"][0].as_py()
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        left, right = sides(group)
         if not len(left) or not len(right):
-            return _LINKS.empty_table()
+            return LINKS.empty_table()
         common = overlaps(grams, left, right)
         sizes = np.array([len(g) for g in grams], np.float64)
         linked = common >= threshold * (sizes[left][:, None] + sizes[right][None] - common) - 1e-9
-        linked &= ids[left][:, None] != ids[right][None]
-        links = np.zeros(len(ids), np.int64)
-        links[left] += linked @ copies[right]
-        if low != high:
-            links[right] += linked.T @ copies[left]
-        # Links between the two blocks, told as the smallest id that each row reaches here.
-        reached = ids.copy()
-        while True:
-            before = reached.copy()
-            far = np.iinfo(np.int64).max
-            np.minimum.at(reached, left, np.where(linked, reached[right][None], far).min(1))
-            np.minimum.at(reached, right, np.where(linked, reached[left][:, None], far).min(0))
-            if (before == reached).all():
-                break
-        held = links > 0
-        return pa.table([ids[held], links[held], reached[held]], schema=_LINKS)
+        return links_table(ids, copies, left, right, linked)
 
     return run
 
 
-_LINKS = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("reached", pa.int64())])
-
-
 def jaccard_join(
     docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.999, rows: int = 8
 ) -> DataFrame:
@@ -196,19 +177,10 @@ def jaccard_join(
     grams = texts.join(candidates, "id").select("id", "candidates", "blocks", "copies", "text").mapInArrow(
         _sets(n), "id long, candidates long, blocks int, copies long, grams array<long>"
     )
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (
-        grams.withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other", "blocks")
-    )
     links = materialize(
-        dealt.groupBy("candidates", "low", "high").applyInArrow(_compare(threshold), "id long, links long, reached long")
-    )
-    reached = components(
-        links.select("id", F.col("reached").alias("group")).union(links.select(F.col("reached").alias("id"), F.col("reached").alias("group")))
+        deal(grams).groupBy("candidates", "low", "high").applyInArrow(_compare(threshold), LINKS_DDL)
     )
+    reached = joined_up(links)
     classes = (
         distinct.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(reached, "id", "left")

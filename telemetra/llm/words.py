@@ -50,12 +50,20 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return x
 
 
+class SpanHashes:
+    """64-bit hashes of any spans of some bytes, equal wherever the same bytes stand."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        power, self._inverse = _power_tables(len(data) + 1)
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=self._sums[1:])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return scramble((self._sums[end] - self._sums[start]) * self._inverse[start])
+
+
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, wherever it stands in ``data``."""
-    power, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
-    return scramble((sums[end] - sums[start]) * inverse[start])
+    return SpanHashes(data).of(start, end)
 
 
 @dataclass(frozen=True)

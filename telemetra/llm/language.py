@@ -34,14 +34,14 @@ END = np.uint64(0xE4D0F7E871234567)
 _FLUSH = 1 << 22
 
 
-def _stream(part: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, token, previous token): words in order, each text closed by an end token."""
+def _stream(part: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(row, token): words in order, each text closed by an end token."""
     ends = np.cumsum(part.per_row()) + np.arange(part.rows)
     token = np.full(len(part.hash) + part.rows, END, np.uint64)
     row = np.empty(len(token), np.int64)
     place = np.arange(len(part.hash)) + part.row
     token[place], row[place], row[ends] = part.hash, part.row, np.arange(part.rows)
-    return row, token, np.r_[END, token[:-1]]
+    return row, token
 
 
 def _tallied(batches: Iterator[pa.RecordBatch], codes) -> Iterator[pa.RecordBatch]:
@@ -169,7 +169,7 @@ class LanguageModel:
     others: DataFrame | None = None
 
 
-def _dishes(common: np.ndarray, dish: np.ndarray, after: np.ndarray, token: np.ndarray, before: np.ndarray):
+def _dishes(common: np.ndarray, dish: np.ndarray, after: np.ndarray, token: np.ndarray):
     """(place among the common words or -1, dish, row of the context) of each token."""
     if not len(common):
         none = np.full(len(token), -1)
@@ -211,8 +211,8 @@ def train(docs: DataFrame) -> LanguageModel:
 
     def pair_counts(batches):
         def codes(part):
-            _, token, before = _stream(part)
-            _, kind, row = _dishes(common, dish, after, token, before)
+            _, token = _stream(part)
+            _, kind, row = _dishes(common, dish, after, token)
             return (row * (DISHES + 1) + kind).astype(np.uint64)
 
         return _tallied(batches, codes)
@@ -253,8 +253,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words(batch["text"], lower=True):
-                row, token, before = _stream(part)
-                place, kind, at = _dishes(common, dish, after, token, before)
+                row, token = _stream(part)
+                place, kind, at = _dishes(common, dish, after, token)
                 known = place >= 0
                 of_base = np.bincount(row[known], base[place[known]], part.rows)
                 of_model = np.bincount(row, context[at, kind], part.rows) + np.bincount(row[known], inside[place[known]], part.rows)

@@ -208,7 +208,12 @@ def decode(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     length = vocabulary.length[ids]
     ends = np.cumsum(length)
     total = int(ends[-1]) if len(ends) else 0
-    data = vocabulary.data[np.repeat(vocabulary.start[ids] - (ends - length), length) + np.arange(total)]
+    data = np.empty(total, np.uint8)
+    for first in range(0, len(ids), 1 << 18):  # the places of all bytes at once would take much memory
+        some = slice(first, first + (1 << 18))
+        begin = int(ends[first] - length[first])
+        spots = np.repeat(vocabulary.start[ids[some]] - (ends[some] - length[some]), length[some])
+        data[begin : begin + len(spots)] = vocabulary.data[spots + np.arange(begin, begin + len(spots))]
     offsets = np.r_[0, ends][bounds].astype(np.int64)
     texts = pa.Array.from_buffers(pa.large_string(), len(pieces), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
     return pc.if_else(pieces.is_valid(), texts, None)

@@ -26,7 +26,7 @@ from telemetra.llm.tables import read
 from telemetra.llm.words import SpanHashes, hash_spans, scramble
 
 #: Bytes of text that are segmented at once, and the longest stretch that one lattice spans.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 STRETCH = 48
 _SPACE, _MARK = 32, "▁"
 _BYTE_WEIGHT = 1e-6
@@ -245,6 +245,8 @@ def encoded(docs: DataFrame, model: str | None = None, seed: int = 0) -> DataFra
             same = pc.equal(decode(pieces, vocabulary), batch["text"].cast(pa.large_string()))
             columns = [batch[f.name] for f in kept]
             yield pa.RecordBatch.from_arrays([*columns, pieces, pc.list_value_length(pieces), same], schema.names)
+            del pieces, same, columns
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, schema)
 

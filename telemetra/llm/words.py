@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are processed in slices of about this many bytes (a longer text is one slice).
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -134,3 +134,5 @@ def words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         hashed = hash_spans(data, start, stop)
         row = np.searchsorted(edge, start, side="right") - 1
         yield Words(first, last - first, data, start, stop, row, hashed)
+    # Workers live on between tasks; what Arrow has freed goes back to the system.
+    pa.default_memory_pool().release_unused()

@@ -49,9 +49,11 @@ def parse_event(text: Column, paths: Sequence[str] | None = None) -> Column:
 
     Unknown keys are ignored; a missing, null or mistyped field becomes NULL
     while the other fields stay intact; a payload that is not a JSON object
-    gives a struct whose fields are all NULL (or a NULL struct).
+    gives a struct whose fields are all NULL (or a NULL struct). A truncated
+    payload is no JSON object, although the parser would keep its first fields.
     """
-    return F.from_json(text, event_schema(paths), {"mode": "PERMISSIVE"})
+    parsed = F.from_json(text, event_schema(paths), {"mode": "PERMISSIVE"})
+    return F.when(F.json_object_keys(text).isNotNull(), parsed)
 
 
 def parse_event_time(text: Column) -> Column:

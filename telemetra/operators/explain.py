@@ -37,7 +37,7 @@ def slice_metrics(silver: DataFrame, every: str = "1 minute", dims: Sequence[str
     grouped = events.groupingSets(sets, "window_start", "window_end", *dims).agg(
         F.count(F.lit(1)).alias("events_count"),
         F.avg("latency_ms").alias("avg_latency_ms"),
-        latency_p95(F.col("latency_ms")).alias("p95_latency_ms"),
+        latency_p95().alias("p95_latency_ms"),
         *[F.grouping(d).alias(f"_g_{d}") for d in dims],
     )
     dimension = F.lit(None).cast("string")

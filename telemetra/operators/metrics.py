@@ -1,9 +1,9 @@
 """Gold and hourly metrics: tumbling-window counts, means and percentiles.
 
-Every aggregate here is mergeable (count, sum, mean, and the
-``percentile_approx`` quantile sketch), so Spark combines rows map-side
-before the shuffle; a hot group costs one sketch per task, never one task
-holding all of its rows.
+Every aggregate here is mergeable (count, sum, mean, and the percentile, which
+counts each distinct latency), so Spark combines rows map-side before the
+shuffle; a hot group costs one small table of whole milliseconds per task,
+never one task holding all of its rows.
 """
 
 from __future__ import annotations
@@ -16,13 +16,10 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.timeutil import parse_instant, ts_literal
 
-# Rank accuracy of the latency percentile: the returned value's position is
-# within n / 10000 of the exact one, and exact below 10,000 rows per group.
-PERCENTILE_ACCURACY = 10000
 
-def latency_p95(latency: Column, quantile: float = 0.95, accuracy: int = PERCENTILE_ACCURACY) -> Column:
-    """An observed latency at rank ceil(quantile * n), never an interpolation."""
-    return F.percentile_approx(latency, quantile, accuracy).cast("int")
+def latency_p95(latency: str = "latency_ms", quantile: float = 0.95) -> Column:
+    """The observed latency at rank ceil(quantile * n), exact for groups of any size."""
+    return F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY `{latency}`)").cast("int")
 
 
 def windowed_metrics(
@@ -46,7 +43,7 @@ def windowed_metrics(
         F.avg("latency_ms").alias("avg_latency_ms"),
     ]
     if with_percentile:
-        aggs.append(latency_p95(F.col("latency_ms")).alias("p95_latency_ms"))
+        aggs.append(latency_p95().alias("p95_latency_ms"))
     grouped = events.groupBy(F.window(time_col, every).alias("w"), *dims).agg(*aggs, *extra)
     standard = [a for a in ("events_count", "avg_latency_ms", "p95_latency_ms") if a in grouped.columns]
     rest = [c for c in grouped.columns if c not in {"w", *dims, *standard}]

@@ -3,9 +3,8 @@
 ``offsets`` holds one row per committed topic partition: ``topic``,
 ``partition`` and ``next_offset``, the first offset not yet processed. A
 partition without a row was never committed and is read from its start.
-The table has one row per topic partition, a count set by the topic's
-configuration rather than by data volume, so it is broadcast to the
-message scan.
+The table has one row per topic partition; Spark broadcasts it to the message
+scan while its size allows that.
 """
 
 from __future__ import annotations
@@ -15,12 +14,10 @@ from pyspark.sql import functions as F
 
 
 def _committed(offsets: DataFrame) -> DataFrame:
-    return F.broadcast(
-        offsets.select(
-            F.col("topic").alias("_topic"),
-            F.col("partition").cast("int").alias("_partition"),
-            F.col("next_offset").alias("committed_offset"),
-        )
+    return offsets.select(
+        F.col("topic").alias("_topic"),
+        F.col("partition").cast("int").alias("_partition"),
+        F.col("next_offset").alias("committed_offset"),
     )
 
 

@@ -128,7 +128,7 @@ def late_arrival_profile(silver: DataFrame, allowance_seconds: float = 600.0) ->
     )
 
 
-def with_arrival_range(df: DataFrame, ranges: int, relative_error: float = 0.001) -> DataFrame:
+def with_arrival_range(df: DataFrame, ranges: int, relative_error: float | None = None) -> DataFrame:
     """``df`` with ``_range``: a range of arrival time holding about ``1/ranges`` of the rows.
 
     The cut points are approximate quantiles of the arrival time, so a burst
@@ -138,6 +138,8 @@ def with_arrival_range(df: DataFrame, ranges: int, relative_error: float = 0.001
     """
     with_time = df.withColumn("_t", F.unix_micros(F.col("msg_timestamp")).cast("double"))
     probabilities = [i / ranges for i in range(1, ranges)]
+    # A tenth of a range, so that ranges stay even however many there are.
+    relative_error = relative_error or min(0.001, 0.1 / ranges)
     cuts = with_time.approxQuantile("_t", probabilities, relative_error) if probabilities else []
     if not cuts:
         return df.withColumn("_range", F.lit(0))

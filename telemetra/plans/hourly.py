@@ -22,6 +22,11 @@ from telemetra.sources.tables import Table
 
 DAY_PARTITION = "day_id"
 _SECONDS_PER_DAY = 86400
+# Declared, since a partitioned table without rows has no files to infer it from.
+STORED_SCHEMA = (
+    "window_start timestamp, window_end timestamp, feature string, region string, "
+    f"event_count bigint, avg_latency_ms double, {DAY_PARTITION} bigint"
+)
 
 
 def day_id(ts: Column) -> Column:
@@ -42,7 +47,7 @@ def with_partition(hourly: DataFrame) -> DataFrame:
 
 
 def read_hourly(spark: SparkSession, table: Table) -> DataFrame:
-    return table.read(spark).select(*HOURLY_COLUMNS)
+    return table.read(spark, STORED_SCHEMA).select(*HOURLY_COLUMNS)
 
 
 def overwrite_hourly(table: Table, hourly: DataFrame) -> None:
@@ -65,7 +70,11 @@ def replace_hours(spark: SparkSession, table: Table, new_rows: DataFrame, hours:
     if not hours:
         return
     days = sorted({day_id_of(h) for h in hours})
-    stored = table.read(spark).where(F.col(DAY_PARTITION).isin(days))
+    present_table = table.read_if_present(spark, STORED_SCHEMA)
+    if present_table is None:  # the first backfill creates the table
+        overwrite_hourly(table, new_rows)
+        return
+    stored = present_table.where(F.col(DAY_PARTITION).isin(days))
     kept = stored.where(~in_hours(F.col("window_start"), hours)).select(*HOURLY_COLUMNS)
     rebuilt = materialize(with_partition(kept.unionByName(new_rows.select(*HOURLY_COLUMNS))))
     table.replace_partitions(rebuilt)
@@ -73,7 +82,7 @@ def replace_hours(spark: SparkSession, table: Table, new_rows: DataFrame, hours:
     filled = {r[0] for r in rebuilt.select(DAY_PARTITION).distinct().collect()}
     if len(filled) == len(days):
         return
-    present = {r[0] for r in table.read(spark).where(F.col(DAY_PARTITION).isin(days)).select(DAY_PARTITION).distinct().collect()}
+    present = {r[0] for r in table.read(spark, STORED_SCHEMA).where(F.col(DAY_PARTITION).isin(days)).select(DAY_PARTITION).distinct().collect()}
     empty = sorted(present - filled)
     if empty:
         _empty_partitions(spark, table, empty)

@@ -42,7 +42,7 @@ from telemetra.schemas import (
     GOLD_SCHEMA,
 )
 from telemetra.session import configure, materialize, workspace
-from telemetra.sources.tables import Table, event_table, read_events, with_event_date
+from telemetra.sources.tables import Table, by_event_date, event_table, read_events, with_event_date
 
 # Instants of the recorded runs.
 ESCALATION_NOW = "2026-03-02T00:05:00Z"
@@ -60,8 +60,9 @@ def _start(spark: SparkSession, name: str) -> str:
 
 def _saved(spark: SparkSession, table: Table, df: DataFrame, columns: list[str]) -> DataFrame:
     """Overwrite ``table`` with ``df`` and return it read back."""
-    table.overwrite(df.select(*columns))
-    return table.read(spark).select(*columns)
+    df = df.select(*columns)
+    table.overwrite(df)
+    return table.read(spark, df.schema).select(*columns)
 
 
 def _bronze_table(ws: str) -> Table:
@@ -93,8 +94,8 @@ def refine_silver(spark: SparkSession, folder: str) -> DataFrame:
     ws = _start(spark, "silver")
     silver = dedupe_silver(layers.bronze(spark, folder))
     table = event_table(f"{ws}/silver")
-    table.overwrite(with_event_date(silver.select(*EVENT_COLUMNS)))
-    return read_events(spark, table).select(*EVENT_COLUMNS)
+    table.overwrite(by_event_date(silver.select(*EVENT_COLUMNS)))
+    return read_events(spark, table, BRONZE_SCHEMA).select(*EVENT_COLUMNS)
 
 
 def minute_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +129,7 @@ def events_to_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     bronze_t, silver_t = event_table(f"{ws}/bronze"), event_table(f"{ws}/silver")
     gold_t, anomalies_t = Table(f"{ws}/gold"), Table(f"{ws}/anomalies")
     bronze_t.overwrite(with_event_date(layers.bronze(spark, folder).select(*BRONZE_SCHEMA.fieldNames())))
-    silver_t.overwrite(with_event_date(dedupe_silver(read_events(spark, bronze_t, BRONZE_SCHEMA))))
+    silver_t.overwrite(by_event_date(dedupe_silver(read_events(spark, bronze_t, BRONZE_SCHEMA))))
     gold_t.overwrite(metric_ops.minute_metrics(read_events(spark, silver_t, BRONZE_SCHEMA)).select(*GOLD_COLUMNS))
     anomalies_t.overwrite(anomaly_ops.detect_anomalies(gold_t.read(spark, GOLD_SCHEMA)))
     return anomalies_t.read(spark).select(*ANOMALY_COLUMNS)
@@ -218,7 +219,7 @@ def append_new_alerts(spark: SparkSession, table: Table, new_alerts: DataFrame)
     the returned DataFrame no longer depends on the table it was derived
     from and an immediate rerun of the same job finds nothing new.
     """
-    frozen = new_alerts.select(*ALERT_COLUMNS).checkpoint(eager=True)
+    frozen = materialize(new_alerts.select(*ALERT_COLUMNS))
     table.append(frozen)
     return frozen
 
@@ -281,7 +282,7 @@ def backfill_range(
 
 def compact_alert_table(spark: SparkSession, table: Table) -> DataFrame:
     """Replace an alerts table by one row per gold row and kind, the earliest."""
-    compacted = alert_ops.compact(table.read(spark)).checkpoint(eager=True)
+    compacted = materialize(alert_ops.compact(table.read(spark)))
     table.overwrite(compacted)
     return table.read(spark).select(*ALERT_COLUMNS, "kind")
 
@@ -314,7 +315,7 @@ def dedupe_anomaly_batches(spark: SparkSession, folder: str) -> DataFrame:
     gathered = unique.select(*ANOMALY_LOG_COLUMNS).repartition(width, "batch_id")
     table = Table(f"{ws}/anomalies", partition_by=("batch_id",))
     table.overwrite(gathered)
-    return table.read(spark).select(
+    return table.read(spark, gathered.schema).select(
         *[F.col(c).cast("bigint").alias(c) if c == "batch_id" else F.col(c) for c in ANOMALY_LOG_COLUMNS]
     )
 
@@ -369,7 +370,7 @@ def layer_health(
     ws = _start(spark, "health")
     bronze_t, silver_t, gold_t = event_table(f"{ws}/bronze"), event_table(f"{ws}/silver"), Table(f"{ws}/gold")
     bronze_t.overwrite(with_event_date(layers.bronze(spark, folder).select(*BRONZE_SCHEMA.fieldNames())))
-    silver_t.overwrite(with_event_date(dedupe_silver(read_events(spark, bronze_t, BRONZE_SCHEMA))))
+    silver_t.overwrite(by_event_date(dedupe_silver(read_events(spark, bronze_t, BRONZE_SCHEMA))))
     gold_t.overwrite(metric_ops.minute_metrics(read_events(spark, silver_t, BRONZE_SCHEMA)).select(*GOLD_COLUMNS))
     return health_table(
         [
@@ -473,8 +474,9 @@ def root_cause_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Each flagged minute anomaly with the region, feature or device slice that explains it."""
     ws = _start(spark, "root_cause")
     silver_t = event_table(f"{ws}/silver")
-    silver_t.overwrite(with_event_date(layers.silver(spark, folder, ["feature", "region", "os"])))
-    silver = read_events(spark, silver_t)
+    dated = by_event_date(layers.silver(spark, folder, ["feature", "region", "os"]))
+    silver_t.overwrite(dated)
+    silver = read_events(spark, silver_t, dated.schema)
     gold = materialize(metric_ops.minute_metrics(silver).select(*GOLD_COLUMNS))
     return explain_ops.root_causes(silver, gold)
 

@@ -33,7 +33,15 @@ def with_event_date(df: DataFrame) -> DataFrame:
     return df.withColumn(EVENT_DATE, utc_date(df["event_time"]))
 
 
-def read_events(spark: SparkSession, table: "Table", schema: T.StructType | None = None) -> DataFrame:
+def by_event_date(df: DataFrame) -> DataFrame:
+    """``with_event_date``, with each day's rows gathered into few files.
+
+    Spark splits a day that is too large for one task.
+    """
+    return with_event_date(df).hint("rebalance", EVENT_DATE)
+
+
+def read_events(spark: SparkSession, table: "Table", schema: T.StructType | str | None = None) -> DataFrame:
     """An event table without its partition column."""
     return table.read(spark, schema).drop(EVENT_DATE)
 
@@ -51,13 +59,13 @@ class Table:
     fmt: str = "parquet"
     partition_by: tuple[str, ...] = ()
 
-    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, schema: T.StructType | str | None = None) -> DataFrame:
         reader = spark.read.format(self.fmt)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(self.path)
 
-    def read_stream(self, spark: SparkSession, schema: T.StructType | None = None, **options: str) -> DataFrame:
+    def read_stream(self, spark: SparkSession, schema: T.StructType | str | None = None, **options: str) -> DataFrame:
         """Tail the table: its current rows first, then each new append.
 
         File formats need the schema up front; it is never inferred.
@@ -91,7 +99,7 @@ class Table:
             raise ValueError("replace_partitions needs a partitioned table")
         self._writer(df, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
-    def read_if_present(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame | None:
+    def read_if_present(self, spark: SparkSession, schema: T.StructType | str | None = None) -> DataFrame | None:
         """The table, or None when nothing has been written at ``path`` yet."""
         try:
             df = self.read(spark, schema)

@@ -70,3 +70,27 @@ def advance_offsets(offsets: DataFrame, consumed: DataFrame, at: F.Column | None
         F.when(moved, F.col("_next")).otherwise(F.col("next_offset")).alias("next_offset"),
         F.when(moved, stamp).otherwise(F.col("committed_at")).alias("committed_at"),
     )
+
+
+def new_slices(messages: DataFrame, taken: DataFrame | None) -> DataFrame:
+    """The offsets a run still has to take: (topic, partition, start, next_offset).
+
+    ``taken`` has the ``next_offset`` that earlier runs reached, one or more rows per
+    topic partition, or is None before the first run. Partitions without new messages
+    give no row.
+    """
+    ends = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+    if taken is None:
+        return ends.select("topic", "partition", F.lit(0).cast("bigint").alias("start"), "next_offset")
+    starts = taken.groupBy("topic", "partition").agg(F.max("next_offset").alias("start"))
+    return (
+        ends.join(starts, ["topic", "partition"], "left")
+        .select("topic", "partition", F.coalesce("start", F.lit(0)).alias("start"), "next_offset")
+        .where(F.col("next_offset") > F.col("start"))
+    )
+
+
+def in_slices(messages: DataFrame, slices: DataFrame) -> DataFrame:
+    """The messages that lie in ``slices``, however much the topic has grown since."""
+    inside = (F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("next_offset"))
+    return messages.join(slices, ["topic", "partition"]).where(inside).drop("start", "next_offset")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.timeutil import epoch_bucket, seconds_between
 from telemetra.operators.events import first_arrival, flatten_event, is_valid_event, parse_messages, valid_events
-from telemetra.schemas import EVENT_FIELDS
+from telemetra.schemas import EVENT_FIELDS, PROVENANCE_COLUMNS
 
 # Rejection reasons, in the order they are tested.
 REASONS = ["unparseable", "missing_event_id", "bad_event_time", "bad_latency"]
@@ -148,36 +148,48 @@ def with_arrival_range(df: DataFrame, ranges: int, relative_error: float | None
     return bucketed.withColumn("_range", F.col("_bucket").cast("int")).drop("_t", "_bucket")
 
 
-def late_beyond_watermark(bronze: DataFrame, lateness_minutes: int = 10, ranges: int | None = None) -> DataFrame:
-    """Valid rows at least ``lateness_minutes`` behind the largest event time seen before.
-
-    Messages are ordered by (timestamp, partition, offset); ``seen`` is the
-    largest event time of the valid rows of all earlier messages. The
-    running maximum is computed in two levels so that no task sees the
-    whole stream: arrival time is cut into ``ranges`` ranges of about equal
-    row counts (default: the shuffle width), a prefix maximum runs over the
-    per-range maxima (one small row per range), and a running maximum runs
-    inside each range.
+def with_largest_seen(rows: DataFrame, ranges: int | None = None) -> DataFrame:
+    """``rows`` with ``seen``: the largest event time of all earlier messages' rows.
+
+    Messages are ordered by (timestamp, partition, offset). The running maximum is
+    computed in two levels so that no task sees the whole stream: arrival time is cut
+    into ``ranges`` ranges of about equal row counts (default: the shuffle width), a
+    prefix maximum runs over the per-range maxima (one small row per range), and a
+    running maximum runs inside each range.
     """
-    order = ["msg_timestamp", "msg_partition", "msg_offset"]
-    valid = valid_events(bronze).select(*order, "event_id", "event_time")
-    width = ranges or int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = with_arrival_range(valid, width)
+    width = ranges or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = with_arrival_range(rows, width)
     per_range = ranged.groupBy("_range").agg(F.max("event_time").alias("_range_max"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_range.select("_range", F.max("_range_max").over(before).alias("_prior"))
-    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    with_seen = ranged.withColumn("_inside", F.max("event_time").over(inside)).join(F.broadcast(prior), "_range", "left")
-    seen = F.greatest(F.col("_prior"), F.col("_inside"))
-    behind = seconds_between(seen, F.col("event_time"))
+    inside = Window.partitionBy("_range").orderBy(*PROVENANCE_COLUMNS).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        with_seen.select(
+        ranged.withColumn("_inside", F.max("event_time").over(inside))
+        .join(F.broadcast(prior), "_range", "left")
+        .withColumn("seen", F.greatest("_prior", "_inside"))
+        .drop("_range", "_inside", "_prior")
+    )
+
+
+def late_beyond_watermark(bronze: DataFrame, lateness_minutes: int = 10, ranges: int | None = None) -> DataFrame:
+    """Valid rows at least ``lateness_minutes`` behind the largest event time seen before."""
+    valid = valid_events(bronze).select(*PROVENANCE_COLUMNS, "event_id", "event_time")
+    return (
+        with_largest_seen(valid, ranges)
+        .select(
             F.col("msg_partition").alias("partition"),
             F.col("msg_offset").alias("offset"),
             "event_id",
             "event_time",
-            seen.alias("seen"),
-            behind.alias("behind_seconds"),
+            "seen",
+            seconds_between(F.col("seen"), F.col("event_time")).alias("behind_seconds"),
         )
         .where(F.col("behind_seconds") >= F.lit(lateness_minutes * 60.0))
     )
+
+
+def with_lateness(silver: DataFrame, lateness_minutes: int = 10) -> DataFrame:
+    """``silver`` with ``is_late``: its minute had already closed when the row arrived."""
+    window_end = F.unix_micros(epoch_bucket(F.col("event_time"), 60)) + F.lit(60_000_000)
+    closed = window_end <= F.unix_micros("seen") - F.lit(lateness_minutes * 60_000_000)
+    return with_largest_seen(silver).withColumn("is_late", F.coalesce(closed, F.lit(False))).drop("seen")

@@ -18,6 +18,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.functions.timeutil import epoch_bucket
+from telemetra.operators import activity as activity_ops
 from telemetra.operators import alerts as alert_ops
 from telemetra.operators import anomaly as anomaly_ops
 from telemetra.operators import conversion as conversion_ops
@@ -26,10 +28,12 @@ from telemetra.operators import metrics as metric_ops
 from telemetra.operators import offsets as offset_ops
 from telemetra.operators import quality as quality_ops
 from telemetra.operators import spikes as spike_ops
+from telemetra.operators.conformance import schema_report
 from telemetra.operators.encode import encode_messages
 from telemetra.operators.events import ingest_bronze as parse_bronze
 from telemetra.operators.events import refine_silver as dedupe_silver
 from telemetra.operators.health import assert_healthy, freshness, layer_health as health_table
+from telemetra.operators.incidents import incidents
 from telemetra.plans import hourly as hourly_store
 from telemetra.plans import layers
 from telemetra.schemas import (
@@ -51,6 +55,7 @@ BACKFILL_START, BACKFILL_END = "2026-03-02T09:15:00Z", "2026-03-02T11:20:00Z"
 RANGE_START, RANGE_END, RANGE_NOW = "2026-03-01T03:30:00Z", "2026-03-02T01:10:00Z", "2026-03-02T02:00:00Z"
 FRESHNESS_NOW = "2026-03-03T00:30:00Z"
 HEALTH_NOW = "2026-03-03T00:20:00Z"
+STORED_HEALTH_NOW = "2026-03-02T14:10:00Z"
 
 
 def _start(spark: SparkSession, name: str) -> str:
@@ -135,6 +140,24 @@ def events_to_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies_t.read(spark).select(*ANOMALY_COLUMNS)
 
 
+def ingest_new(spark: SparkSession, messages: DataFrame, bronze: Table, progress: Table) -> int:
+    """Append the messages that no earlier run took to bronze; return the run's number.
+
+    Bronze is partitioned by ``run`` and ``event_date``. ``progress`` records, once a
+    run's rows are stored, how far it read each topic partition. A run that fails before
+    that has no number yet, so its repetition takes the same number and replaces its rows.
+    """
+    taken = progress.read_if_present(spark, "topic string, partition int, next_offset bigint, run int")
+    last = 0 if taken is None else taken.agg(F.max("run")).first()[0] or 0
+    run = last + 1
+    slices = materialize(offset_ops.new_slices(messages, taken))
+    rows = with_event_date(parse_bronze(offset_ops.in_slices(messages, slices)))
+    Table(bronze.path, bronze.fmt, ("run", *bronze.partition_by)).replace_partitions(rows.withColumn("run", F.lit(run)))
+    reached = slices.select("topic", "partition", "next_offset", F.lit(run).alias("run"))
+    Table(progress.path, progress.fmt, ("run",)).replace_partitions(reached)
+    return run
+
+
 # ---------------------------------------------------------------- metrics variants
 
 
@@ -175,6 +198,31 @@ def closed_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return metric_ops.closed_gold(gold)
 
 
+def restate_gold(spark: SparkSession, table: Table, restated: DataFrame) -> None:
+    """Replace or add the groups of ``restated`` in a gold table; other groups stay."""
+    gold, new = table.read(spark, GOLD_SCHEMA).alias("g"), restated.select(*GOLD_COLUMNS).alias("n")
+    same = F.col("g.window_start") == F.col("n.window_start")
+    for key in ("feature", "region"):
+        same = same & F.col(f"g.{key}").eqNullSafe(F.col(f"n.{key}"))
+    table.overwrite(materialize(gold.join(new, same, "left_anti").unionByName(restated.select(*GOLD_COLUMNS))))
+
+
+def restate_late_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute the minute metrics that events arriving after their window's close belong to.
+
+    Gold is first stored as a stream leaves it, without those events, and then repaired.
+    Returns the repaired groups with their number of late events.
+    """
+    ws = _start(spark, "restate")
+    silver = materialize(quality_ops.with_lateness(materialize(layers.silver(spark, folder, layers.GOLD_INPUT))))
+    gold_t = Table(f"{ws}/gold")
+    gold_t.overwrite(metric_ops.minute_metrics(silver.where(~F.col("is_late"))).select(*GOLD_COLUMNS))
+    late = F.count_if(F.col("is_late")).alias("late_events")
+    restated = materialize(metric_ops.windowed_metrics(silver, extra=[late]).where(F.col("late_events") > 0))
+    restate_gold(spark, gold_t, restated)
+    return restated.select(*GOLD_COLUMNS, "late_events")
+
+
 # ---------------------------------------------------------------- backfill
 
 
@@ -299,6 +347,13 @@ def anomaly_severity(spark: SparkSession, folder: str) -> DataFrame:
     return graded.select("batch_id", "window_start", "window_end", "feature", "region", "top_zscore", "severity")
 
 
+def anomaly_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored flagged minutes joined into incidents, with their first escalation."""
+    return incidents(
+        layers.table(spark, folder, layers.ANOMALY_LOG), layers.table(spark, folder, layers.ALERT_LOG)
+    )
+
+
 # ---------------------------------------------------------------- anomaly log upkeep
 
 
@@ -383,9 +438,31 @@ def layer_health(
     )
 
 
+def stored_table_health(
+    spark: SparkSession, folder: str, now: str | datetime | None = STORED_HEALTH_NOW, limit_minutes: float = 15
+) -> DataFrame:
+    """Freshness of the stored topic copy, anomalies, alerts and hourly metrics as they are."""
+    alerts = layers.table(spark, folder, layers.ALERT_LOG)
+    return health_table(
+        [
+            (layers.MESSAGES, layers.messages(spark, folder), "timestamp"),
+            (layers.ANOMALY_LOG, layers.table(spark, folder, layers.ANOMALY_LOG), "window_end"),
+            (layers.ALERT_LOG, alerts.select(F.greatest("escalated_at", "replayed_at").alias("stamped_at")), "stamped_at"),
+            (layers.HOURLY, layers.table(spark, folder, layers.HOURLY), "window_end"),
+        ],
+        limit_minutes,
+        now,
+    ).withColumnRenamed("layer", "table_name")
+
+
 # ---------------------------------------------------------------- data quality
 
 
+def event_schema_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per event field that are right, null, missing, mistyped or undeclared."""
+    return schema_report(layers.messages(spark, folder))
+
+
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every message without a valid event, raw bytes and first reason, to quarantine."""
     ws = _start(spark, "quarantine")
@@ -487,6 +564,24 @@ def conversion_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return conversion_ops.conversion_drops(rates).where(F.col("is_drop"))
 
 
+# ---------------------------------------------------------------- sessions and outages
+
+
+def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per hour that reach page view, checkout and payment in that order."""
+    steps = layers.silver(spark, folder, ["session_id", "event_type"])
+    return activity_ops.session_funnel(materialize(steps.select("session_id", "event_type", "event_time")))
+
+
+def traffic_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences of over 15 minutes of each region, feature and operating system."""
+    dimensions = ["region", "feature", "os"]
+    silver = layers.silver(spark, folder, dimensions)
+    minutes = silver.select(epoch_bucket(F.col("event_time"), 60).alias("event_time"), *dimensions)
+    minutes = materialize(minutes.distinct())
+    return activity_ops.outages(activity_ops.active_minutes(minutes), minutes.agg(F.max("event_time")))
+
+
 # ---------------------------------------------------------------- any event table
 
 

@@ -42,8 +42,8 @@ def by_event_date(df: DataFrame) -> DataFrame:
 
 
 def read_events(spark: SparkSession, table: "Table", schema: T.StructType | str | None = None) -> DataFrame:
-    """An event table without its partition column."""
-    return table.read(spark, schema).drop(EVENT_DATE)
+    """An event table without its partition columns."""
+    return table.read(spark, schema).drop(EVENT_DATE, "run")
 
 
 def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -12,12 +12,14 @@ is kept by its checkpoint, so size it for the expected volume before then.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from telemetra.operators.anomaly import detect_anomalies
+from telemetra.operators.anomaly import detect_anomalies, trailing_baseline
 from telemetra.operators.events import ingest_bronze, refine_silver
 from telemetra.operators.metrics import windowed_metrics
 from telemetra.schemas import ANOMALY_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA
@@ -25,6 +27,9 @@ from telemetra.sources.tables import EVENT_DATE, Table, with_event_date
 
 LATENESS = "10 minutes"
 
+# Scores of one micro-batch of gold rows, given the batch and its id.
+Scorer = Callable[[DataFrame, int], DataFrame]
+
 # State of deduplication and open windows lives in RocksDB, off the JVM heap,
 # and each micro-batch checkpoints only its changes. These settings are fixed
 # into a query's checkpoint at its first start.
@@ -98,8 +103,33 @@ def score_micro_batch(batch: DataFrame, batch_id: int) -> DataFrame:
     return detect_anomalies(batch).select(*ANOMALY_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
 
 
+def trailing_scorer(history: Table, lookback_minutes: int = 60) -> Scorer:
+    """Score gold rows against the previous hour of the stored gold table they come from.
+
+    Only that stretch of time is read. The history lies in the table, not in the
+    query's state, so it is the same after a restart and however batches fall.
+    """
+
+    def score(batch: DataFrame, batch_id: int) -> DataFrame:
+        first, last = batch.agg(F.min("window_start"), F.max("window_start")).first()
+        start = F.lit(first) - F.make_dt_interval(mins=F.lit(lookback_minutes))
+        recent = history.read(batch.sparkSession, GOLD_SCHEMA).where(F.col("window_start").between(start, F.lit(last)))
+        scored = trailing_baseline(recent, lookback_minutes)
+        new = batch.select("window_start", "feature", "region")
+        return scored.join(new, new.columns, "left_semi").select(
+            *ANOMALY_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id")
+        )
+
+    return score
+
+
 def scoring_query(
-    gold: DataFrame, table: Table, checkpoint: str, trigger: dict | None = None, name: str | None = None
+    gold: DataFrame,
+    table: Table,
+    checkpoint: str,
+    trigger: dict | None = None,
+    name: str | None = None,
+    score: Scorer = score_micro_batch,
 ) -> StreamingQuery:
     """Score each micro-batch of new gold rows and store it under its batch id.
 
@@ -114,7 +144,7 @@ def scoring_query(
             return
         batch.persist()
         try:
-            scored_table.replace_partitions(score_micro_batch(batch, batch_id))
+            scored_table.replace_partitions(score(batch, batch_id))
         finally:
             batch.unpersist()
 

@@ -1,6 +1,6 @@
 """Command line: run one pipeline job on table paths.
 
-    python -m telemetra ingest --messages PATH --bronze PATH
+    python -m telemetra ingest --messages PATH --bronze PATH [--progress PATH]
     python -m telemetra refine --bronze PATH --silver PATH
     python -m telemetra metrics --silver PATH --gold PATH
     python -m telemetra detect --gold PATH --anomalies PATH
@@ -11,11 +11,14 @@
     python -m telemetra replay --anomalies PATH --alerts PATH --start ISO --end ISO [--now ISO]
     python -m telemetra compact --alerts PATH
     python -m telemetra healthcheck --table PATH --layer NAME [--time-column COL] [--limit MIN]
+    python -m telemetra layers [--bronze PATH] [--silver PATH] [--gold PATH] [--limit MIN]
     python -m telemetra stream --base PATH (--messages PATH | --servers HOSTS --topic NAME)
 
 Submit it with ``spark-submit -m telemetra`` or run it where a session can
 be created; ``--format`` selects the table format (Parquet by default).
-``healthcheck`` exits with status 1 when the layer is empty or stale.
+``ingest`` appends only messages that no earlier run took, as recorded in the progress
+table (by default beside bronze). ``healthcheck`` exits with status 1 when the layer is
+empty or stale; ``layers`` reports all given layers first and then does the same.
 """
 
 from __future__ import annotations
@@ -25,13 +28,13 @@ import sys
 
 from telemetra.operators import anomaly as anomaly_ops
 from telemetra.operators import metrics as metric_ops
-from telemetra.operators.events import ingest_bronze, refine_silver
+from telemetra.operators.events import refine_silver
 from telemetra.operators.health import StaleDataError
 from telemetra.plans import hourly as hourly_store
 from telemetra.plans import jobs
 from telemetra.schemas import BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA
 from telemetra.session import build_session, configure
-from telemetra.sources.tables import Table, event_table, read_events, with_event_date
+from telemetra.sources.tables import Table, by_event_date, event_table, read_events
 from telemetra.sources.topic import read_message_table, read_topic_stream, stream_message_table
 from telemetra.streaming import jobs as streams
 
@@ -49,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
             cmd.add_argument(f"--{flag.replace('_', '-')}", **kwargs)
         return cmd
 
-    add("ingest", "messages", "bronze")
+    add("ingest", "messages", "bronze", progress={})
     add("refine", "bronze", "silver")
     add("metrics", "silver", "gold")
     add("detect", "gold", "anomalies")
@@ -59,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     add("replay", "anomalies", "alerts", "start", "end", now={})
     add("compact", "alerts")
     add("healthcheck", "table", "layer", time_column={"default": "event_time"}, limit={"type": float, "default": 15.0})
+    add("layers", bronze={}, silver={}, gold={}, limit={"type": float, "default": 15.0})
     add("stream", "base", messages={}, servers={}, topic={}, trigger_seconds={"type": int, "default": 30})
     return p
 
@@ -72,10 +76,12 @@ def main(argv: list[str] | None = None) -> int:
         return Table(path, fmt, partition_by)
 
     if args.command == "ingest":
-        event_table(args.bronze, fmt).append(with_event_date(ingest_bronze(read_message_table(spark, args.messages))))
+        progress = table(args.progress or f"{args.bronze.rstrip('/')}_progress")
+        run = jobs.ingest_new(spark, read_message_table(spark, args.messages), event_table(args.bronze, fmt), progress)
+        print(f"ingest run {run} done")
     elif args.command == "refine":
         bronze = read_events(spark, event_table(args.bronze, fmt), BRONZE_SCHEMA)
-        event_table(args.silver, fmt).overwrite(with_event_date(refine_silver(bronze)))
+        event_table(args.silver, fmt).overwrite(by_event_date(refine_silver(bronze)))
     elif args.command == "metrics":
         silver = read_events(spark, event_table(args.silver, fmt), BRONZE_SCHEMA)
         table(args.gold).overwrite(metric_ops.minute_metrics(silver).select(*GOLD_COLUMNS))
@@ -108,6 +114,14 @@ def main(argv: list[str] | None = None) -> int:
             return 1
         row = report.collect()[0]
         print(f"{row['layer']} healthy, newest row {row['age_minutes']:.1f} minutes old")
+    elif args.command == "layers":
+        paths = {"bronze": args.bronze, "silver": args.silver, "gold": args.gold}
+        given = {name: table(path) for name, path in paths.items() if path}
+        report = jobs.stored_layer_health(spark, given, args.limit).collect()
+        for row in report:
+            age = "" if row["age_minutes"] is None else f", newest row {row['age_minutes']:.1f} minutes old"
+            print(f"{row['layer']} {row['status']}{age}")
+        return int(any(row["status"] != "healthy" for row in report))
     elif args.command == "stream":
         if args.messages:
             messages = stream_message_table(spark, args.messages)

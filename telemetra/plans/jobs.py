@@ -419,25 +419,36 @@ def layer_health(
 ) -> DataFrame:
     """Freshness of bronze, silver and gold, one row each, all reported.
 
-    The layers are built as tables, each from the one before, and each
-    check reads only its layer's time column.
+    Only the columns that decide the three newest times are parsed and stored: gold's
+    newest window ends with the minute of silver's newest event.
     """
-    ws = _start(spark, "health")
-    bronze_t, silver_t, gold_t = event_table(f"{ws}/bronze"), event_table(f"{ws}/silver"), Table(f"{ws}/gold")
-    bronze_t.overwrite(with_event_date(layers.bronze(spark, folder).select(*BRONZE_SCHEMA.fieldNames())))
-    silver_t.overwrite(by_event_date(dedupe_silver(read_events(spark, bronze_t, BRONZE_SCHEMA))))
-    gold_t.overwrite(metric_ops.minute_metrics(read_events(spark, silver_t, BRONZE_SCHEMA)).select(*GOLD_COLUMNS))
+    configure(spark)
+    bronze = materialize(layers.bronze(spark, folder, ["event_id", "event_time", "latency_ms"]))
+    newest = materialize(dedupe_silver(bronze).agg(F.max("event_time").alias("event_time")))
+    minute = F.timestamp_micros(F.unix_micros(epoch_bucket(F.col("event_time"), 60)) + F.lit(60_000_000))
     return health_table(
         [
-            ("bronze", read_events(spark, bronze_t, BRONZE_SCHEMA), "event_time"),
-            ("silver", read_events(spark, silver_t, BRONZE_SCHEMA), "event_time"),
-            ("gold", gold_t.read(spark, GOLD_SCHEMA), "window_end"),
+            ("bronze", bronze, "event_time"),
+            ("silver", newest, "event_time"),
+            ("gold", newest.select(minute.alias("window_end")), "window_end"),
         ],
         limit_minutes,
         now,
     )
 
 
+def stored_layer_health(
+    spark: SparkSession, tables: dict[str, Table], limit_minutes: float = 15, now: str | datetime | None = None
+) -> DataFrame:
+    """Freshness of stored bronze, silver and gold tables, by name; only their time column is read."""
+    found = []
+    for name, table in tables.items():
+        column = "window_end" if name == "gold" else "event_time"
+        schema = GOLD_SCHEMA if name == "gold" else BRONZE_SCHEMA
+        found.append((name, table.read(spark, schema), column))
+    return health_table(found, limit_minutes, now)
+
+
 def stored_table_health(
     spark: SparkSession, folder: str, now: str | datetime | None = STORED_HEALTH_NOW, limit_minutes: float = 15
 ) -> DataFrame:

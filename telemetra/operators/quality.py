@@ -47,8 +47,13 @@ def quarantine(messages: DataFrame) -> DataFrame:
 
 
 def ingest_bronze_with_raw(messages: DataFrame) -> DataFrame:
-    """Bronze rows with provenance plus the message's bytes as ``raw_key`` and ``raw_value``."""
-    parsed = parse_messages(messages, ["key", "value", "timestamp", "partition", "offset"])
+    """Bronze rows with provenance plus the message's bytes as ``raw_key`` and ``raw_value``.
+
+    The parsed event passes through a one-element ``explode``: filters on its fields
+    stay above that step, where otherwise each would parse the payload again.
+    """
+    keep = ["key", "value", "timestamp", "partition", "offset"]
+    parsed = parse_messages(messages, keep).select(F.explode(F.array("event")).alias("event"), *keep)
     return parsed.select(
         *flatten_event(parsed),
         F.col("timestamp").alias("msg_timestamp"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.events import parse_event
 from telemetra.operators.metrics import latency_p95
 from telemetra.plans import jobs
+from telemetra.streaming import jobs as streams
 
 
 @pytest.mark.parametrize("rows", [19, 6000, 9999, 30000])
@@ -38,6 +39,12 @@ def empty_folder(spark, tmp_path_factory):
     "ingest_bronze", "refine_silver", "minute_metrics", "detect_anomalies", "hourly_rollup", "hourly_rollup_unweighted",
     "escalate_alerts", "backfill_hourly", "replay_alerts", "backfill_range", "compact_alert_log", "dedupe_anomaly_batches",
     "events_to_anomalies", "root_cause_dimension", "quarantine_bad_messages", "late_beyond_watermark", "ingest_lag_by_partition",
+    "anomaly_incidents", "session_funnel", "traffic_outages", "restate_late_windows", "event_schema_report",
 ])
 def test_jobs_on_empty_tables(spark, empty_folder, name):
     assert getattr(jobs, name)(spark, empty_folder).count() == 0
+
+
+@pytest.mark.parametrize("name", ["stream_refine_silver", "stream_minute_metrics", "stream_detect_anomalies", "stream_events_to_anomalies"])
+def test_streams_on_empty_tables(spark, empty_folder, name):
+    assert getattr(streams, name)(spark, empty_folder).count() == 0

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from telemetra.operators.events import ingest_bronze, refine_silver
 from telemetra.operators.health import StaleDataError, assert_healthy, freshness, layer_health
 from telemetra.operators.offsets import advance_offsets, partition_lag, pending_messages
-from telemetra.operators.quality import late_arrival_profile, late_beyond_watermark, outcome_counts
+from telemetra.operators.quality import late_arrival_profile, late_beyond_watermark, outcome_counts, quarantine
 
 NOW = utc(2026, 3, 3, 0, 30)
 TIMES = T.StructType([T.StructField("event_time", T.TimestampType())])
@@ -151,3 +151,9 @@ def test_per_message_outcomes_agree_with_counts(spark):
     a = sorted(tuple(r) for r in labelled.collect())
     b = sorted(tuple(r) for r in outcome_counts(bronze).collect())
     assert a == b
+
+
+def test_quarantine_parses_each_payload_once(spark, capsys):
+    quarantine(messages(spark, [(0, 0, utc(2026, 3, 2), event_json())])).explain(True)
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("from_json") == 1

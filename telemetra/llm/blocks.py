@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm.components import components
+from telemetra.session import materialize
 
 LINKS = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("reached", pa.int64())])
 LINKS_DDL = "id long, links long, reached long"
@@ -59,3 +60,13 @@ def joined_up(links: DataFrame) -> DataFrame:
     """(id, component) over all links that the tasks have told."""
     own = links.select(F.col("reached").alias("id"), F.col("reached").alias("group"))
     return components(links.select("id", F.col("reached").alias("group")).union(own))
+
+
+def smallest_ids(joined: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, smallest): the smallest ``id`` that the nodes of each node's component have.
+
+    ``joined`` has the component of each linked node, ``nodes`` the ``id`` of each ``node``.
+    """
+    member = materialize(joined.withColumnRenamed("id", "node").join(nodes.select("node", "id"), "node"))
+    least = member.groupBy("component").agg(F.min("id").alias("smallest"))
+    return member.join(least, "component").select("node", "smallest")

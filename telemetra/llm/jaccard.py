@@ -19,15 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm.blocks import LINKS, LINKS_DDL, deal, joined_up, links_table, sides
+from telemetra.llm.blocks import LINKS, LINKS_DDL, deal, joined_up, links_table, sides, smallest_ids
 from telemetra.llm.components import components
-from telemetra.llm.tables import read
+from telemetra.llm.tables import numbered, read
 from telemetra.llm.words import Words, words
 from telemetra.session import materialize
 
 #: Texts of one candidate set are compared in blocks of about this many.
 BLOCK = 128
 _COLUMNS_AT_ONCE = 1 << 15
+#: What names a text: a document that holds it, and 128 bits of hash.
+_TEXT = ["id", "h1", "h2"]
 
 
 def bands_for(threshold: float, recall: float, rows: int) -> int:
@@ -76,8 +78,9 @@ def _signatures(bands: int, rows: int, n: int):
                 keys = (keys ^ (keys >> np.uint64(29))) * mixers[:, :1] + np.arange(bands, dtype=np.uint64)[:, None]
                 flat = pa.array(np.ascontiguousarray(keys.T).reshape(-1).view(np.int64))
                 offsets = pa.array(np.arange(len(first) + 1, dtype=np.int32) * bands)
-                ids = batch["id"].take(pa.array(part.first_row + row[first]))
-                yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(offsets, flat)], ["id", "bands"])
+                known = batch.take(pa.array(part.first_row + row[first]))
+                lists = pa.ListArray.from_arrays(offsets, flat)
+                yield pa.RecordBatch.from_arrays([*(known[name] for name in _TEXT), lists], [*_TEXT, "bands"])
 
     return run
 
@@ -96,7 +99,7 @@ def _sets(n: int):
                 taken = batch.slice(part.first_row, part.rows).take(pa.array(held))
                 grams = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashed.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [taken["id"], taken["candidates"], taken["blocks"], taken["copies"], grams],
+                    [taken["node"], taken["candidates"], taken["blocks"], taken["copies"], grams],
                     ["id", "candidates", "blocks", "copies", "grams"],
                 )
 
@@ -151,40 +154,46 @@ def jaccard_join(
     doc_id reachable over such links, the document itself included. ``recall`` is the
     probability with which a pair exactly at the threshold is found; closer pairs are
     found more surely. Null and empty texts link with nothing; equal texts shorter than
-    n words link with each other. Other columns are not read.
+    n words link with each other. A row without doc_id links with nothing and has no class.
+    A row that repeats another one is a copy like any other, as are different texts with
+    the same doc_id. Other columns are not read.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter(F.col("id").isNotNull())
-    # 128 bits stand for a text; rows of equal texts share them.
-    seen = texts.select(
-        "id", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"),
-        (F.coalesce(F.regexp_instr("text", F.lit(r"[^\x20\x09-\x0D]")), F.lit(0)) == 0).alias("blank"),
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"), "text"
     )
-    seen = materialize(seen)
-    distinct = materialize(
-        seen.filter(~F.col("blank")).groupBy("h1", "h2").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    blank = F.coalesce(F.regexp_instr("text", F.lit(r"[^\x20\x09-\x0D]")), F.lit(0)) == 0
+    seen = materialize(texts.select(*_TEXT, (blank | F.col("id").isNull()).alias("blank")))
+    # Each distinct text is a node; the smallest doc_id that has it lends its row's text.
+    held = seen.filter(~F.col("blank")).groupBy(*_TEXT).agg(F.count("*").alias("rows"))
+    distinct = numbered(
+        held.groupBy("h1", "h2").agg(F.min("id").alias("id"), F.min_by("rows", "id").alias("rows"), F.sum("rows").alias("copies")), "node"
     )
-    signed = texts.mapInArrow(_signatures(bands_for(threshold, recall, rows), rows, n), "id long, bands array<long>")
-    met = materialize(signed.join(distinct.select("id"), "id").select("id", F.explode("bands").alias("group")))
+    signed = texts.mapInArrow(
+        _signatures(bands_for(threshold, recall, rows), rows, n), "id long, h1 long, h2 long, bands array<long>"
+    )
+    met = signed.join(distinct.select("node", *_TEXT), _TEXT).select(F.col("node").alias("id"), F.explode("bands").alias("group"))
+    met = materialize(met)
     crowded = materialize(met.groupBy("group").count().filter("count > 1").select("group"))
     sets = components(met.join(crowded, "group"))
 
     sizes = sets.groupBy("component").agg(F.count("*").alias("size"))
     candidates = materialize(
         sets.join(materialize(sizes), "component")
-        .select("id", F.col("component").alias("candidates"), F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-        .join(distinct.select("id", "copies"), "id")
+        .select(F.col("id").alias("node"), F.col("component").alias("candidates"), F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+        .join(distinct, "node")
     )
-    grams = texts.join(candidates, "id").select("id", "candidates", "blocks", "copies", "text").mapInArrow(
+    compared = texts.join(candidates, _TEXT).select("node", "candidates", "blocks", "copies", "rows", "text")
+    if candidates.filter("rows > 1").limit(1).count():
+        compared = compared.filter("rows = 1").union(compared.filter("rows > 1").dropDuplicates(["node"]))
+    grams = compared.mapInArrow(
         _sets(n), "id long, candidates long, blocks int, copies long, grams array<long>"
     )
     links = materialize(
         deal(grams).groupBy("candidates", "low", "high").applyInArrow(_compare(threshold), LINKS_DDL)
     )
-    reached = joined_up(links)
-    classes = (
-        distinct.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-        .join(reached, "id", "left")
-        .select("h1", "h2", "copies", F.coalesce("component", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
+    counted = links.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links"))
+    classes = distinct.join(counted, "node", "left").join(smallest_ids(joined_up(links), distinct), "node", "left").select(
+        "h1", "h2", "copies", F.coalesce("smallest", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")
     )
     return seen.join(materialize(classes).withColumn("blank", F.lit(False)), ["h1", "h2", "blank"], "left").select(
         F.col("id").alias("doc_id"),

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm.tables import read
+from telemetra.llm.tables import numbered, read
 from telemetra.llm.words import Words, words
 from telemetra.session import materialize
 
@@ -243,7 +243,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Log10 probability of each text (``doc_id``, ``text``) under the model.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (the
-    add-one unigram model's) and ``score``. A null or empty text is one end token.
+    add-one unigram model's) and ``score``. A null or empty text is one end token. Every
+    row is scored on its own, also where its doc_id is missing or repeats.
     """
     common, count, dish, context, after, rare = model.common, model.count, model.dish, model.context, model.after, model.rare
     floor = np.log10(float(model.tokens + model.vocabulary + 1))
@@ -268,22 +269,22 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     ["doc_id", "n_tokens", "n_common", "base", "model", "codes"],
                 )
 
-    scored = materialize(
-        docs.select("doc_id", "text").mapInArrow(
+    scored = numbered(
+        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
             run, "doc_id long, n_tokens long, n_common long, base double, model double, codes array<long>"
         )
     )
     # Common words are scored already, so no word that is left has a large share of the rows.
-    left = scored.select("doc_id", F.explode("codes").alias("code")).join(model.others, "code", "left")
+    left = scored.select("row", F.explode("codes").alias("code")).join(model.others, "code", "left")
     n = F.coalesce("n", F.lit(0))
     kind = F.when(n <= 64, n).otherwise(64 + F.ceil((F.log2(n.cast("double")) - 6) * 8)).cast("int")
     tables = F.get(F.lit([float(x) for x in rare.steps]), kind)
     chance = (F.greatest(n - rare.discount * F.coalesce(tables, F.lit(0.0)), F.lit(0.0)) + rare.new) / rare.total
-    rest = left.groupBy("doc_id").agg(
+    rest = left.groupBy("row").agg(
         F.sum(F.log10(n + 1.0) - floor).alias("rest_base"), F.sum(F.log10(chance)).alias("rest_model"), F.count("n").alias("rest_known")
     )
     zero = F.lit(0.0)
-    return scored.drop("codes").join(rest, "doc_id", "left").select(
+    return scored.drop("codes").join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("rest_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rest_base", zero)).alias("base_score"),

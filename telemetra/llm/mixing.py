@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetra.llm.running import ranges_for, running_total, shuffled_range
-from telemetra.llm.tables import read
+from telemetra.llm.tables import numbered, read
 from telemetra.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -59,9 +59,10 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_passes: int = 3,
     ``source`` and ``weight`` above 0; without it, ``cyclic_weights`` holds.
 
     Null and empty texts have size 0 and are never taken; a null source is a source of
-    its own. The same documents and seed give the same mix.
+    its own. The same documents and seed give the same mix. Every row is a document of
+    its own, also where it repeats another one or has no doc_id.
     """
-    sized = materialize(
+    sized = numbered(
         docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     )
     sizes = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs")))
@@ -76,28 +77,28 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_passes: int = 3,
     totals = plan.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.coalesce(F.sum("docs"), F.lit(0))).first()
     budget, ranges = int(totals[0]), ranges_for(int(totals[1]))
 
-    cut, place = shuffled_range(F.col("doc_id"), ranges, seed)
+    cut, place = shuffled_range(F.coalesce("doc_id", "row"), ranges, seed)
     queued = running_total(
         sized.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-        .select("doc_id", "d.source", "size", "source_size", "target", "source_no")
+        .select("row", "doc_id", "d.source", "size", "source_size", "target", "source_no")
         .withColumns({"cut": cut, "place": place}),
-        "source_no", "cut", ["place", "doc_id"], "size", "served",
+        "source_no", "cut", ["place", "doc_id", "size", "row"], "size", "served",
     )
     served = F.col("served") + F.col("size") + F.col("pass") * F.col("source_size")
     queued = materialize(queued.drop("cut", "place"))
     copies = (
         queued.filter("size > 0")
-        .select("doc_id", "source_no", "size", "served", "source_size", "target", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))).alias("pass"))
-        .select("doc_id", "source_no", "size", "pass", (served / F.col("target")).alias("finish"))
+        .select("row", "doc_id", "source_no", "size", "served", "source_size", "target", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))).alias("pass"))
+        .select("row", "doc_id", "source_no", "size", "pass", (served / F.col("target")).alias("finish"))
         # At time 1 each source has served its target; nothing after time 2 fits the budget.
         .filter("finish <= 2")
         .withColumns({"whole": F.lit(0), "cut": F.floor(F.col("finish") * ranges)})
     )
-    ordered = running_total(materialize(copies), "whole", "cut", ["finish", "source_no", "doc_id", "pass"], "size", "spent")
-    taken = ordered.filter(F.col("spent") + F.col("size") <= budget).groupBy("doc_id").agg(
+    ordered = running_total(materialize(copies), "whole", "cut", ["finish", "source_no", "doc_id", "pass", "row"], "size", "spent")
+    taken = ordered.filter(F.col("spent") + F.col("size") <= budget).groupBy("row").agg(
         F.count("*").alias("passes"), F.min("finish").alias("finish")
     )
-    return queued.join(taken, "doc_id", "left").select(
+    return queued.join(taken, "row", "left").select(
         "doc_id", "source", "size", "source_size", "target",
         F.coalesce("passes", F.lit(0)).alias("passes"),
         (F.col("size") * F.coalesce("passes", F.lit(0))).alias("taken"),

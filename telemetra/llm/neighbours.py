@@ -93,12 +93,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores go to the
     smaller vec_id. A query is no neighbour of itself. Vectors that are null, zero or not
-    finite, or of another length than most, take no part. Every query meets every vector,
+    finite, without vec_id or of another length than most take no part; rows with the same
+    vec_id count as one, the one with the smallest vector. Every query meets every vector,
     in blocks of fixed size; the work grows with queries times vectors.
     """
     vector = F.col("embedding").cast("array<double>")
-    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"), is_query.alias("asks")).filter(usable(F.col("vector")))
-    rows = materialize(rows)
+    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"), is_query.alias("asks"))
+    rows = rows.filter(usable(F.col("vector")) & F.col("id").isNotNull())
+    rows = materialize(rows.groupBy("id").agg(F.min(F.struct("vector", "asks")).alias("least")).select("id", "least.*"))
     size = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()
     if size is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")

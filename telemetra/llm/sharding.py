@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm.running import ranges_for, running_total, shuffled_range
-from telemetra.llm.tables import read
+from telemetra.llm.tables import numbered, read
 from telemetra.session import materialize
 
 
@@ -27,14 +27,14 @@ def _loads(placed: DataFrame, shards: int, quota: float) -> DataFrame:
 
 
 def propagate(linked: DataFrame, shards: int, quota: float, ranges: int, passes: int = 4) -> DataFrame:
-    """``linked`` (id, size, group) with ``shard``, groups together as far as quotas allow.
+    """``linked`` (id, key, size, group) with ``shard``, groups together as far as quotas allow.
 
     Every member of a group is a neighbour of the others, so a group's votes are counts
     per shard, and its members ask for the shard with the most votes.
     """
-    cut, place = shuffled_range(F.col("id"), ranges, 3)
-    start = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-    placed = materialize(linked.select("id", "size", "group", start.alias("shard")).withColumns({"cut": cut, "place": place}))
+    cut, place = shuffled_range(F.col("key"), ranges, 3)
+    start = F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
+    placed = materialize(linked.select("id", "key", "size", "group", start.alias("shard")).withColumns({"cut": cut, "place": place}))
     for _ in range(passes):
         votes = placed.groupBy("group", "shard").agg(F.count("*").alias("votes"))
         wanted = materialize(
@@ -42,7 +42,7 @@ def propagate(linked: DataFrame, shards: int, quota: float, ranges: int, passes:
         )
         asking = placed.join(wanted, "group")
         queue = running_total(
-            materialize(asking.filter("shard != wanted")), "wanted", "cut", ["place", "id"], "size", "ahead"
+            materialize(asking.filter("shard != wanted")), "wanted", "cut", ["place", "key", "id"], "size", "ahead"
         )
         rooms = materialize(_loads(placed, shards, quota).withColumnRenamed("shard", "wanted"))
         admitted = materialize(
@@ -53,22 +53,22 @@ def propagate(linked: DataFrame, shards: int, quota: float, ranges: int, passes:
         placed = materialize(
             placed.join(admitted, "id", "left").withColumn("shard", F.coalesce("new_shard", "shard")).drop("new_shard")
         )
-    return placed.select("id", "size", "shard")
+    return placed.select("id", "key", "size", "shard")
 
 
 def _fill(tier: DataFrame, placed: DataFrame, shards: int, quota: float, ranges: int) -> DataFrame:
-    """``tier`` (id, size) in a random order over the shards, by the room each has left."""
+    """``tier`` (id, key, size) in a random order over the shards, by the room each has left."""
     rooms = [max(0.0, r["room"]) for r in _loads(placed, shards, quota).orderBy("shard").collect()]
     share = (tier.agg(F.sum("size")).first()[0] or 0) / (sum(rooms) or 1.0)
-    cut, place = shuffled_range(F.col("id"), ranges, 4)
+    cut, place = shuffled_range(F.col("key"), ranges, 4)
     queue = tier.withColumns({"cut": cut, "place": place, "whole": F.lit(0)})
-    queue = running_total(queue, "whole", "cut", ["place", "id"], "size", "ahead")
+    queue = running_total(queue, "whole", "cut", ["place", "key", "id"], "size", "ahead")
     middle = F.col("ahead") + F.col("size") / 2
     upto = list(itertools.accumulate(room * share for room in rooms))
     chosen = F.lit(shards - 1)
     for number in reversed(range(shards - 1)):
         chosen = F.when(middle < upto[number], F.lit(number)).otherwise(chosen)
-    return queue.select("id", "size", chosen.cast("int").alias("shard"))
+    return queue.select("id", "key", "size", chosen.cast("int").alias("shard"))
 
 
 def shard(docs: DataFrame, shards: int = 24) -> DataFrame:
@@ -77,37 +77,39 @@ def shard(docs: DataFrame, shards: int = 24) -> DataFrame:
     ``size`` is the UTF-8 bytes of the text plus 8. Shards have nearly the same size in
     bytes: they differ by about one document. Equal texts are linked and share a shard
     where it has room. ``slot`` numbers the documents of a shard from 0 without gaps.
-    A null text counts as an empty one.
+    A null text counts as an empty one. Every row is a document of its own, also where it
+    repeats another one or has no doc_id.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = materialize(
+    rows = numbered(
         docs.select(
-            F.col("doc_id").alias("id"),
+            "doc_id",
             (F.octet_length(text) + 8).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
             F.concat_ws("-", F.xxhash64(text), F.xxhash64(F.lit(1), text)).alias("group"),
-        )
-    )
+        ),
+        "id",
+    ).withColumn("key", F.coalesce("doc_id", "id"))
     totals = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     quota, ranges = int(totals[1]) / shards, ranges_for(int(totals[0]))
     groups = materialize(rows.groupBy("group").agg(F.count("*").alias("members")).filter("members > 1").select("group"))
-    linked = propagate(rows.join(groups, "group").select("id", "size", "group"), shards, quota, ranges)
+    linked = propagate(rows.join(groups, "group").select("id", "key", "size", "group"), shards, quota, ranges)
     linked = materialize(linked)
 
     # Documents without links fill the room that is left, the small ones last to even it out.
     placed = linked
-    single = rows.join(linked.select("id"), "id", "left_anti").select("id", "size")
+    single = rows.join(linked.select("id"), "id", "left_anti").select("id", "key", "size")
     mean = quota * shards / max(1, int(totals[0]))
     bounds = [(mean, math.inf), (mean / 4, mean), (0.0, mean / 4)]
     for low, high in bounds:
         tier = single.filter((F.col("size") >= low) & (F.col("size") < high))
         placed = materialize(placed.union(_fill(materialize(tier), placed, shards, quota, ranges)))
-    placed = placed.select("id", "shard")
-    cut, place = shuffled_range(F.col("id"), ranges, 5)
+    placed = placed.select("id", "key", "shard")
+    cut, place = shuffled_range(F.col("key"), ranges, 5)
     slots = running_total(
-        materialize(placed.withColumns({"cut": cut, "place": place, "one": F.lit(1)})), "shard", "cut", ["place", "id"], "one", "slot"
+        materialize(placed.withColumns({"cut": cut, "place": place, "one": F.lit(1)})), "shard", "cut", ["place", "key", "id"], "one", "slot"
     )
-    return rows.join(slots, "id").select(F.col("id").alias("doc_id"), "size", "text_crc32", "shard", F.col("slot").cast("long").alias("slot"))
+    return rows.join(slots.drop("key"), "id").select("doc_id", "size", "text_crc32", "shard", F.col("slot").cast("long").alias("slot"))
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

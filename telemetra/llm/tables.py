@@ -1,10 +1,26 @@
-"""Reading source tables."""
+"""Reading source tables, and telling their rows and columns apart."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from telemetra.session import materialize
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def numbered(rows: DataFrame, name: str = "row") -> DataFrame:
+    """``rows`` stored with a number each, so that repeated ids and missing ones do no harm."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm.blocks import LINKS, LINKS_DDL, deal, joined_up, links_table, sides
-from telemetra.llm.tables import read
+from telemetra.llm.blocks import LINKS, LINKS_DDL, deal, joined_up, links_table, sides, smallest_ids
+from telemetra.llm.tables import numbered, read
 from telemetra.session import materialize
 
 LEAF = 256
@@ -124,28 +124,32 @@ def near_vectors(vectors: DataFrame, closeness: float = 0.98, trees: int = 6) ->
 
     Returns ``vec_id``, ``n_links`` (other vectors with cosine ``closeness`` or more),
     ``component_id`` (smallest vec_id reachable over links) and ``kept`` (that is its own).
-    A vector that is null, zero or not finite, or has a null label, links with nothing, as
-    do vectors of another length than most. Equal vectors are compared once.
+    A vector that is null, zero or not finite, or has a null label or vec_id, links with
+    nothing, as do vectors of another length than most. Equal vectors are compared once; a
+    row that repeats another one is a copy like any other.
     """
     vector = F.col("embedding").cast("array<double>")
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(usable(vector) & F.col("label").isNotNull(), vector).alias("vector"), F.col("label").cast("int").alias("part"))
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(usable(vector) & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), vector).alias("vector"), F.col("label").cast("int").alias("part"))
     size = rows.filter("vector IS NOT NULL").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if size is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     rows = rows.withColumn("vector", F.when(F.size("vector") == size["size"], F.col("vector")))
     rows = materialize(rows.withColumns({"h1": F.xxhash64("vector"), "h2": F.xxhash64(F.lit(1), "vector")}))
-    points = materialize(
+    distinct = numbered(
         rows.filter("vector IS NOT NULL").groupBy("part", "h1", "h2")
-        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
+        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")),
+        "node",
     )
+    points = distinct.drop("id").withColumnRenamed("node", "id")
     held = materialize(leaves(points, size["size"], closeness, trees).distinct())
     sizes = materialize(held.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
     own = held.groupBy("id").agg(F.collect_list("leaf").alias("all_leaves"))
     full = held.join(sizes, "leaf").join(own, "id").join(points.select("id", "copies", "vector"), "id")
     links = materialize(deal(full).groupBy("leaf", "low", "high").applyInArrow(_compare(closeness), LINKS_DDL))
+    counted = links.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links"))
     found = materialize(
-        points.drop("vector").join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(joined_up(links), "id", "left")
-        .select("part", "h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
+        distinct.drop("vector").join(counted, "node", "left").join(smallest_ids(joined_up(links), distinct), "node", "left")
+        .select("part", "h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("smallest", "id").alias("component"))
     )
     known = rows.withColumn("part", F.when(F.col("vector").isNotNull(), F.col("part"))).drop("vector")
     component = F.coalesce("component", "vec_id")

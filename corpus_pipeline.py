@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame. ``run`` writes every
 stage's result as Parquet under the shared checkpoint folder and hands the stored copy
 to the next stage, so a lost executor never costs more than one stage.
+
+Stages keep all columns of the documents, whatever their names, and take nulls in any of
+them. Documents without doc_id pass the near-duplicate stage as they are. Rows that share
+a doc_id there stay or go together, and are mixed as often as the one that is taken most.
 """
 
 from __future__ import annotations
@@ -11,22 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm import jaccard, mixing, pieces, quality, secrets
-from telemetra.llm.tables import read
-from telemetra.session import workspace
+from telemetra.llm.tables import free_name, read
+from telemetra.session import materialize, workspace
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = read(spark, folder, "labels").select("doc_id", F.col("quality").cast("int").alias("label"))
     model = quality.train(docs, labels)
-    scored = quality.score(docs, model, "quality_score")
-    return scored.filter(F.col("quality_score") >= quality.ACCEPTED).select(*docs.columns)
+    name = free_name(docs, "quality_score")
+    return quality.score(docs, model, name).filter(F.col(name) >= quality.ACCEPTED).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = jaccard.jaccard_join(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    classes = materialize(jaccard.jaccard_join(docs))
+    copies = classes.filter("doc_id != class_id").select("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = classes.dropna().groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if repeated.limit(1).count():
+        again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns)
+        kept = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(again.dropDuplicates(["doc_id", "text"]))
+    return kept
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,9 +47,9 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their target weights."""
-    passes = mixing.mix(docs).filter("passes > 0").select("doc_id", "passes")
-    repeated = docs.join(passes, "doc_id").withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("passes").cast("int"))))
-    return repeated.select(*docs.columns)
+    taken = mixing.mix(docs).filter("passes > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("passes").alias("passes"))
+    passes = taken.select("taken_id", F.explode(F.sequence(F.lit(1), F.col("passes").cast("int"))))
+    return docs.join(passes, docs["doc_id"].eqNullSafe(passes["taken_id"])).select(*(docs[name] for name in docs.columns))
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -105,6 +105,35 @@ def _phrases_of(text: str) -> list[str]:
     return [" ".join(tokens[i : i + SHINGLE]) for i in range(max(1, len(tokens) - SHINGLE + 1))]
 
 
+def key_words(notices: list[set[str]], least: float) -> dict[str, int]:
+    """Words and word pairs, each with the length from which on texts are looked through for it.
+
+    Every text that holds the share ``least`` of a notice's phrases has one of them: the
+    notice's phrases without any are fewer than that. The text is also as long at least as the
+    first words of so many phrases, which begin at different places.
+    """
+    chosen: dict[str, int] = {}
+    for phrases in sorted(notices, key=len):
+        enough = max(1, math.ceil(least * len(phrases) - 1e-9))
+        shortest = sum(sorted(len(p.split()[0]) + 1 for p in phrases)[:enough]) - 1
+        for key in chosen:
+            if any(key in p for p in phrases):
+                chosen[key] = min(chosen[key], shortest)
+        left = {p for p in phrases if not any(key in p for key in chosen)}
+        while len(left) >= enough:
+            held = defaultdict(int)
+            for phrase in left:
+                for word in set(phrase.split()):
+                    held[word] += 1
+            if max(map(len, held)) < 6:  # short words stand in most texts, pairs of them do not
+                held = {" ".join(p.split()[:2]): 1 for p in left}
+            # Long ones are rarer in other texts.
+            key = max(held, key=lambda key: (min(held[key], len(phrases) / 8) * len(key) ** 2, key))
+            chosen[key] = shortest
+            left = {p for p in left if key not in p}
+    return chosen
+
+
 def _shingles(text: Column) -> Column:
     """Hashes of the phrases of a text, in order."""
 
@@ -153,9 +182,18 @@ def scan(docs: DataFrame, notices: Mapping[str, str | Sequence[str]] | None = No
     terms = known.select("span", F.explode("wanted").alias("shingle")).groupBy("shingle").agg(F.collect_set("span").alias("spans"))
     known = known.withColumn("bands", _bands(F.col("wanted"), bands)).withColumnRenamed("span", "of_span")
 
+    keys = key_words([set(row[3]) for row in rows], least)
+
+    def hinted(text: Column) -> Column:
+        found = F.lit(False)
+        for key, length in keys.items():
+            held = text.rlike(key.replace(" ", _BREAK)) if " " in key else text.contains(key)
+            found = found | ((F.length(text) >= length) & held)
+        return found
+
     # Rows that share an id are told apart by their texts.
     met = (
-        docs.filter("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text"), F.posexplode(_shingles(F.col("text"))).alias("place", "shingle"))
+        docs.filter(F.exists(F.array(F.lower("text")), hinted)).select("doc_id", F.xxhash64("text").alias("text"), F.posexplode(_shingles(F.col("text"))).alias("place", "shingle"))
         .join(F.broadcast(terms), "shingle")
         .select("doc_id", "text", "place", "shingle", F.explode("spans").alias("span"))
     )

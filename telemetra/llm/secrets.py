@@ -1,9 +1,9 @@
 """Secret scans: candidate strings judged by a random forest.
 
-Long strings with digits are candidates. Most of them are no secrets but numbers,
-checksums, identifiers or paths, so a forest of decision trees looks at each one's
-length, character transitions, share of dictionary words, file path and neighbouring
-words. It is trained on labelled findings: those of a team that has reviewed some, or a
+Long strings are candidates, and so is whatever is assigned to a telling name such as
+"password". Most of them are no secrets but numbers, checksums, identifiers, paths or
+placeholders, so a forest of decision trees looks at each one's length, character
+transitions, share of dictionary words, file path and neighbouring words. It is trained on labelled findings: those of a team that has reviewed some, or a
 built-in set that is made up from common formats.
 """
 
@@ -23,11 +23,17 @@ from pyspark.sql import functions as F
 
 from telemetra.llm.tables import read
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=\-]{16,}")
+#: Long strings; an equals sign belongs to them only as padding at the end.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{16,}(?:={1,2}(?![^\s\"',;)]))?")
 _NEAR = 48
 _TELLING = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer", re.I)
+_SIGN = re.compile("[=:]")
+_NAMED = re.compile(rf"(?:{_TELLING.pattern})[\w.\-]*[\"'\]]*[ \t]*$", re.I)
+#: An assigned value: all between quotes, or up to a space or the next parameter of an address.
+_VALUE = re.compile(r"""[=>]?[ \t]*(?:"((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'|((?:(?!&\w+=)[^\s"'])(?:(?!&\w+=)\S)*))""")
 _HARMLESS = re.compile(r"sha\d*|md5|hash|commit|checksum|digest|revision|uuid|order|card|phone|invoice|isbn|example|version", re.I)
-_ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
+_ASSIGNED = re.compile(r"[=:]>?\s*[\"']?$")
+_CODE = re.compile(r"[\w.]+[(\[]|[$<{]")
 _TEST_PATH = re.compile(r"test|example|sample|fixture|lock|vendor", re.I)
 #: Common English words and parts of identifiers.
 _WORDS = re.compile(
@@ -68,6 +74,36 @@ def describe(finding: Finding) -> list[float]:
         float(_TELLING.search(finding.before) is not None),
         float(_HARMLESS.search(finding.before) is not None),
         float(_ASSIGNED.search(finding.before) is not None),
+        float(finding.before.endswith(("\"", "'"))),
+        float(_CODE.match(value) is not None),
+    ]
+
+
+def candidates(text: str) -> list[tuple[int, int]]:
+    """(begin, end) of the strings to judge, in order and without overlaps."""
+    spots: list[tuple[int, int]] = []
+    for sign in _SIGN.finditer(text):
+        at = sign.start()
+        if (not spots or at >= spots[-1][1]) and _NAMED.search(text[max(0, at - _NEAR) : at]):
+            value = _VALUE.match(text, at + 1)
+            if value:
+                begin, end = value.span(value.lastindex)
+                if value.lastindex == 3:
+                    end = begin + len(value[3].rstrip("\"',;.)]}"))
+                if end > begin:
+                    spots.append((begin, end))
+    assigned, k = list(spots), 0
+    for run in CANDIDATE.finditer(text):
+        while k < len(assigned) and assigned[k][1] <= run.start():
+            k += 1
+        if k == len(assigned) or assigned[k][0] >= run.end():
+            spots.append(run.span())
+    return sorted(spots)
+
+
+def _findings(text: str, path: str, secret: str | None = None) -> list[Finding]:
+    return [
+        Finding(text[a:b], text[max(0, a - _NEAR) : a], text[b : b + _NEAR], path, text[a:b] == secret) for a, b in candidates(text)
     ]
 
 
@@ -82,6 +118,11 @@ def example_findings(count: int = 3000, seed: int = 3) -> list[Finding]:
     def digest() -> str:
         return hashlib.sha256(str(pick.random()).encode()).hexdigest()[: pick.choice([32, 40, 64])]
 
+    def password() -> str:
+        value = [*text(letters[:52], pick.randint(4, 12)), *text("0123456789", pick.randint(1, 3)), *text("!&$%#@.*?-+", pick.randint(0, 3))]
+        pick.shuffle(value)
+        return "p" + "".join(value) + "7"
+
     names = ["token", "secret", "password", "api_key", "access_key", "client_secret", "auth_token", "TOKEN", "Password", "credentials"]
     plain = ["the", "of", "said", "see", "in", "at", "number", "from", "und", "les", "para"]
     harmless = ["commit", "sha256", "checksum", "order", "card", "uuid", "digest", "md5", "revision", "version"]
@@ -91,19 +132,28 @@ def example_findings(count: int = 3000, seed: int = 3) -> list[Finding]:
         path = pick.choice(["src/app.py", "deploy/settings.yaml", "README.md", "tests/test_app.py", "package.lock", "", "", ""])
         lead = " ".join(pick.choices(plain, k=3))
         if pick.random() < 0.5:
-            value = pick.choice([digest, lambda: text(letters, pick.randint(20, 64)), lambda: text(letters + "+/", 40), lambda: text("0123456789abcdef", 32)])()
-            sign = pick.choice([" = \"", "=", ": ", ": '", "=\""])
-            found.append(Finding(value.upper() if pick.random() < 0.15 else value, f"{lead} {pick.choice(names)}{sign}", "", path, True))
+            value = pick.choice([
+                digest, lambda: text(letters, pick.randint(20, 64)), lambda: text(letters + "+/", 40), lambda: text("0123456789abcdef", 32),
+                lambda: text(letters[:52], pick.randint(8, 40)), password, password,
+            ])()
+            opening, closing = pick.choice([(" = \"", "\""), ("=", ""), (": ", ""), (": '", "'"), ("=\"", "\""), ("\": \"", "\"")])
+            value = value.upper() if pick.random() < 0.15 else value
+            found += _findings(f"{lead} {pick.choice(names)}{opening}{value}{closing} {pick.choice(plain)}", path, value)
             continue
         value = pick.choice([
             lambda: text("0123456789", pick.randint(16, 20)), digest, lambda: str(uuid.UUID(int=pick.getrandbits(128))),
             lambda: "_".join(pick.choices(identifiers, k=4)) + text("0123456789", 2), lambda: "/".join(pick.choices(identifiers, k=5)) + "1",
-            lambda: text("0", 16) + "1",
+            lambda: text("0", 16) + "1", lambda: pick.choice("-_/").join(pick.choices(identifiers + plain, k=6)),
+            lambda: text("abcdefghijklmnopqrstuvwxyz", pick.randint(16, 24)), lambda: pick.choice("-_=") * pick.randint(16, 60),
         ])()
         near = pick.choice([f"{pick.choice(harmless)} ", f"{pick.choice(harmless)}: ", f"{pick.choice(plain)} ", f"{pick.choice(plain)}, "])
-        if pick.random() < 0.1:  # names of secrets also stand before placeholders
-            value, near = pick.choice(["your_token_value_here_1", "example_user_data_0001", "0000000000000000"]), f"{pick.choice(names)} = \""
-        found.append(Finding(value, f"{lead} {near}", "", path, False))
+        if pick.random() < 0.3:  # names of secrets also stand before placeholders, code and plain words
+            value = pick.choice([
+                "your_token_value_here_1", "example_user_data_0001", "0000000000000000", "None", "null", "str", "true", "required", "<password>",
+                "${TOKEN}", "os.environ[\"TOKEN\"]", "get_token()", "config.value", "self.user", *plain, *identifiers,
+            ])
+            near = pick.choice(names) + pick.choice([" = ", ": ", "="] if len(value) < 16 else [" = \"", "="])
+        found += _findings(f"{lead} {near}{value} {pick.choice(plain)}", path)
     return found
 
 
@@ -164,7 +214,7 @@ def train(findings: Iterable[Finding] | None = None) -> Forest:
 
 def find(text: str | None, forest: Forest, path: str = "", least: float = 0.5) -> list[tuple[int, int, float]]:
     """(begin, end, chance) of each secret in a text, in characters."""
-    spots = [m.span() for m in CANDIDATE.finditer(text or "") if any(c.isdigit() for c in m[0])]
+    spots = candidates(text or "")
     if not spots:
         return []
     rows = [describe(Finding(text[a:b], text[max(0, a - _NEAR) : a], text[b : b + _NEAR], path)) for a, b in spots]
@@ -191,8 +241,8 @@ def scan(docs: DataFrame, forest: Forest, path: str | None = None) -> DataFrame:
             columns = zip(*found, strict=True) if found else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    # A candidate has a digit, and most texts have none.
-    texts = docs.filter(F.col("text").rlike("[0-9]")).select(F.col("doc_id").cast("long"), "text", where.alias("path"))
+    # Every candidate is a long string or follows one of the signs.
+    texts = docs.filter(F.col("text").rlike(r"[=:]|[A-Za-z0-9+/_\-]{16}")).select(F.col("doc_id").cast("long"), "text", where.alias("path"))
     return texts.mapInArrow(run, "doc_id long, begin int, end int, chance double")
 
 

@@ -1,9 +1,10 @@
 """Sharding by balanced label propagation, in DataFrame operations only.
 
-Documents start in a random shard. In each pass, linked documents ask to move to the
-shard that holds most of their neighbours, and a shard admits them while it has room
-for more bytes. Documents without links then fill the shards up to the same size, so
-links are cut only where a group of linked documents is larger than a shard's room.
+Linked documents start with a random vote for a shard. In each pass, groups of them ask for
+the shard with most of their votes among those with room for the whole group, and a shard
+admits groups while it has room for more bytes. Groups that no shard has room for then fill
+one shard after the other, and documents without links even the shards out. So links are
+cut only where a group is larger than the room that any shard has left.
 """
 
 from __future__ import annotations
@@ -26,41 +27,51 @@ def _loads(placed: DataFrame, shards: int, quota: float) -> DataFrame:
     return numbers.join(used, "shard", "left").select("shard", (F.lit(quota) - F.coalesce("used", F.lit(0))).alias("room"))
 
 
-def propagate(linked: DataFrame, shards: int, quota: float, ranges: int, passes: int = 4) -> DataFrame:
+def propagate(linked: DataFrame, shards: int, quota: float, ranges: int) -> DataFrame:
     """``linked`` (id, key, size, group) with ``shard``, groups together as far as quotas allow.
 
     Every member of a group is a neighbour of the others, so a group's votes are counts
-    per shard, and its members ask for the shard with the most votes.
+    per shard, and its members move together. Passes go on until no group fits any more.
     """
-    cut, place = shuffled_range(F.col("key"), ranges, 3)
     start = F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
-    placed = materialize(linked.select("id", "key", "size", "group", start.alias("shard")).withColumns({"cut": cut, "place": place}))
-    for _ in range(passes):
-        votes = placed.groupBy("group", "shard").agg(F.count("*").alias("votes"))
-        wanted = materialize(
-            votes.groupBy("group").agg(F.max_by("shard", F.struct("votes", F.xxhash64("group", "shard"))).alias("wanted"))
-        )
-        asking = placed.join(wanted, "group")
-        queue = running_total(
-            materialize(asking.filter("shard != wanted")), "wanted", "cut", ["place", "key", "id"], "size", "ahead"
-        )
-        rooms = materialize(_loads(placed, shards, quota).withColumnRenamed("shard", "wanted"))
-        admitted = materialize(
-            queue.join(rooms, "wanted").filter(F.col("ahead") + F.col("size") <= F.col("room")).select("id", F.col("wanted").alias("new_shard"))
-        )
-        if not admitted.limit(1).count():
+    votes = linked.groupBy("group", start.alias("start")).agg(F.count("*").alias("votes"), F.sum("size").alias("size"))
+    cut, place = shuffled_range(F.col("group"), ranges, 3)
+    waiting = votes.groupBy("group").agg(
+        F.sum("size").alias("size"), F.map_from_entries(F.collect_list(F.struct("start", "votes"))).alias("votes")
+    ).withColumns({"cut": cut, "place": place})
+    rooms, homes = [float(quota)] * shards, None
+    while True:
+        choices = [
+            F.when(F.col("size") <= room, F.struct(F.coalesce(F.col("votes")[n], F.lit(0)), F.xxhash64("group", F.lit(n)), F.lit(n).alias("shard")))
+            for n, room in enumerate(rooms)
+        ]
+        asking = materialize(waiting.withColumn("shard", F.array_max(F.array(*choices))["shard"]).filter("shard IS NOT NULL"))
+        queue = running_total(asking, "shard", "cut", ["place", "group"], "size", "ahead")
+        room = F.element_at(F.array(*map(F.lit, rooms)), F.col("shard") + 1)
+        queue = materialize(queue.withColumn("admitted", F.col("ahead") + F.col("size") <= room).drop("ahead"))
+        admitted = queue.filter("admitted").select("group", "shard")
+        homes = admitted if homes is None else homes.union(admitted)
+        taken = queue.filter("admitted").groupBy("shard").agg(F.sum("size").alias("size")).collect()
+        if not taken:
             break
-        placed = materialize(
-            placed.join(admitted, "id", "left").withColumn("shard", F.coalesce("new_shard", "shard")).drop("new_shard")
-        )
-    return placed.select("id", "key", "size", "shard")
+        for row in taken:
+            rooms[row["shard"]] -= row["size"]
+        waiting = queue.filter("NOT admitted").drop("admitted", "shard")
+    placed = materialize(linked.join(homes, "group", "left"))
+    whole = placed.filter("shard IS NOT NULL").select("id", "key", "size", "shard")
+    return whole.union(_fill(placed.filter("shard IS NULL").drop("shard"), whole, shards, quota, ranges, together=True))
 
 
-def _fill(tier: DataFrame, placed: DataFrame, shards: int, quota: float, ranges: int) -> DataFrame:
-    """``tier`` (id, key, size) in a random order over the shards, by the room each has left."""
+def _fill(tier: DataFrame, placed: DataFrame, shards: int, quota: float, ranges: int, together: bool = False) -> DataFrame:
+    """``tier`` (id, key, size) in a random order over the shards, by the room each has left.
+
+    ``together``: group by group instead, each shard filled up before the next one.
+    """
     rooms = [max(0.0, r["room"]) for r in _loads(placed, shards, quota).orderBy("shard").collect()]
-    share = (tier.agg(F.sum("size")).first()[0] or 0) / (sum(rooms) or 1.0)
+    share = 1.0 if together else (tier.agg(F.sum("size")).first()[0] or 0) / (sum(rooms) or 1.0)
     cut, place = shuffled_range(F.col("key"), ranges, 4)
+    if together:
+        cut = shuffled_range(F.col("group"), ranges, 4)[1] * ranges + cut
     queue = tier.withColumns({"cut": cut, "place": place, "whole": F.lit(0)})
     queue = running_total(queue, "whole", "cut", ["place", "key", "id"], "size", "ahead")
     middle = F.col("ahead") + F.col("size") / 2

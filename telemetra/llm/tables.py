@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.session import materialize
+from telemetra.session import materialize, workspace
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,6 +18,17 @@ def numbered(rows: DataFrame, name: str = "row") -> DataFrame:
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written under the shared checkpoint folder and read back.
+
+    For loops of many rounds: a checkpoint hands on what the optimizer has inferred about
+    its columns, which can double with every round.
+    """
+    path = workspace(df.sparkSession, "rounds")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {column.lower() for column in df.columns}

@@ -6,13 +6,15 @@ then gives the count of every shorter phrase, since each occurrence of a phrase
 beginning of exactly one window.
 
 Most long windows of a corpus occur once and would make up most of the shuffle. So a window
-is also padded from the first pair of neighbouring words on that is rarer than any phrase
-asked for. That changes no count of a phrase that is frequent enough, as such a phrase holds no
-rarer pair.
+is also padded from the word on with which it would hold a run of two or three words that is
+rarer than any phrase asked for. That changes no count of a phrase that is frequent enough,
+as such a phrase holds no rarer run.
 """
 
 from __future__ import annotations
 
+import itertools
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,11 +32,11 @@ from telemetra.session import materialize
 LONGEST = 4
 COLUMNS = [f"w{n}" for n in range(1, LONGEST + 1)]
 
-#: Frequent pairs are remembered in this many bits. Pairs that share a bit with one only lengthen windows.
-PAIR_BITS = 1 << 27
+#: Frequent runs of each length are remembered in this many bits. Others that share a bit only lengthen windows.
+RUN_BITS = 1 << 26
 
 #: Texts are read in slices of about this many bytes, cut between rows or else between pieces.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _BREAK, _SPACE = np.zeros(256, bool), np.zeros(256, bool)
 _BREAK[[*b".,;:!?", 10, 11, 12, 13]] = True
@@ -53,10 +55,25 @@ class Slice:
     row: np.ndarray
     goes_on: np.ndarray
 
-    def pairs(self, language: np.ndarray) -> np.ndarray:
-        """A hash of each word with the next one and the language of its row."""
+    def runs(self, language: np.ndarray, frequent: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For two words, three and so on: a hash of the run from each word on, and whether it can be frequent.
+
+        It can if it lies in one piece and it and the runs in it are in ``frequent``, which has
+        bits for two words, three and so on, maybe not up to this length. The hash covers the
+        language of the row.
+        """
         hashes = hash_spans(self.data, self.start, self.end)
-        return scramble(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:] + language[self.row[:-1]])
+        code, open_ = hashes + language[self.row], self.goes_on
+        for length in range(2, LONGEST + 1):
+            after = np.append(hashes[length - 1 :], np.zeros(min(length - 1, len(hashes)), np.uint64))
+            code = scramble(code * np.uint64(0x9E3779B97F4A7C15) + after)
+            if length > 2:
+                open_ = open_ & np.append(open_[1:], False)
+            if length - 2 < len(frequent):
+                bits = frequent[length - 2]
+                place = code & np.uint64(8 * len(bits) - 1)
+                open_ = open_ & (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            yield code, open_
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -108,21 +125,25 @@ def slices(texts: pa.Array) -> Iterator[Slice]:
     pa.default_memory_pool().release_unused()
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        language = batch["language"].to_numpy().view(np.uint64)
-        for part in slices(batch["text"]):
-            pair, count = np.unique(part.pairs(language)[part.goes_on[:-1]], return_counts=True)
-            yield pa.record_batch([pa.array(pair.view(np.int64)), pa.array(count)], ["pair", "count"])
+def frequent_runs(texts: DataFrame, least: int, shorter: list[np.ndarray]) -> np.ndarray:
+    """A bit for each run of words that occurs ``least`` times, by its hash: ``RUN_BITS`` at any size.
+
+    ``shorter`` has the bits of the shorter runs, from two words on.
+    """
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            language = batch["language"].to_numpy().view(np.uint64)
+            for part in slices(batch["text"]):
+                code, open_ = next(itertools.islice(part.runs(language, shorter), len(shorter), None))
+                run, times = np.unique(code[open_], return_counts=True)
+                yield pa.record_batch([pa.array(run.view(np.int64)), pa.array(times)], ["run", "count"])
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for each pair of neighbouring words that occurs ``least`` times, by its hash: ``PAIR_BITS`` at any size."""
-    pairs = texts.mapInArrow(_count_pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
-    place = F.pmod("pair", F.lit(PAIR_BITS)) + 1
-    parts = pairs.filter(F.col("count") >= least).groupBy(F.bitmap_bucket_number(place).alias("part"))
+    runs = texts.mapInArrow(count, "run long, count long").groupBy("run").agg(F.sum("count").alias("count"))
+    place = F.pmod("run", F.lit(RUN_BITS)) + 1
+    parts = runs.filter(F.col("count") >= least).groupBy(F.bitmap_bucket_number(place).alias("part"))
     found = parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    bits = np.zeros((PAIR_BITS // 32768, 4096), np.uint8)
+    bits = np.zeros((RUN_BITS // 32768, 4096), np.uint8)
     for row in found:
         bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
     return bits.ravel()
@@ -134,23 +155,21 @@ def _ranks(values: np.ndarray) -> np.ndarray:
 
 def windows(texts: DataFrame, least: int) -> DataFrame:
     """Counts of the longest windows: ``lang``, ``w1`` to ``w4`` and ``count``, summed within slices only."""
-    bits = frequent_pairs(texts, least)
+    frequent: list[np.ndarray] = []
+    for _ in range(2, LONGEST):
+        frequent.append(frequent_runs(texts, least, frequent))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             language = batch["language"].to_numpy().view(np.uint64)
             name = np.unique(language, return_inverse=True)[1]
             for part in slices(batch["text"]):
-                place = part.pairs(language) & np.uint64(PAIR_BITS - 1)
-                goes_on = part.goes_on.copy()
-                goes_on[:-1] &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                 offsets = np.append(part.start, part.end[-1:])
                 words = pa.LargeStringArray.from_buffers(len(part.start), pa.py_buffer(offsets), pa.py_buffer(part.data))
                 words = words.dictionary_encode()
-                columns, open_ = [words.indices.to_numpy().astype(np.int64)], np.ones(len(offsets) - 1, bool)
-                for n in range(1, LONGEST):
-                    open_ = open_ & np.append(goes_on[n - 1 :], np.zeros(n - 1, bool))
-                    columns.append(np.where(open_, np.append(columns[0][n:], np.zeros(n, np.int64)), -1))
+                columns = [words.indices.to_numpy().astype(np.int64)]
+                for n, (_, open_) in enumerate(part.runs(language, frequent), 1):
+                    columns.append(np.where(open_, np.append(columns[0][n:], np.zeros(min(n, len(open_)), np.int64)), -1))
                 group = name[part.row]
                 for column in columns:
                     group = _ranks(group * (len(words.dictionary) + 1) + column + 1)

@@ -54,9 +54,9 @@ def test_collocations_equal_plain_counts(spark, rows, monkeypatch, slice_bytes):
     assert found == sorted(expected(rows, 5, 60))
 
 
-def test_few_pair_bits_change_nothing(spark, rows, monkeypatch):
+def test_few_bits_change_nothing(spark, rows, monkeypatch):
     docs = spark.createDataFrame(rows, "lang string, text string")
-    monkeypatch.setattr(phrases, "PAIR_BITS", 32768)
+    monkeypatch.setattr(phrases, "RUN_BITS", 32768)
     assert sorted(map(tuple, phrases.collocations(docs, least=5, top=60).collect())) == sorted(expected(rows, 5, 60))
 
 

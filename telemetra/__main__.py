@@ -3,6 +3,7 @@
     python -m telemetra ingest --messages PATH --bronze PATH [--progress PATH]
     python -m telemetra refine --bronze PATH --silver PATH
     python -m telemetra metrics --silver PATH --gold PATH
+    python -m telemetra restate --silver PATH --gold PATH [--since ISO]
     python -m telemetra detect --gold PATH --anomalies PATH
     python -m telemetra hourly --gold PATH --hourly PATH [--unweighted]
     python -m telemetra backfill --gold PATH --hourly PATH --start ISO --end ISO
@@ -16,7 +17,8 @@
 
 Submit it with ``spark-submit -m telemetra`` or run it where a session can
 be created; ``--format`` selects the table format (Parquet by default).
-``ingest`` appends only messages that no earlier run took, as recorded in the progress
+``restate`` corrects gold for late events, also while a stream writes it; all commands
+that read gold see the corrections. ``ingest`` appends only messages that no earlier run took, as recorded in the progress
 table (by default beside bronze). ``healthcheck`` exits with status 1 when the layer is
 empty or stale; ``layers`` reports all given layers first and then does the same.
 """
@@ -32,7 +34,8 @@ from telemetra.operators.events import refine_silver
 from telemetra.operators.health import StaleDataError
 from telemetra.plans import hourly as hourly_store
 from telemetra.plans import jobs
-from telemetra.schemas import BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA
+from telemetra.plans.corrections import correct_gold, read_gold
+from telemetra.schemas import BRONZE_SCHEMA, GOLD_COLUMNS
 from telemetra.session import build_session, configure
 from telemetra.sources.tables import Table, by_event_date, event_table, read_events
 from telemetra.sources.topic import read_message_table, read_topic_stream, stream_message_table
@@ -55,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", "messages", "bronze", progress={})
     add("refine", "bronze", "silver")
     add("metrics", "silver", "gold")
+    add("restate", "silver", "gold", since={})
     add("detect", "gold", "anomalies")
     add("hourly", "gold", "hourly", unweighted={"action": "store_true"})
     add("backfill", "gold", "hourly", "start", "end", anomalies={}, alerts={}, now={})
@@ -85,14 +89,17 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "metrics":
         silver = read_events(spark, event_table(args.silver, fmt), BRONZE_SCHEMA)
         table(args.gold).overwrite(metric_ops.minute_metrics(silver).select(*GOLD_COLUMNS))
+    elif args.command == "restate":
+        silver = read_events(spark, event_table(args.silver, fmt), BRONZE_SCHEMA)
+        print(f"corrected {correct_gold(spark, silver, table(args.gold), args.since)} minute rows")
     elif args.command == "detect":
-        table(args.anomalies).overwrite(anomaly_ops.detect_anomalies(table(args.gold).read(spark, GOLD_SCHEMA)))
+        table(args.anomalies).overwrite(anomaly_ops.detect_anomalies(read_gold(spark, table(args.gold))))
     elif args.command == "hourly":
-        gold = table(args.gold).read(spark, GOLD_SCHEMA)
+        gold = read_gold(spark, table(args.gold))
         rollup = metric_ops.hourly_from_metrics(gold, weighted=not args.unweighted)
         hourly_store.overwrite_hourly(hourly_store.hourly_table(args.hourly, fmt), rollup)
     elif args.command == "backfill":
-        gold = table(args.gold).read(spark, GOLD_SCHEMA)
+        gold = read_gold(spark, table(args.gold))
         jobs.backfill_hourly_table(spark, gold, hourly_store.hourly_table(args.hourly, fmt), args.start, args.end)
         if args.anomalies and args.alerts:
             anomalies = table(args.anomalies).read(spark)

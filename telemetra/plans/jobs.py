@@ -34,6 +34,7 @@ from telemetra.operators.events import ingest_bronze as parse_bronze
 from telemetra.operators.events import refine_silver as dedupe_silver
 from telemetra.operators.health import assert_healthy, freshness, layer_health as health_table
 from telemetra.operators.incidents import incidents
+from telemetra.operators.summaries import SPANS, rollup_summaries, summarized_metrics
 from telemetra.plans import hourly as hourly_store
 from telemetra.plans import layers
 from telemetra.schemas import (
@@ -223,6 +224,16 @@ def restate_late_windows(spark: SparkSession, folder: str) -> DataFrame:
     return restated.select(*GOLD_COLUMNS, "late_events")
 
 
+def rollup_from_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly and daily users and latency percentiles from the summaries stored with the minute metrics."""
+    ws = _start(spark, "summaries")
+    gold_t = Table(f"{ws}/gold")
+    gold_t.overwrite(summarized_metrics(layers.silver(spark, folder, [*layers.GOLD_INPUT, "user_id"])))
+    stored = gold_t.read(spark)
+    hourly, daily = (rollup_summaries(stored, span) for span in SPANS)
+    return hourly.unionByName(daily)
+
+
 # ---------------------------------------------------------------- backfill
 
 

@@ -86,8 +86,19 @@ class Table:
     def append(self, df: DataFrame) -> None:
         self._writer(df, "append").save(self.path)
 
+    def has_stream_log(self, spark: SparkSession) -> bool:
+        """Whether a stream's file sink writes this table and keeps its log there."""
+        log = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path, "_spark_metadata")
+        return log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log)
+
     def overwrite(self, df: DataFrame) -> None:
-        """Replace every row and the schema."""
+        """Replace every row and the schema.
+
+        Refuses a table that a stream writes: without its log, later rows of the stream
+        could not be read. Its metrics are corrected by ``plans.corrections`` instead.
+        """
+        if self.has_stream_log(df.sparkSession):
+            raise ValueError(f"a stream writes {self.path}: correct it instead of overwriting it")
         writer = self._writer(df, "overwrite").option("partitionOverwriteMode", "static")
         if self.fmt == "delta":
             writer = writer.option("overwriteSchema", "true")

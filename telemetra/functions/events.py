@@ -44,16 +44,25 @@ def event_schema(paths: Sequence[str] | None = None) -> T.StructType:
     return T.StructType(fields)
 
 
+def only_object(text: Column) -> Column:
+    """``text`` as the first of two array elements, the second one an empty object.
+
+    A JSON parser stops where its first value ends and takes a text for an object that is cut
+    off or goes on. Inside an array both show: it is broken or has another size.
+    """
+    return F.concat(F.lit("["), text, F.lit(",{}]"))
+
+
 def parse_event(text: Column, paths: Sequence[str] | None = None) -> Column:
     """Permissive parse against the fixed event schema (or the part at ``paths``).
 
     Unknown keys are ignored; a missing, null or mistyped field becomes NULL
-    while the other fields stay intact; a payload that is not a JSON object
-    gives a struct whose fields are all NULL (or a NULL struct). A truncated
-    payload is no JSON object, although the parser would keep its first fields.
+    while the other fields stay intact; a payload that is not exactly one JSON object
+    gives a struct whose fields are all NULL (or a NULL struct).
     """
-    parsed = F.from_json(text, event_schema(paths), {"mode": "PERMISSIVE"})
-    return F.when(F.json_object_keys(text).isNotNull(), parsed)
+    parsed = F.from_json(only_object(text), T.ArrayType(event_schema(paths)), {"mode": "PERMISSIVE"})
+    # As the argument of a lambda the payload is parsed once, though it is used twice.
+    return F.get(F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 2, found[0])), 0)
 
 
 def parse_event_time(text: Column) -> Column:

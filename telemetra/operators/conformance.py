@@ -6,43 +6,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from telemetra.functions.events import decode_payload
+from telemetra.functions.events import decode_payload, only_object
 from telemetra.schemas import EVENT_SCHEMA
 
 
-def _has_type(value: Column, wanted: T.DataType) -> Column:
-    kind = F.schema_of_variant(value)
-    if isinstance(wanted, T.StructType):
-        return kind.startswith("OBJECT")
-    if isinstance(wanted, T.IntegerType):
-        return (kind == "BIGINT") & F.try_variant_get(value, "$", "int").isNotNull()
-    if isinstance(wanted, T.DoubleType):
-        return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return kind == "STRING"
+OBJECT = "map<string,variant>"
 
 
-def _outcome(value: Column, wanted: T.DataType, otherwise: Column) -> Column:
+def _object(value: Column) -> Column:
+    """The fields of a JSON object by name; NULL for any other value."""
+    return F.try_variant_get(value, "$", OBJECT)
+
+
+def _fits(value: Column, kind: Column, wanted: Column) -> Column:
+    """Whether a value of the given kind has the declared type."""
     return (
-        F.when(value.isNull(), F.lit("missing"))
-        .when(F.is_variant_null(value), F.lit("null"))
-        .when(~_has_type(value, wanted), F.lit("mistyped"))
-        .otherwise(otherwise)
+        F.when(wanted == "int", (kind == "BIGINT") & F.try_variant_get(value, "$", "int").isNotNull())
+        .when(wanted == "double", kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"))
+        .otherwise(kind == "STRING")
     )
 
 
-def _declared(event: Column) -> list[Column]:
-    """(field, outcome) of each declared field of one parsed event."""
-    found = []
+def _declared(event: Column) -> Column:
+    """(field, outcome) of each declared field of one event; each value is looked up and typed once."""
+
+    def entry(name: str, wanted: T.DataType, value: Column, owner: Column) -> Column:
+        kind = F.schema_of_variant(value)
+        parts = {"field": F.lit(name), "wanted": F.lit(wanted.simpleString()), "value": value, "kind": kind, "owner": owner}
+        return F.struct(*[part.alias(key) for key, part in parts.items()])
+
+    entries = []
     for field in EVENT_SCHEMA.fields:
-        value = F.variant_get(event, f"$.{field.name}", "variant")
+        value = event[field.name]
         if not isinstance(field.dataType, T.StructType):
-            found.append((field.name, _outcome(value, field.dataType, F.lit("ok"))))
+            entries.append(entry(field.name, field.dataType, value, F.lit(None).cast("string")))
             continue
-        for inner in field.dataType.fields:
-            path = f"{field.name}.{inner.name}"
-            leaf = _outcome(F.variant_get(event, f"$.{path}", "variant"), inner.dataType, F.lit("ok"))
-            found.append((path, _outcome(value, field.dataType, leaf)))
-    return [F.struct(F.lit(name).alias("field"), outcome.alias("outcome")) for name, outcome in found]
+        within = _object(value)
+        owner = (
+            F.when(value.isNull(), F.lit("missing"))
+            .when(F.is_variant_null(value), F.lit("null"))
+            .when(within.isNull(), F.lit("mistyped"))
+        )
+        entries += [entry(f"{field.name}.{inner.name}", inner.dataType, within[inner.name], owner) for inner in field.dataType.fields]
+
+    def outcome(e: Column) -> Column:
+        return (
+            F.when(e["owner"].isNotNull(), e["owner"])
+            .when(e["value"].isNull(), F.lit("missing"))
+            .when(F.is_variant_null(e["value"]), F.lit("null"))
+            .when(_fits(e["value"], e["kind"], e["wanted"]), F.lit("ok"))
+            .otherwise(F.lit("mistyped"))
+        )
+
+    return F.transform(F.array(*entries), lambda e: F.struct(e["field"].alias("field"), outcome(e).alias("outcome")))
 
 
 def schema_report(messages: DataFrame) -> DataFrame:
@@ -52,17 +68,17 @@ def schema_report(messages: DataFrame) -> DataFrame:
     are named by path and share its outcome when it is missing, null or no object;
     ``undeclared`` counts top-level keys that the schema does not know.
     """
-    text = messages.select(decode_payload(F.col("value")).alias("text"))
-    objects = text.select(F.json_object_keys("text").alias("keys"), F.try_parse_json("text").alias("event")).where(
-        F.col("keys").isNotNull()
-    )
+    text = decode_payload(F.col("value"))
+    values = F.try_variant_get(F.try_parse_json(only_object(text)), "$", "array<variant>")
+    event = F.transform(F.array(values), lambda found: F.when(F.size(found) == 2, _object(found[0])))
+    # The explode keeps later steps from parsing the payload again.
+    objects = messages.select(F.explode(event).alias("event")).where("event IS NOT NULL")
     known = F.array(*[F.lit(name) for name in EVENT_SCHEMA.fieldNames()])
     unknown = F.transform(
-        F.array_except("keys", known), lambda key: F.struct(key.alias("field"), F.lit("undeclared").alias("outcome"))
+        F.array_except(F.map_keys("event"), known), lambda key: F.struct(key.alias("field"), F.lit("undeclared").alias("outcome"))
     )
-    outcomes = F.concat(F.array(*_declared(F.col("event"))), unknown)
     return (
-        objects.select(F.explode(outcomes).alias("o"))
+        objects.select(F.explode(F.concat(_declared(F.col("event")), unknown)).alias("o"))
         .groupBy("o.field", "o.outcome")
         .agg(F.count(F.lit(1)).alias("messages"))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from conftest import event_json, messages, utc
 
+from telemetra.operators.conformance import schema_report
 from telemetra.operators.events import ingest_bronze, refine_silver
 from telemetra.operators.quality import quarantine
 from telemetra.schemas import EVENT_COLUMNS
@@ -139,3 +140,15 @@ def test_quarantine_reasons(spark):
         6: "unparseable",
     }
     assert got[6][1] == b"\xff\xfe{"
+
+
+def test_text_after_an_object_makes_a_payload_unreadable(spark):
+    # Made-up payloads: junk, a second object or a stray bracket after a good event.
+    good = event_json(event_id="x")
+    tails = [" junk", good, "," + good, "]", "],[" + good, ",", " // note"]
+    table = messages(spark, [(0, n, utc(2026, 3, 2), good + tail) for n, tail in enumerate(["", " \n", *tails])])
+    bronze = ingest_bronze(table).orderBy("msg_offset").collect()
+    assert [r["event_id"] for r in bronze] == ["x", "x"] + [None] * len(tails)
+    assert all(r[name] is None for r in bronze[2:] for name in EVENT_COLUMNS)
+    assert {r["reason"] for r in quarantine(table).collect()} == {"unparseable"}
+    assert schema_report(table).where("field = 'event_id'").first()["messages"] == 2

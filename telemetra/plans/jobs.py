@@ -18,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.functions.timeutil import epoch_bucket
+from telemetra.functions.timeutil import epoch_bucket, utc_date
 from telemetra.operators import activity as activity_ops
 from telemetra.operators import alerts as alert_ops
 from telemetra.operators import anomaly as anomaly_ops
@@ -29,11 +29,13 @@ from telemetra.operators import offsets as offset_ops
 from telemetra.operators import quality as quality_ops
 from telemetra.operators import spikes as spike_ops
 from telemetra.operators.conformance import schema_report
+from telemetra.operators.drifts import latency_drifts as find_drifts
 from telemetra.operators.encode import encode_messages
 from telemetra.operators.events import ingest_bronze as parse_bronze
 from telemetra.operators.events import refine_silver as dedupe_silver
 from telemetra.operators.health import assert_healthy, freshness, layer_health as health_table
 from telemetra.operators.incidents import incidents
+from telemetra.operators.retention import active_users, activity_table, retention
 from telemetra.operators.summaries import SPANS, rollup_summaries, summarized_metrics
 from telemetra.plans import hourly as hourly_store
 from telemetra.plans import layers
@@ -604,6 +606,24 @@ def traffic_outages(spark: SparkSession, folder: str) -> DataFrame:
     return activity_ops.outages(activity_ops.active_minutes(minutes), minutes.agg(F.max("event_time")))
 
 
+def latency_drifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Small but lasting rises in the mean latency of a feature and region, and when each began."""
+    return find_drifts(materialize(layers.gold(spark, folder).select(*GOLD_COLUMNS)))
+
+
+def returning_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of first use, the share of users still active each day after.
+
+    Who was active is stored by day, so a new day adds its partition and reads no earlier events.
+    """
+    table = activity_table(f"{_start(spark, 'retention')}/active")
+    events = layers.table(spark, folder, layers.EVENTS)
+    # A time without zone names a UTC day as it stands.
+    zoned = events.schema["ts"].dataType.typeName() == "timestamp"
+    table.replace_partitions(active_users(events, utc_date(F.col("ts")) if zoned else F.col("ts").cast("date")))
+    return retention(table.read(spark))
+
+
 # ---------------------------------------------------------------- any event table
 
 

@@ -22,6 +22,7 @@ OFFSETS = "ingest_offsets"
 ANOMALY_LOG = "anomaly_log"
 ALERT_LOG = "alert_log"
 HOURLY = "hourly_metrics"
+EVENTS = "events"
 
 # The topic the message table was read from.
 TOPIC = "telemetry.events.v1"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import duckdb
 import pandas as pd
@@ -24,6 +25,8 @@ def _cell(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if type(v) is date:
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None

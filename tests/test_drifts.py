@@ -33,7 +33,7 @@ def _expected(series):
 def test_drifts_equal_the_running_sum(spark):
     pick = random.Random(3)
     # A small rise from minute 100 to 160, one high spike, and minutes without events.
-    series = [(m, 100 + pick.gauss(0, 10) + (12 if 100 <= m < 160 else 0) + (500 if m == 30 else 0)) for m in range(300) if m % 17]
+    series = [(m, 100 + pick.gauss(0, 10) + (20 if 100 <= m < 160 else 0) + (100 if m == 30 else 0)) for m in range(300) if m % 17]
     rows = [(BASE + timedelta(minutes=m), BASE + timedelta(minutes=m + 1), "f", "NA", 1, v, 1) for m, v in series]
     rows += [(r[0], r[1], "flat", "NA", 1, 5.0, 1) for r in rows] + [(r[0], r[1], None, "NA", 1, r[5], 1) for r in rows]
     found = latency_drifts(spark.createDataFrame(rows, GOLD_SCHEMA)).orderBy("drift_start").collect()

@@ -5,8 +5,8 @@ stage's result as Parquet under the shared checkpoint folder and hands the store
 to the next stage, so a lost executor never costs more than one stage.
 
 Stages keep all columns of the documents, whatever their names, and take nulls in any of
-them. Documents without doc_id pass the near-duplicate stage as they are. Rows that share
-a doc_id there stay or go together, and are mixed as often as the one that is taken most.
+them. Each row is a document of its own: it is kept, dropped and repeated by its own number,
+also where it has no doc_id or shares one.
 """
 
 from __future__ import annotations
@@ -15,28 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm import jaccard, mixing, pieces, quality, secrets
-from telemetra.llm.tables import free_name, read
-from telemetra.session import materialize, workspace
+from telemetra.llm.tables import free_name, numbered, read
+from telemetra.session import workspace
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    labels = read(spark, folder, "labels").select("doc_id", F.col("quality").cast("int").alias("label"))
+    """Drop documents that the quality classifier rejects; without any labelled document all stay."""
+    labels = read(spark, folder, "labels").select("doc_id", F.col("quality").cast("int").alias("label")).dropna()
+    if not docs.select("doc_id").join(labels, "doc_id", "left_semi").limit(1).count():
+        return docs
     model = quality.train(docs, labels)
     name = free_name(docs, "quality_score")
     return quality.score(docs, model, name).filter(F.col(name) >= quality.ACCEPTED).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    classes = materialize(jaccard.jaccard_join(docs))
-    copies = classes.filter("doc_id != class_id").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = classes.dropna().groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    if repeated.limit(1).count():
-        again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns)
-        kept = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(again.dropDuplicates(["doc_id", "text"]))
-    return kept
+    """Keep one document of each group of near-duplicates, the first one stored."""
+    row = free_name(docs, "row")
+    rows = numbered(docs, row)
+    classes = jaccard.jaccard_join(rows.select(F.col(row).alias("doc_id"), "text"))
+    copies = classes.filter("doc_id != class_id").select(F.col("doc_id").alias(row))
+    return rows.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,9 +46,11 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their target weights."""
-    taken = mixing.mix(docs).filter("passes > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("passes").alias("passes"))
-    passes = taken.select("taken_id", F.explode(F.sequence(F.lit(1), F.col("passes").cast("int"))))
-    return docs.join(passes, docs["doc_id"].eqNullSafe(passes["taken_id"])).select(*(docs[name] for name in docs.columns))
+    row = free_name(docs, "row")
+    rows = numbered(docs, row)
+    taken = mixing.mix(rows.select(F.col(row).alias("doc_id"), "text", "source")).filter("passes > 0")
+    passes = taken.select(F.col("doc_id").alias(row), F.explode(F.sequence(F.lit(1), F.col("passes").cast("int"))))
+    return rows.join(passes.select(row), row).select(*docs.columns)
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

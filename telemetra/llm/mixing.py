@@ -108,4 +108,5 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_passes: int = 3,
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix with cyclic source weights takes."""
-    return mix(read(spark, folder, "documents"))
+    mixed = mix(read(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "passes", "finish")

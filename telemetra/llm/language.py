@@ -1,15 +1,14 @@
 """Language-model scores from a hierarchical Pitman-Yor model of words.
 
-The model is a hierarchy of Chinese restaurants. The most frequent words are dishes of
-their own and the other words share one dish; each frequent word also has a restaurant
-for what follows it. These context restaurants share one parent, whose dishes follow a
-uniform base. Words of the shared dish come from a restaurant of their own over the
-whole vocabulary, unseen words included. Gibbs sampling seats the customers again dish
-by dish, and the predictive probabilities are averaged over the samples.
-
-Counts cover every training text and are made by Spark. The driver sees only tables of
-fixed size: the most frequent words, the pairs of dishes, and how many words occur how
-often. Counts of all other words stay in a distributed table that texts are joined with.
+The model is a hierarchy of Chinese restaurants. Every word has a restaurant for what
+follows it. All these context restaurants share one parent, whose customers are their
+tables and whose dishes follow a uniform base over the vocabulary and one unseen word.
+Gibbs sampling seats the customers of every pair of words again, given the tables of its
+context and the parent's probability of its dish, and the tables drawn are averaged.
+
+Counts of words and pairs cover every training text and stay in distributed tables, as do
+the tables of all restaurants. Only the most frequent words and pairs, whose number is
+bounded, travel with each task; texts are joined with the values of all others.
 """
 
 from __future__ import annotations
@@ -19,19 +18,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm.tables import numbered, read
-from telemetra.llm.words import Words, words
-from telemetra.session import materialize
+from telemetra.llm.tables import read, stored
+from telemetra.llm.words import Words, scramble, words
 
-#: Words whose counts travel with the model, frequent words that are dishes, and contexts.
+#: Most words, and most pairs of words, whose values travel with each task.
 COMMON = 1 << 20
-DISHES = 2047
-CONTEXTS = 511
+COMMON_PAIRS = 1 << 21
+STRENGTH = 1.0
+#: Rounds of seating over all restaurants, and how often a pair is seated in each.
+SWEEPS = 2
+DRAWS = 4
 END = np.uint64(0xE4D0F7E871234567)
 _FLUSH = 1 << 22
+_SIGN = -(1 << 63)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _stream(part: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -44,18 +47,47 @@ def _stream(part: Words) -> tuple[np.ndarray, np.ndarray]:
     return row, token
 
 
-def _tallied(batches: Iterator[pa.RecordBatch], codes) -> Iterator[pa.RecordBatch]:
-    """Counts of ``codes(part)`` over the batches, written whenever many have gathered."""
+def _places(sorted_codes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Where each code stands among the sorted ones, or -1."""
+    if not len(sorted_codes):
+        return np.full(len(codes), -1)
+    place = np.minimum(np.searchsorted(sorted_codes, codes), len(sorted_codes) - 1)
+    return np.where(sorted_codes[place] == codes, place, -1)
 
-    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["code", "n"])
+
+def _named(common: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place, name, name before) of each token: common words are named by their place, others by
+    their hash with the sign bit set. The first word of a text follows an end token."""
+    place = _places(common, np.r_[END, token])
+    name = np.where(place >= 0, place.astype(np.uint64), np.r_[END, token] | np.uint64(1 << 63))
+    return place[1:], name[1:], name[:-1]
+
+
+def _pair_code(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return scramble(scramble(before + _MIX) + word)
+
+
+def _tallied(batches: Iterator[pa.RecordBatch], columns, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Counts of the distinct rows of ``columns(part)``, written whenever many have gathered.
+
+    The first column is a hash that tells rows apart; it is left out where others follow.
+    """
+
+    def tally(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        code, *others = (np.concatenate(column) for column in zip(*held, strict=True))
+        if others:
+            _, first, counts = np.unique(code, return_index=True, return_counts=True)
+            values = [column[first] for column in others]
+        else:
+            code, counts = np.unique(code, return_counts=True)
+            values = [code]
+        return pa.RecordBatch.from_arrays([*(pa.array(v.view(np.int64)) for v in values), pa.array(counts)], [*names, "n"])
 
     held, size = [], 0
     for batch in batches:
         for part in words(batch["text"], lower=True):
-            held.append(codes(part))
-            size += len(held[-1])
+            held.append(columns(part))
+            size += len(held[-1][0])
             if size >= _FLUSH:
                 yield tally(held)
                 held, size = [], 0
@@ -84,14 +116,20 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, generator: np
 
 
 @dataclass(frozen=True)
-class Rare:
-    """Probabilities of the words that share a dish, by how often they occur."""
+class Parent:
+    """Probabilities of dishes in the shared parent restaurant, by how many customers ask for them."""
 
-    steps: np.ndarray  # expected tables of a word by class of its count
+    steps: np.ndarray  # expected tables of a dish by class of its customers
     discount: float
-    new: float  # probability of a new table with a given word, before division
+    new: float  # probability of a new table with a given dish, before division
     total: float
 
+    def chance(self, customers: Column) -> Column:
+        """Probability of a dish with so many customers (0: a word never seen)."""
+        kind = F.when(customers <= 64, customers).otherwise(64 + F.ceil((F.log2(customers.cast("double")) - 6) * 8)).cast("int")
+        tables = F.coalesce(F.get(F.lit([float(x) for x in self.steps]), kind), F.lit(0.0))
+        return (F.greatest(customers - self.discount * tables, F.lit(0.0)) + self.new) / self.total
+
 
 def count_class(counts: np.ndarray) -> np.ndarray:
     """Counts up to 64 each have a class; above, a class spans an eighth of a doubling."""
@@ -104,8 +142,8 @@ def discount_of(words_by_count: dict[int, int]) -> float:
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
 
-def fit_rare(words_by_count: dict[int, int], strength: float = 1.0, sweeps: int = 20) -> Rare:
-    """Seat the words of each count; words of one count are alike, so 64 stand for all."""
+def fit_parent(words_by_count: dict[int, int], strength: float = STRENGTH, sweeps: int = 20) -> Parent:
+    """Seat the dishes of each number of customers; such dishes are alike, so 64 stand for all."""
     counts = np.array(sorted(words_by_count), np.int64)
     many = np.array([words_by_count[int(c)] for c in counts], np.float64)
     discount, total, kinds = discount_of(words_by_count), float((counts * many).sum()), float(many.sum()) + 1
@@ -120,123 +158,158 @@ def fit_rare(words_by_count: dict[int, int], strength: float = 1.0, sweeps: int
     mean = np.mean(kept, 0) if kept else np.zeros(0)
     steps = np.zeros(int(count_class(counts[-1:])[0]) + 1 if len(counts) else 1)
     steps[count_class(counts)] = mean
-    return Rare(steps, discount, (strength + discount * float((mean * many).sum())) / kinds, total + strength)
-
-
-def fit_contexts(pairs: np.ndarray, alone: np.ndarray, strength: float = 1.0, sweeps: int = 12) -> np.ndarray:
-    """Probability of each dish (column) after each context (row); the last row is the parent.
-
-    ``pairs`` counts dishes by context, ``alone`` dishes after words without a restaurant.
-    """
-    contexts, dishes = pairs.shape
-    at, dish = np.nonzero(pairs)
-    customers = pairs[at, dish]
-    discount = 0.75
-    generator = np.random.default_rng(8)
-    tables = np.ones(len(customers), np.int64)
-    parent = np.full(dishes, 1 / dishes)
-    mean, kept = np.zeros((contexts + 1, dishes)), 0
-    visitors = pairs.sum(1)
-    root_tables = (alone > 0).astype(np.int64)
-    for sweep in range(sweeps):
-        crowd = np.bincount(at, tables, contexts)
-        tables = seat(customers, (strength + discount * crowd[at]) * parent[dish], discount, generator)
-        crowd = np.bincount(at, tables, contexts)
-        sent = alone + np.bincount(dish, tables, dishes).astype(np.int64)
-        root_tables = seat(sent, np.full(dishes, (strength + discount * root_tables.sum()) / dishes), discount, generator)
-        parent = (sent - discount * root_tables + (strength + discount * root_tables.sum()) / dishes) / (sent.sum() + strength)
-        if sweep >= sweeps // 2:
-            now = (strength + discount * crowd)[:, None] * parent[None]
-            now[at, dish] += customers - discount * tables
-            mean[:-1] += now / (visitors + strength)[:, None]
-            mean[-1] += parent
-            kept += 1
-    return mean / kept
+    return Parent(steps, discount, (strength + discount * float((mean * many).sum())) / kinds, total + strength)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What every task needs, and the distributed counts of the words that are not common."""
+    """Values of common words and pairs for every task, and tables with those of all others.
+
+    The score of a text is a sum over its tokens: what a word adds as a dish of the parent
+    and as a context that sends its guests there, and what a pair adds that was seen before.
+    """
 
     common: np.ndarray  # hashes of common words, sorted
-    count: np.ndarray  # their counts
-    dish: np.ndarray  # their dish, or the shared one
-    context: np.ndarray  # log10 probability of a dish after a context, by common word
-    after: np.ndarray  # row of ``context`` for a common word before
-    rare: Rare
+    base: np.ndarray  # their log10 (count + 1)
+    word: np.ndarray  # what each adds to the score
+    pairs: np.ndarray  # codes of common pairs, sorted
+    gain: np.ndarray  # what each adds to the score
+    unseen: float  # what a word adds that no training text holds
     tokens: int
     vocabulary: int
-    others: DataFrame | None = None
-
-
-def _dishes(common: np.ndarray, dish: np.ndarray, after: np.ndarray, token: np.ndarray):
-    """(place among the common words or -1, dish, row of the context) of each token."""
-    if not len(common):
-        none = np.full(len(token), -1)
-        return none, np.full(len(token), DISHES), np.full(len(token), CONTEXTS)
-    place = np.minimum(np.searchsorted(common, token), len(common) - 1)
-    place = np.where(common[place] == token, place, -1)
-    ended = np.searchsorted(common, END)
-    ended = ended if ended < len(common) and common[ended] == END else -1
-    previous = np.r_[ended, place[:-1]][: len(place)]
-    kind = np.where(place >= 0, dish[place], DISHES)
-    return place, kind, np.where(previous >= 0, after[previous], CONTEXTS)
+    others: DataFrame  # ``code``, ``base``, ``model``, ``known`` of all other words and pairs
 
 
-def train(docs: DataFrame) -> LanguageModel:
-    """Fit the model on all texts of ``docs``; null texts count as empty."""
-    texts = docs.select("text")
+def _counts_of_counts(table: DataFrame, column: str) -> dict[int, int]:
+    """How many rows have each value: at most about the root of twice the sum of all values."""
+    return {r[column]: r["rows"] for r in table.groupBy(column).agg(F.count("*").alias("rows")).collect()}
 
-    def token_counts(batches):
-        return _tallied(batches, lambda part: _stream(part)[1])
 
-    vocabulary = materialize(texts.mapInArrow(token_counts, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
-    # At most about the root of twice the number of tokens: so many different counts can there be.
-    shape = {r["n"]: r["words"] for r in vocabulary.groupBy("n").agg(F.count("*").alias("words")).collect()}
+def _least(shape: dict[int, int], most: int) -> int:
+    """The least count so that at most ``most`` rows have it or a larger one."""
     least, held = max(shape, default=0) + 1, 0
     for count in sorted(shape, reverse=True):
         held += shape[count]
-        if held > COMMON:
+        if held > most:
             break
         least = count
+    return least
+
+
+def _guests(column: str) -> Column:
+    return F.round(column).cast("long").alias(column)
+
+
+def _tables_of(pairs: DataFrame, tables: Column) -> DataFrame:
+    """Per word: ``crowd``, the tables in its own restaurant, and ``sent``, those that serve it elsewhere."""
+    none = F.lit(0.0)
+    sides = F.array(
+        F.struct(F.col("before").alias("name"), tables.alias("crowd"), none.alias("sent")),
+        F.struct(F.col("word").alias("name"), none.alias("crowd"), tables.alias("sent")),
+    )
+    return pairs.select(F.inline(sides)).groupBy("name").agg(F.sum("crowd").alias("crowd"), F.sum("sent").alias("sent"))
+
+
+def _with_pull(pairs: DataFrame, restaurants: DataFrame, parent: Parent, discount: float) -> DataFrame:
+    """``pairs`` with ``pull``, the weight of a new table for the pair's dish in its context.
+
+    Common words, which can stand in a large share of the pairs, are at most ``COMMON`` and
+    broadcast; the others meet their pairs in a shuffle, where none of them is large.
+    """
+    sides = {
+        "before": (STRENGTH + discount * F.col("crowd")).alias("open"),
+        "word": parent.chance(F.round("sent").cast("long")).alias("chance"),
+    }
+    for key, value in sides.items():
+        few = F.broadcast(restaurants.filter("name >= 0").select(F.col("name").alias(key), value))
+        many = restaurants.filter("name < 0").select(F.col("name").alias(key), value)
+        pairs = pairs.filter(F.col(key) >= 0).join(few, key).unionByName(pairs.filter(F.col(key) < 0).join(many, key))
+    return pairs.withColumn("pull", F.col("open") * F.col("chance")).drop("open", "chance")
+
+
+def _seated(pairs: DataFrame, discount: float) -> DataFrame:
+    """``pairs`` (``before``, ``word``, ``n``, ``pull``) with their mean number of ``tables``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, pull = (np.tile(batch[name].to_numpy(), DRAWS) for name in ("n", "pull"))
+            generator = np.random.default_rng(int(n.sum()) + len(n))
+            tables = seat(n, pull, discount, generator).reshape(DRAWS, -1).mean(0)
+            yield pa.RecordBatch.from_arrays([batch["before"], batch["word"], batch["n"], pa.array(tables)], ["before", "word", "n", "tables"])
+
+    return pairs.select("before", "word", "n", "pull").mapInArrow(run, "before long, word long, n long, tables double")
+
+
+def train(docs: DataFrame) -> LanguageModel:
+    """Fit the model on all texts of ``docs``; null texts count as empty."""
+    texts = docs.select("text")
+
+    def word_counts(batches):
+        return _tallied(batches, lambda part: _stream(part)[1:], ["code"])
+
+    vocabulary = stored(texts.mapInArrow(word_counts, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
+    shape = _counts_of_counts(vocabulary, "n")
+    least = _least(shape, COMMON)
     top = vocabulary.filter(F.col("n") >= least).toArrow()
     common, count = top["code"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(common)
     common, count = common[order], count[order]
-    ranked = np.lexsort((common, -count))
-    dish = np.full(len(common), DISHES)
-    dish[ranked[:DISHES]] = np.arange(min(DISHES, len(common)))
-    after = np.full(len(common), CONTEXTS)
-    after[ranked[:CONTEXTS]] = np.arange(min(CONTEXTS, len(common)))
 
     def pair_counts(batches):
-        def codes(part):
-            _, token = _stream(part)
-            _, kind, row = _dishes(common, dish, after, token)
-            return (row * (DISHES + 1) + kind).astype(np.uint64)
-
-        return _tallied(batches, codes)
-
-    met = texts.mapInArrow(pair_counts, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros((CONTEXTS + 1) * (DISHES + 1), np.int64)
-    pairs[met["code"].to_numpy()] = met["n"].to_numpy()
-    pairs = pairs.reshape(CONTEXTS + 1, DISHES + 1)
-    for c in count[dish < DISHES]:
-        shape[int(c)] -= 1
-    shared = {int(c): n for c, n in shape.items() if n > 0}
-    return LanguageModel(
-        common, count, dish, np.log10(fit_contexts(pairs[:-1], pairs[-1])), after, fit_rare(shared),
-        int(sum(c * n for c, n in shape.items()) + count[dish < DISHES].sum()),
-        int(sum(shape.values()) + (dish < DISHES).sum()),
-        vocabulary.filter(F.col("n") < least),
+        def columns(part):
+            _, word, before = _named(common, _stream(part)[1])
+            return _pair_code(before, word), before, word
+
+        return _tallied(batches, columns, ["before", "word"])
+
+    pairs = stored(
+        texts.mapInArrow(pair_counts, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
+    )
+    pair_shape = _counts_of_counts(pairs, "n")
+    discount = discount_of(pair_shape)
+
+    # One customer takes one table; only pairs seen more than once are seated by chance.
+    first = restaurants = stored(_tables_of(pairs, F.lit(1.0)))
+    parent = fit_parent(_counts_of_counts(first.select(_guests("sent")), "sent"))
+    for _ in range(SWEEPS):
+        seated = stored(_seated(_with_pull(pairs.filter("n > 1"), restaurants, parent, discount), discount))
+        more = _tables_of(seated.filter("tables > 1"), F.col("tables") - 1)
+        restaurants = stored(first.unionByName(more).groupBy("name").agg(F.sum("crowd").alias("crowd"), F.sum("sent").alias("sent")))
+        parent = fit_parent(_counts_of_counts(restaurants.select(_guests("sent")), "sent"))
+
+    unseen = float(np.log10(parent.new / parent.total))
+    opens, chance = STRENGTH + discount * F.col("crowd"), F.log10(parent.chance(_guests("sent"))) - unseen
+    held = restaurants.filter("name >= 0").select("name", F.log10(opens).alias("opens"), chance.alias("chance")).toArrow()
+    word = np.zeros(len(common))
+    word[held["name"].to_numpy()] = held["opens"].to_numpy() + held["chance"].to_numpy()
+    rare = vocabulary.filter(F.col("n") < least).select(F.col("code").bitwiseOR(F.lit(_SIGN)).alias("name"), "n")
+    rare = rare.join(restaurants.filter("name < 0"), "name").select(
+        F.col("name").alias("code"), F.log10(F.col("n") + 1.0).alias("base"),
+        (F.log10(opens / (STRENGTH + F.col("n"))) + chance).alias("model"), F.lit(1).alias("known"),
     )
+    alone = pairs.filter("n = 1").withColumn("tables", F.lit(1.0))
+    gain = F.log10(1 + (F.col("n") - discount * F.col("tables")) / F.col("pull"))
 
+    def gains(condition: Column) -> DataFrame:
+        some = seated.unionByName(alone).filter(condition)
+        return _with_pull(some, restaurants, parent, discount).select("before", "word", gain.alias("model"))
 
-def rare_chance(rare: Rare, counts: np.ndarray) -> np.ndarray:
-    """Probability of a word of the shared dish that occurs ``counts`` times (0: unseen)."""
-    counts = np.asarray(counts)
-    tables = np.where(counts > 0, rare.steps[np.where(counts > 0, count_class(counts), 0)], 0)
-    return (np.maximum(counts - rare.discount * tables, 0) + rare.new) / rare.total
+    frequent = _least(pair_shape, COMMON_PAIRS)
+    top = gains(F.col("n") >= frequent).toArrow()
+    code = _pair_code(top["before"].to_numpy().view(np.uint64), top["word"].to_numpy().view(np.uint64))
+    order = np.argsort(code)
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = (batch[name].to_numpy().view(np.uint64) for name in ("before", "word"))
+            yield pa.RecordBatch.from_arrays([pa.array(_pair_code(*names).view(np.int64)), batch["model"]], ["code", "model"])
+
+    others = gains(F.col("n") < frequent).mapInArrow(coded, "code long, model double")
+    return LanguageModel(
+        common, np.log10(count + 1.0), word - np.log10(STRENGTH + count), code[order], top["model"].to_numpy()[order], unseen,
+        int(sum(n * rows for n, rows in shape.items())), int(sum(shape.values())),
+        rare.unionByName(others.select("code", F.lit(0.0).alias("base"), "model", F.lit(0).alias("known"))),
+    )
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -244,52 +317,54 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (the
     add-one unigram model's) and ``score``. A null or empty text is one end token. Every
-    row is scored on its own, also where its doc_id is missing or repeats.
+    row is scored on its own, also where its doc_id is missing or repeats. ``docs`` should be
+    a stored table: a lost task must find its rows in the same order again.
     """
-    common, count, dish, context, after, rare = model.common, model.count, model.dish, model.context, model.after, model.rare
-    floor = np.log10(float(model.tokens + model.vocabulary + 1))
-    base = np.log10(count + 1.0) - floor
-    inside = np.where(dish < DISHES, 0, np.log10(rare_chance(rare, np.where(dish < DISHES, 0, count))))
+    floor = float(np.log10(float(model.tokens + model.vocabulary + 1)))
+    common, log_count, of_word, pairs, gain, unseen = model.common, model.base, model.word, model.pairs, model.gain, model.unseen
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words(batch["text"], lower=True):
                 row, token = _stream(part)
-                place, kind, at = _dishes(common, dish, after, token)
-                known = place >= 0
-                of_base = np.bincount(row[known], base[place[known]], part.rows)
-                of_model = np.bincount(row, context[at, kind], part.rows) + np.bincount(row[known], inside[place[known]], part.rows)
-                offsets = np.r_[0, np.cumsum(np.bincount(row[~known], minlength=part.rows))].astype(np.int32)
+                place, word, before = _named(common, token)
+                pair = _pair_code(before, word)
+                held = _places(pairs, pair)
+                known, met = place >= 0, held >= 0
+                tokens = np.bincount(row, minlength=part.rows)
+                base = np.bincount(row[known], log_count[place[known]], part.rows) - tokens * floor
+                of_model = np.bincount(row[known], of_word[place[known]], part.rows) + tokens * unseen
+                of_model = of_model + np.bincount(row[met], gain[held[met]], part.rows)
+                # A code of its own begins the list of each text and carries what is known already.
+                own = batch["row"].slice(part.first_row, part.rows)
+                codes = np.r_[scramble(own.to_numpy().view(np.uint64) ^ END), word[~known], pair[~met]]
+                owner = np.r_[np.arange(part.rows), row[~known], row[~met]]
+                order = np.argsort(owner, kind="stable")
+                offsets = np.r_[0, np.cumsum(np.bincount(owner, minlength=part.rows))].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch["doc_id"].slice(part.first_row, part.rows), pa.array(np.bincount(row, minlength=part.rows)),
-                        pa.array(np.bincount(row[known], minlength=part.rows)), pa.array(of_base.astype(float)), pa.array(of_model.astype(float)),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(token[~known].view(np.int64))),
+                        own, batch["doc_id"].slice(part.first_row, part.rows), pa.array(tokens),
+                        pa.array(np.bincount(row[known], minlength=part.rows)), pa.array(base), pa.array(of_model),
+                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes[order].view(np.int64))),
                     ],
-                    ["doc_id", "n_tokens", "n_common", "base", "model", "codes"],
+                    ["row", "doc_id", "n_tokens", "n_common", "base", "model", "codes"],
                 )
 
-    scored = numbered(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            run, "doc_id long, n_tokens long, n_common long, base double, model double, codes array<long>"
-        )
-    )
-    # Common words are scored already, so no word that is left has a large share of the rows.
-    left = scored.select("row", F.explode("codes").alias("code")).join(model.others, "code", "left")
-    n = F.coalesce("n", F.lit(0))
-    kind = F.when(n <= 64, n).otherwise(64 + F.ceil((F.log2(n.cast("double")) - 6) * 8)).cast("int")
-    tables = F.get(F.lit([float(x) for x in rare.steps]), kind)
-    chance = (F.greatest(n - rare.discount * F.coalesce(tables, F.lit(0.0)), F.lit(0.0)) + rare.new) / rare.total
-    rest = left.groupBy("row").agg(
-        F.sum(F.log10(n + 1.0) - floor).alias("rest_base"), F.sum(F.log10(chance)).alias("rest_model"), F.count("n").alias("rest_known")
+    begun = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "row long, doc_id long, n_tokens long, n_common long, base double, model double, codes array<long>"
     )
-    zero = F.lit(0.0)
-    return scored.drop("codes").join(rest, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("rest_known", F.lit(0))).alias("n_known"),
+    carried = F.struct("doc_id", "n_tokens", "n_common", "base", "model")
+    spread = begun.select("row", carried.alias("text"), F.posexplode("codes").alias("at", "code"))
+    spread = spread.select("row", "code", F.when(F.col("at") == 0, F.col("text")).alias("text"))
+    # Common words and pairs are scored already, so nothing that is left has a large share of the rows.
+    summed = spread.join(model.others, "code", "left").groupBy("row").agg(
+        F.max("text.doc_id").alias("doc_id"), F.max("text.n_tokens").alias("n_tokens"),
+        (F.max("text.n_common") + F.coalesce(F.sum("known"), F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rest_base", zero)).alias("base_score"),
-        (F.col("model") + F.coalesce("rest_model", zero)).alias("score"),
+        (F.max("text.base") + F.coalesce(F.sum("base"), F.lit(0.0))).alias("base_score"),
+        (F.max("text.model") + F.coalesce(F.sum("model"), F.lit(0.0))).alias("score"),
     )
+    return summed.drop("row")
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:

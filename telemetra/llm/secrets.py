@@ -1,9 +1,10 @@
 """Secret scans: candidate strings judged by a random forest.
 
-Long strings are candidates, and so is whatever is assigned to a telling name such as
-"password". Most of them are no secrets but numbers, checksums, identifiers, paths or
+Long strings are candidates, and so are whatever is assigned to a telling name such as
+"password", passwords in addresses, tokens of three dotted parts and whole blocks of private
+keys. Most of them are no secrets but numbers, checksums, identifiers, paths or
 placeholders, so a forest of decision trees looks at each one's length, character
-transitions, share of dictionary words, file path and neighbouring words. It is trained on labelled findings: those of a team that has reviewed some, or a
+transitions, share of dictionary words and of usual letter pairs, file path and neighbouring words. It is trained on labelled findings: those of a team that has reviewed some, or a
 built-in set that is made up from common formats.
 """
 
@@ -25,6 +26,18 @@ from telemetra.llm.tables import read
 
 #: Long strings; an equals sign belongs to them only as padding at the end.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{16,}(?:={1,2}(?![^\s\"',;)]))?")
+#: Private keys from their first to their last line, passwords in addresses, and dotted tokens.
+_WHOLE = re.compile(
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----(?:(?:[^-]|-(?!----))*-----END [A-Z0-9 ]+-----|(?:\s*[A-Za-z0-9+/=]{16,})*)"
+    r"|://[^\s/:@\"']*:([^\s/@\"']+)@"
+    r"|(?<![A-Za-z0-9_\-.])[A-Za-z0-9_\-]{16,}\.[A-Za-z0-9_\-]{10,}\.[A-Za-z0-9_\-]{10,}(?![A-Za-z0-9_\-])"
+)
+#: How keys of widespread services begin.
+_ISSUED = re.compile(
+    r"-----BEGIN|eyJ[\w\-]+\.|(?:AKIA|ASIA)[A-Z0-9]{16}$|AIza[\w\-]{35}$|gh[oprsu]_[A-Za-z0-9]{20,}|github_pat_\w{20,}|glpat-[\w\-]{20}|"
+    r"npm_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{16,}|xox[abprs]-[\w\-]{16,}"
+)
+_ADDRESS = re.compile(r"://[^\s/:@]*:$")
 _NEAR = 48
 _TELLING = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer", re.I)
 _SIGN = re.compile("[=:]")
@@ -41,6 +54,10 @@ _WORDS = re.compile(
     "index|item|last|list|main|make|model|name|number|other|page|path|point|report|request|result|service|state|table|"
     "test|that|there|this|time|type|update|user|value|version|view|when|with|world|your", re.I
 )
+#: The most frequent letter pairs of English text.
+_PAIRS = frozenset(
+    "al an ar as at be ce ch co de ea ed en er es ha he hi ic in io is it le li ll ma me nd ne ng nt of om on or ou ra re ri ro se si st te th ti to ur ve".split()
+)
 
 
 @dataclass(frozen=True)
@@ -59,6 +76,7 @@ def describe(finding: Finding) -> list[float]:
     value = finding.value
     size = len(value)
     kinds = ["9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else "-" for c in value]
+    low = value.lower()
     turns = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
     return [
         size,
@@ -66,9 +84,10 @@ def describe(finding: Finding) -> list[float]:
         min(kinds.count("A"), kinds.count("a")) / size,
         kinds.count("-") / size,
         turns / size,
-        len(set(value.lower())) / min(size, 36),
+        len(set(low)) / min(size, 36),
         float(re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value) is not None),
         sum(len(w) for w in _WORDS.findall(value)) / size,
+        sum(low[k : k + 2] in _PAIRS for k in range(size - 1)) / size,
         float(value.count("/") > 1),
         float(_TEST_PATH.search(finding.path) is not None),
         float(_TELLING.search(finding.before) is not None),
@@ -76,29 +95,42 @@ def describe(finding: Finding) -> list[float]:
         float(_ASSIGNED.search(finding.before) is not None),
         float(finding.before.endswith(("\"", "'"))),
         float(_CODE.match(value) is not None),
+        float(_ISSUED.match(value) is not None),
+        float(_ADDRESS.search(finding.before) is not None and finding.after.startswith("@")),
     ]
 
 
-def candidates(text: str) -> list[tuple[int, int]]:
-    """(begin, end) of the strings to judge, in order and without overlaps."""
-    spots: list[tuple[int, int]] = []
+def _assigned(text: str) -> Iterator[tuple[int, int]]:
+    """Values that are assigned to telling names."""
+    last = 0
     for sign in _SIGN.finditer(text):
         at = sign.start()
-        if (not spots or at >= spots[-1][1]) and _NAMED.search(text[max(0, at - _NEAR) : at]):
+        if at >= last and _NAMED.search(text[max(0, at - _NEAR) : at]):
             value = _VALUE.match(text, at + 1)
             if value:
                 begin, end = value.span(value.lastindex)
                 if value.lastindex == 3:
                     end = begin + len(value[3].rstrip("\"',;.)]}"))
                 if end > begin:
-                    spots.append((begin, end))
-    assigned, k = list(spots), 0
-    for run in CANDIDATE.finditer(text):
-        while k < len(assigned) and assigned[k][1] <= run.start():
+                    last = end
+                    yield begin, end
+
+
+def _beside(spots: list[tuple[int, int]], more: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spots`` and those of ``more`` that overlap none of them; all are in order."""
+    kept, k = [], 0
+    for begin, end in more:
+        while k < len(spots) and spots[k][1] <= begin:
             k += 1
-        if k == len(assigned) or assigned[k][0] >= run.end():
-            spots.append(run.span())
-    return sorted(spots)
+        if k == len(spots) or spots[k][0] >= end:
+            kept.append((begin, end))
+    return sorted([*spots, *kept])
+
+
+def candidates(text: str) -> list[tuple[int, int]]:
+    """(begin, end) of the strings to judge, in order and without overlaps."""
+    whole = [found.span(found.lastindex or 0) for found in _WHOLE.finditer(text)]
+    return _beside(_beside(whole, _assigned(text)), (run.span() for run in CANDIDATE.finditer(text)))
 
 
 def _findings(text: str, path: str, secret: str | None = None) -> list[Finding]:
@@ -123,6 +155,17 @@ def example_findings(count: int = 3000, seed: int = 3) -> list[Finding]:
         pick.shuffle(value)
         return "p" + "".join(value) + "7"
 
+    def issued() -> str:
+        """A key in the form of a widespread service."""
+        dotted = ".".join(["eyJ" + text(letters, 17), *(text(letters + "-_", pick.randint(20, 90)) for _ in range(2))])
+        lines = "\n".join(text(letters + "+/", 64) for _ in range(pick.randint(2, 12)))
+        kind = pick.choice(["RSA ", "EC ", "OPENSSH ", ""])
+        return pick.choice([
+            "AKIA" + text("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 16), "AIza" + text(letters, 35), "ghp_" + text(letters, 36), "glpat-" + text(letters, 20),
+            "xoxb-" + text("0123456789", 11) + "-" + text(letters, 24), "npm_" + text(letters, 36), dotted, dotted,
+            f"-----BEGIN {kind}PRIVATE KEY-----\n{lines}\n-----END {kind}PRIVATE KEY-----",
+        ])
+
     names = ["token", "secret", "password", "api_key", "access_key", "client_secret", "auth_token", "TOKEN", "Password", "credentials"]
     plain = ["the", "of", "said", "see", "in", "at", "number", "from", "und", "les", "para"]
     harmless = ["commit", "sha256", "checksum", "order", "card", "uuid", "digest", "md5", "revision", "version"]
@@ -131,6 +174,16 @@ def example_findings(count: int = 3000, seed: int = 3) -> list[Finding]:
     for _ in range(count):
         path = pick.choice(["src/app.py", "deploy/settings.yaml", "README.md", "tests/test_app.py", "package.lock", "", "", ""])
         lead = " ".join(pick.choices(plain, k=3))
+        if pick.random() < 0.2:
+            value = issued()
+            found += _findings(f"{lead} {pick.choice(['', '', 'key ', 'id: ', 'use=', 'version '])}{value} {pick.choice(plain)}", path, value)
+            continue
+        if pick.random() < 0.1:
+            real = pick.random() < 0.7
+            value = pick.choice([password(), text(letters, pick.randint(8, 24))]) if real else pick.choice(["${PASSWORD}", "<password>", "{password}", "$PASS"])
+            address = f"{pick.choice(['postgres', 'https', 'amqp', 'redis'])}://{pick.choice(['admin', 'app', '', 'user'])}:{value}@{pick.choice(identifiers)}.org/x"
+            found += _findings(f"{lead} {address} {pick.choice(plain)}", path, value if real else None)
+            continue
         if pick.random() < 0.5:
             value = pick.choice([
                 digest, lambda: text(letters, pick.randint(20, 64)), lambda: text(letters + "+/", 40), lambda: text("0123456789abcdef", 32),
@@ -145,6 +198,7 @@ def example_findings(count: int = 3000, seed: int = 3) -> list[Finding]:
             lambda: "_".join(pick.choices(identifiers, k=4)) + text("0123456789", 2), lambda: "/".join(pick.choices(identifiers, k=5)) + "1",
             lambda: text("0", 16) + "1", lambda: pick.choice("-_/").join(pick.choices(identifiers + plain, k=6)),
             lambda: text("abcdefghijklmnopqrstuvwxyz", pick.randint(16, 24)), lambda: pick.choice("-_=") * pick.randint(16, 60),
+            lambda: ".".join("_".join(pick.choices(identifiers, k=4)) for _ in range(3)),
         ])()
         near = pick.choice([f"{pick.choice(harmless)} ", f"{pick.choice(harmless)}: ", f"{pick.choice(plain)} ", f"{pick.choice(plain)}, "])
         if pick.random() < 0.3:  # names of secrets also stand before placeholders, code and plain words
@@ -241,8 +295,8 @@ def scan(docs: DataFrame, forest: Forest, path: str | None = None) -> DataFrame:
             columns = zip(*found, strict=True) if found else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    # Every candidate is a long string or follows one of the signs.
-    texts = docs.filter(F.col("text").rlike(r"[=:]|[A-Za-z0-9+/_\-]{16}")).select(F.col("doc_id").cast("long"), "text", where.alias("path"))
+    # Every candidate is a long string, follows one of the signs or begins a block.
+    texts = docs.filter(F.col("text").rlike(r"[=:]|-----BEGIN|[A-Za-z0-9+/_\-]{16}")).select(F.col("doc_id").cast("long"), "text", where.alias("path"))
     return texts.mapInArrow(run, "doc_id long, begin int, end int, chance double")
 
 

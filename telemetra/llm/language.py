@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm.tables import read, stored
+from telemetra.llm.tables import read, shuffles_removed, stored
 from telemetra.llm.words import Words, scramble, words
 
+_PLACE_BITS = 20
 #: Most words, and most pairs of words, whose values travel with each task.
-COMMON = 1 << 20
+COMMON = 1 << _PLACE_BITS
 COMMON_PAIRS = 1 << 21
 STRENGTH = 1.0
 #: Rounds of seating over all restaurants, and how often a pair is seated in each.
@@ -64,7 +65,9 @@ def _named(common: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _pair_code(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return scramble(scramble(before + _MIX) + word)
+    """One number for each pair of names: both places for common words, which shuffles small, else a hash."""
+    small = np.uint64(1 << _PLACE_BITS)
+    return np.where((before < small) & (word < small), before << np.uint64(_PLACE_BITS) | word, scramble(scramble(before + _MIX) + word))
 
 
 def _tallied(batches: Iterator[pa.RecordBatch], columns, names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -242,6 +245,11 @@ def _seated(pairs: DataFrame, discount: float) -> DataFrame:
 
 def train(docs: DataFrame) -> LanguageModel:
     """Fit the model on all texts of ``docs``; null texts count as empty."""
+    with shuffles_removed(docs.sparkSession):
+        return _trained(docs)
+
+
+def _trained(docs: DataFrame) -> LanguageModel:
     texts = docs.select("text")
 
     def word_counts(batches):
@@ -285,7 +293,7 @@ def train(docs: DataFrame) -> LanguageModel:
     rare = vocabulary.filter(F.col("n") < least).select(F.col("code").bitwiseOR(F.lit(_SIGN)).alias("name"), "n")
     rare = rare.join(restaurants.filter("name < 0"), "name").select(
         F.col("name").alias("code"), F.log10(F.col("n") + 1.0).alias("base"),
-        (F.log10(opens / (STRENGTH + F.col("n"))) + chance).alias("model"), F.lit(1).alias("known"),
+        (F.log10(opens / (STRENGTH + F.col("n"))) + chance).cast("float").alias("model"), F.lit(1).alias("known"),
     )
     alone = pairs.filter("n = 1").withColumn("tables", F.lit(1.0))
     gain = F.log10(1 + (F.col("n") - discount * F.col("tables")) / F.col("pull"))
@@ -302,9 +310,9 @@ def train(docs: DataFrame) -> LanguageModel:
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = (batch[name].to_numpy().view(np.uint64) for name in ("before", "word"))
-            yield pa.RecordBatch.from_arrays([pa.array(_pair_code(*names).view(np.int64)), batch["model"]], ["code", "model"])
+            yield pa.RecordBatch.from_arrays([pa.array(_pair_code(*names).view(np.int64)), batch["model"].cast(pa.float32())], ["code", "model"])
 
-    others = gains(F.col("n") < frequent).mapInArrow(coded, "code long, model double")
+    others = gains(F.col("n") < frequent).mapInArrow(coded, "code long, model float")
     return LanguageModel(
         common, np.log10(count + 1.0), word - np.log10(STRENGTH + count), code[order], top["model"].to_numpy()[order], unseen,
         int(sum(n * rows for n, rows in shape.items())), int(sum(shape.values())),

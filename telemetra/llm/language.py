@@ -145,8 +145,8 @@ def discount_of(words_by_count: dict[int, int]) -> float:
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
 
-def fit_parent(words_by_count: dict[int, int], strength: float = STRENGTH, sweeps: int = 20) -> Parent:
-    """Seat the dishes of each number of customers; such dishes are alike, so 64 stand for all."""
+def fit_parent(words_by_count: dict[int, int], strength: float = STRENGTH, sweeps: int = 6, alike: int = 16) -> Parent:
+    """Seat the dishes of each number of customers; such dishes are alike, so ``alike`` stand for all."""
     counts = np.array(sorted(words_by_count), np.int64)
     many = np.array([words_by_count[int(c)] for c in counts], np.float64)
     discount, total, kinds = discount_of(words_by_count), float((counts * many).sum()), float(many.sum()) + 1
@@ -154,7 +154,7 @@ def fit_parent(words_by_count: dict[int, int], strength: float = STRENGTH, sweep
     tables, kept = many.copy(), []
     for sweep in range(sweeps if len(counts) else 0):
         pull = (strength + discount * tables.sum()) / kinds
-        sat = seat(np.repeat(counts, 64), np.full(64 * len(counts), pull), discount, generator).reshape(-1, 64).mean(1)
+        sat = seat(np.repeat(counts, alike), np.full(alike * len(counts), pull), discount, generator).reshape(-1, alike).mean(1)
         tables = sat * many
         if sweep >= sweeps // 2:
             kept.append(sat)

@@ -376,7 +376,10 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score and perplexity of every document; a seventh of them is kept from training."""
+    """Score and perplexity of every document; a seventh of them is kept from training.
+
+    A document without doc_id has a null ``held_out`` and takes no part in training.
+    """
     docs = read(spark, folder, "documents").select("doc_id", "text")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
     scored = score(docs, train(docs.filter(~held_out)))

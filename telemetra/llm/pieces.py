@@ -1,7 +1,8 @@
 """Sampled SentencePiece segmentation and its exact inverse.
 
 A text is cut before every space that follows another character; no piece reaches over
-such a cut. For each distinct stretch, forward filtering sums the probability of every
+such a cut. Stretches of more than 48 bytes, such as addresses or text written without
+spaces, are also cut every 48 bytes, between characters. For each distinct stretch, forward filtering sums the probability of every
 way to reach each byte by pieces of the vocabulary. Backward sampling then draws one
 way from the end, with random numbers that follow from the row's key and the place in
 its text, so a row gets the same pieces in any partition. Bytes outside the vocabulary

@@ -1,17 +1,22 @@
 """Sampled SentencePiece segmentation and its exact inverse.
 
-A text is cut before every space that follows another character; no piece reaches over
-such a cut. Stretches of more than 48 bytes, such as addresses or text written without
-spaces, are also cut every 48 bytes, between characters. For each distinct stretch, forward filtering sums the probability of every
-way to reach each byte by pieces of the vocabulary. Backward sampling then draws one
-way from the end, with random numbers that follow from the row's key and the place in
-its text, so a row gets the same pieces in any partition. Bytes outside the vocabulary
-have pieces of their own, and decoding gives back every text byte by byte.
+A text is cut before every space that follows another character, and long stretches
+without one also wherever no piece of the vocabulary reaches over. Such cuts are part of
+every segmentation, so what lies between them can be drawn on its own. For each distinct
+stretch, forward filtering sums the probability of every way to reach each byte by pieces
+of the vocabulary. Backward sampling then draws one way from the end, with random numbers
+that follow from the row's key and the place in its text, so a row gets the same pieces in
+any partition. Stretches that stay long are walked byte by byte with rescaled sums. Bytes
+outside the vocabulary have pieces of their own, and decoding gives back every text byte
+by byte. Memory grows with a text's size only by its pieces; very long texts are worked on
+in parts.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,9 +31,13 @@ from pyspark.sql import types as T
 from telemetra.llm.tables import read
 from telemetra.llm.words import SpanHashes, hash_spans, scramble
 
-#: Bytes of text that are segmented at once, and the longest stretch that one lattice spans.
+#: Bytes of text that are segmented at once, and that long stretches are walked by.
 SLICE_BYTES = 1 << 20
+WALK_BYTES = 1 << 16
+#: Stretches up to this many bytes share one lattice, whose sums need no rescaling.
 STRETCH = 48
+#: A byte that no text holds, so no piece matches across it.
+_GAP = 0xFF
 _SPACE, _MARK = 32, "▁"
 _BYTE_WEIGHT = 1e-6
 
@@ -97,25 +106,89 @@ def load(path: str) -> Vocabulary:
     return Vocabulary(data, start, length, weight, of_byte, hashed, tuple(tables), np.unique(length[plain]))
 
 
-def _stretches(data: np.ndarray, edge: np.ndarray) -> np.ndarray:
-    """Where the stretches start: at texts, at spaces after other characters, and in long runs."""
+def _uncrossed(data: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """For each place from 0 to the end: whether no piece reaches over it."""
+    hashes = SpanHashes(data)
+    change = np.zeros(len(data) + 2, np.int32)
+    for size in vocabulary.sizes[(vocabulary.sizes > 1) & (vocabulary.sizes <= len(data))]:
+        start = np.arange(len(data) - size + 1)
+        hit = start[vocabulary.find(hashes.of(start, start + size)) >= 0]
+        change[hit + 1] += 1
+        change[hit + size] -= 1
+    return np.cumsum(change)[:-1] == 0
+
+
+def _stretches(data: np.ndarray, edge: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Where the stretches start: at texts, at spaces after other characters, and where no piece reaches over."""
     space = data == _SPACE
     begins = np.r_[True, space[1:] & ~space[:-1]]
     begins[edge[:-1][edge[:-1] < len(data)]] = True
     start = np.flatnonzero(begins)
     length = np.diff(np.r_[start, len(data)])
-    far = np.flatnonzero(length > STRETCH)
-    if len(far):
-        parts = (length[far] - 1) // STRETCH
-        nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts) + 1
-        cut = np.repeat(start[far], parts) + nth * STRETCH
-        for _ in range(3):  # not inside a character
-            cut -= (data[cut] & 0xC0) == 0x80
-        begins[cut] = True
+    far = length > STRETCH
+    if far.any():
+        # The long stretches one after the other, each followed by a gap.
+        size = length[far] + 1
+        first = np.cumsum(size) - size
+        spots = np.repeat(start[far] - first, size) + np.arange(int(size.sum()))
+        gap = first + size - 1
+        text = data[np.minimum(spots, len(data) - 1)]
+        text[gap] = _GAP
+        free = _uncrossed(text, vocabulary)[:-1]
+        free[gap] = False
+        begins[spots[free]] = True
         start = np.flatnonzero(begins)
     return start
 
 
+def _walk(data: np.ndarray, stream: np.uint64, vocabulary: Vocabulary) -> np.ndarray:
+    """Piece ids drawn for one stretch of any length.
+
+    The last piece of a way to each place is drawn as soon as the sums of the places before
+    it are known, so only the sums within the reach of one piece are kept.
+    """
+    longest = int(vocabulary.sizes[-1])
+    last = array("i", [0])
+    sums = [0.0] * (longest - 1) + [1.0]
+    for first in range(0, len(data), WALK_BYTES):
+        stop, begin = min(len(data), first + WALK_BYTES), max(0, first - longest)
+        text = data[begin:stop]
+        hashes, ends, pieces = SpanHashes(text), [], []
+        for size in vocabulary.sizes:
+            end = np.arange(max(first + 1, size), stop + 1) - begin
+            if not len(end):
+                continue
+            found = vocabulary.find(hashes.of(end - size, end))
+            if size == 1:
+                found = np.where(found >= 0, found, vocabulary.of_byte[text[end - 1]])
+            ends.append(end[found >= 0])
+            pieces.append(found[found >= 0])
+        end, piece = np.concatenate(ends), np.concatenate(pieces)
+        order = np.argsort(end, kind="stable")
+        end, piece = end[order], piece[order]
+        places = np.arange(first + 1, stop + 1)
+        bounds = np.searchsorted(end, places - begin, side="right").tolist()
+        lucks = ((scramble(stream + places.astype(np.uint64)) >> np.uint64(11)) / 2.0**53).tolist()
+        size, weight, piece = vocabulary.length[piece].tolist(), vocabulary.weight[piece].tolist(), piece.tolist()
+        low = 0
+        for place, (high, luck) in enumerate(zip(bounds, lucks, strict=True), longest):
+            total, steps = 0.0, []
+            for k in range(low, high):
+                total += sums[place - size[k]] * weight[k]
+                steps.append(total)
+            last.append(piece[low + min(bisect_right(steps, luck * total), high - low - 1)])
+            sums.append(total)
+            if total < 1e-9:
+                sums[-longest:] = [value / total for value in sums[-longest:]]
+            low = high
+        sums = sums[-longest:]
+    ids, place = array("i"), len(data)
+    while place:
+        ids.append(last[place])
+        place -= int(vocabulary.length[last[place]])
+    return np.frombuffer(ids, np.int32)[::-1]
+
+
 def _filter(data: np.ndarray, first: np.ndarray, length: np.ndarray, vocabulary: Vocabulary):
     """Forward filtering of distinct stretches: (first place, cumulative chances, pieces)."""
     base = np.cumsum(length + 1) - (length + 1)
@@ -161,7 +234,13 @@ def encode(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, seed: int
     ids, sizes, row = [], [], 0
     while row < len(filled):
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
-        found, held = _encode_slice(whole[offsets[row] : offsets[last]], offsets[row : last + 1] - offsets[row], keys[row:last], vocabulary, seed)
+        data = whole[offsets[row] : offsets[last]]
+        streams = scramble(keys[row:last].astype(np.uint64) + np.uint64(seed))
+        if len(data) > SLICE_BYTES:
+            found = _encode_long(data, streams, vocabulary)
+            held = np.array([len(found)])
+        else:
+            found, held = _encode_slice(data, offsets[row : last + 1] - offsets[row], streams, vocabulary)
         ids.append(found)
         sizes.append(held)
         row = last
@@ -170,19 +249,72 @@ def encode(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, seed: int
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), flat, mask=texts.is_null() if len(texts) else None)
 
 
-def _encode_slice(data: np.ndarray, edge: np.ndarray, keys: np.ndarray, vocabulary: Vocabulary, seed: int):
-    """(piece ids in order, pieces of each row)."""
+def _part_end(data: np.ndarray, begin: int, vocabulary: Vocabulary) -> int:
+    """Where the part of a long text that starts at ``begin`` ends: at a place that no piece reaches over.
+
+    That is the last such place within a slice, or else the next one after it.
+    """
+    longest = int(vocabulary.sizes[-1])
+
+    def free(low: int, high: int) -> np.ndarray:
+        """Such places after ``low``, up to ``high``."""
+        context = max(begin, low - longest)
+        places = np.flatnonzero(_uncrossed(data[context : high + longest], vocabulary)) + context
+        return places[(places > low) & (places <= high)]
+
+    limit = begin + SLICE_BYTES
+    if limit >= len(data):
+        return len(data)
+    for high in range(limit, begin, -WALK_BYTES):
+        found = free(max(begin, high - WALK_BYTES), high)
+        if len(found):
+            return int(found[-1])
+    for low in range(limit, len(data), WALK_BYTES):
+        found = free(low, min(len(data), low + WALK_BYTES))
+        if len(found):
+            return int(found[0])
+    return len(data)
+
+
+def _place_streams(streams: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The random stream of a stretch follows from the row's key and the place in its text."""
+    return streams + places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def _encode_long(data: np.ndarray, stream: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Piece ids of one text that is longer than a slice, part by part."""
+    ids, begin = [], 0
+    while begin < len(data):
+        end = _part_end(data, begin, vocabulary)
+        part = data[begin:end]
+        if len(part) > SLICE_BYTES:
+            ids.append(_walk(part, _place_streams(stream, np.array([begin])), vocabulary))
+        else:
+            ids.append(_encode_slice(part, np.array([0, len(part)]), stream, vocabulary, begin)[0])
+        begin = end
+    return np.concatenate(ids)
+
+
+def _encode_slice(data: np.ndarray, edge: np.ndarray, streams: np.ndarray, vocabulary: Vocabulary, offset: int = 0):
+    """(piece ids in order, pieces of each row); ``offset`` is where the slice starts in its text."""
     if not len(data):
-        return np.zeros(0, np.int32), np.zeros(len(keys), np.int64)
-    start = _stretches(data, edge)
+        return np.zeros(0, np.int32), np.zeros(len(streams), np.int64)
+    start = _stretches(data, edge, vocabulary)
     length = np.diff(np.r_[start, len(data)])
-    _, first, kind = np.unique(hash_spans(data, start, start + length), return_index=True, return_inverse=True)
-    base, chance, piece = _filter(data, start[first], length[first], vocabulary)
     row = np.searchsorted(edge, start, side="right") - 1
-    # The random stream of a stretch follows from the row's key and the place in its text.
-    stream = scramble(keys[row].astype(np.uint64) + np.uint64(seed)) + (start - edge[row]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    at, floor, active = base[kind] + length, base[kind], np.arange(len(start))
+    stream = _place_streams(streams[row], start - edge[row] + offset)
     drawn, count = [], np.zeros(len(start), np.int64)
+    walked = {}
+    for far in np.flatnonzero(length > STRETCH).tolist():
+        walked[far] = _walk(data[start[far] : start[far] + length[far]], stream[far : far + 1], vocabulary)
+        count[far] = len(walked[far])
+    active = np.flatnonzero(length <= STRETCH)
+    if len(active):
+        begin, size = start[active], length[active]
+        _, first, kind = np.unique(hash_spans(data, begin, begin + size), return_index=True, return_inverse=True)
+        base, chance, piece = _filter(data, begin[first], size[first], vocabulary)
+        at, floor = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
+        at[active], floor[active] = base[kind] + size, base[kind]
     step = 0
     while len(active):
         place = at[active]
@@ -198,7 +330,9 @@ def _encode_slice(data: np.ndarray, edge: np.ndarray, keys: np.ndarray, vocabula
     ids = np.empty(int(after[-1]), np.int32)
     for back, (which, chosen) in enumerate(drawn):
         ids[after[which] - 1 - back] = chosen
-    return ids, np.bincount(row, count, len(keys)).astype(np.int64)
+    for far, found in walked.items():
+        ids[after[far] - len(found) : after[far]] = found
+    return ids, np.bincount(row, count, len(streams)).astype(np.int64)
 
 
 def decode(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:

@@ -33,10 +33,12 @@ from telemetra.operators.drifts import latency_drifts as find_drifts
 from telemetra.operators.encode import encode_messages
 from telemetra.operators.events import ingest_bronze as parse_bronze
 from telemetra.operators.events import refine_silver as dedupe_silver
+from telemetra.operators.faults import DIMENSIONS, fault_causes, slow_counts
 from telemetra.operators.health import assert_healthy, freshness, layer_health as health_table
 from telemetra.operators.incidents import incidents
 from telemetra.operators.retention import active_users, activity_table, retention
 from telemetra.operators.summaries import SPANS, rollup_summaries, summarized_metrics
+from telemetra.operators.visits import VISIT_SCHEMA, common_paths, visits
 from telemetra.plans import hourly as hourly_store
 from telemetra.plans import layers
 from telemetra.schemas import (
@@ -582,6 +584,11 @@ def root_cause_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return explain_ops.root_causes(silver, gold)
 
 
+def latency_fault_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, the combination of region, feature, system and app version behind the very slow events."""
+    return fault_causes(materialize(slow_counts(layers.silver(spark, folder, DIMENSIONS))))
+
+
 def conversion_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-minute windows whose checkouts and payments per page view fell far below the region's norm."""
     rates = materialize(conversion_ops.conversion_rates(layers.silver(spark, folder, ["event_type", "region"])))
@@ -597,6 +604,13 @@ def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return activity_ops.session_funnel(materialize(steps.select("session_id", "event_type", "event_time")))
 
 
+def visit_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths through the product's features that at least 1% of all visits follow; write the visits."""
+    table = Table(f"{_start(spark, 'visits')}/visits")
+    table.overwrite(visits(layers.silver(spark, folder, ["user_id", "feature"])))
+    return common_paths(table.read(spark, VISIT_SCHEMA))
+
+
 def traffic_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Silences of over 15 minutes of each region, feature and operating system."""
     dimensions = ["region", "feature", "os"]

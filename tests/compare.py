@@ -6,6 +6,7 @@ import math
 from datetime import date
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 SOURCE_TABLES = ["event_messages", "ingest_offsets", "anomaly_log", "alert_log", "hourly_metrics", "events"]
@@ -23,6 +24,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 def _cell(v):
     if v is None or v is pd.NaT:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_cell(item) for item in v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if type(v) is date:

@@ -8,7 +8,6 @@ unchanged plus the recomputed hours, in one partition overwrite.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from telemetra.operators.metrics import in_hours
 from telemetra.schemas import HOURLY_COLUMNS
 from telemetra.session import materialize
-from telemetra.sources.tables import Table
+from telemetra.sources.tables import Table, empty_partitions
 
 DAY_PARTITION = "day_id"
 _SECONDS_PER_DAY = 86400
@@ -85,24 +84,4 @@ def replace_hours(spark: SparkSession, table: Table, new_rows: DataFrame, hours:
     present = {r[0] for r in table.read(spark, STORED_SCHEMA).where(F.col(DAY_PARTITION).isin(days)).select(DAY_PARTITION).distinct().collect()}
     empty = sorted(present - filled)
     if empty:
-        _empty_partitions(spark, table, empty)
-
-
-def _empty_partitions(spark: SparkSession, table: Table, days: Sequence[int]) -> None:
-    name = f"telemetra_hourly_{uuid.uuid4().hex[:12]}"
-    columns = ", ".join(
-        ["window_start TIMESTAMP", "window_end TIMESTAMP", "feature STRING", "region STRING",
-         "event_count BIGINT", "avg_latency_ms DOUBLE", f"{DAY_PARTITION} BIGINT"]
-    )
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING {table.fmt} PARTITIONED BY ({DAY_PARTITION}) LOCATION '{table.path}'"
-    )
-    try:
-        for d in days:
-            spark.sql(
-                f"INSERT OVERWRITE {name} PARTITION ({DAY_PARTITION} = {d}) "
-                "SELECT CAST(NULL AS TIMESTAMP), CAST(NULL AS TIMESTAMP), CAST(NULL AS STRING), "
-                "CAST(NULL AS STRING), CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE) WHERE false"
-            )
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        empty_partitions(spark, table, present_table.schema, empty)

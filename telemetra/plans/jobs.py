@@ -13,6 +13,7 @@ rerun with no arguments reproduces them; live runs pass their own clock.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ from telemetra.operators.retention import active_users, activity_table, retentio
 from telemetra.operators.summaries import SPANS, rollup_summaries, summarized_metrics
 from telemetra.operators.visits import VISIT_SCHEMA, common_paths, visits
 from telemetra.plans import hourly as hourly_store
-from telemetra.plans import layers
+from telemetra.plans import erasure, layers
 from telemetra.schemas import (
     ALERT_COLUMNS,
     ANOMALY_COLUMNS,
@@ -61,6 +62,7 @@ RANGE_START, RANGE_END, RANGE_NOW = "2026-03-01T03:30:00Z", "2026-03-02T01:10:00
 FRESHNESS_NOW = "2026-03-03T00:30:00Z"
 HEALTH_NOW = "2026-03-03T00:20:00Z"
 STORED_HEALTH_NOW = "2026-03-02T14:10:00Z"
+ERASED_USERS = ("user_777", "user_1000003")
 
 
 def _start(spark: SparkSession, name: str) -> str:
@@ -238,6 +240,28 @@ def rollup_from_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return hourly.unionByName(daily)
 
 
+def stored_layers(spark: SparkSession, folder: str) -> erasure.StoredLayers:
+    """Bronze, silver, gold, hourly and quarantine tables of a folder's messages in a new workspace."""
+    ws = _start(spark, "layers")
+    bronze_t, silver_t = _write_bronze(spark, ws, layers.bronze(spark, folder)), event_table(f"{ws}/silver")
+    silver_t.overwrite(by_event_date(dedupe_silver(read_events(spark, bronze_t, BRONZE_SCHEMA))))
+    gold = _saved(
+        spark, Table(f"{ws}/gold"), metric_ops.minute_metrics(read_events(spark, silver_t, BRONZE_SCHEMA)), GOLD_COLUMNS
+    )
+    hourly = hourly_store.hourly_table(f"{ws}/hourly")
+    hourly_store.overwrite_hourly(hourly, metric_ops.hourly_from_metrics(gold))
+    quarantine = Table(f"{ws}/quarantine")
+    quarantine.overwrite(quality_ops.quarantine(layers.messages(spark, folder)))
+    return erasure.StoredLayers(bronze_t, silver_t, Table(f"{ws}/gold"), hourly, quarantine)
+
+
+def erase_users(spark: SparkSession, folder: str, users: Sequence[str] = ERASED_USERS) -> DataFrame:
+    """Erase users from all stored layers; return the minute metrics without their events."""
+    stored = stored_layers(spark, folder)
+    erasure.erase_users(spark, stored, users)
+    return stored.gold.read(spark, GOLD_SCHEMA).select(*GOLD_COLUMNS)
+
+
 # ---------------------------------------------------------------- backfill
 
 

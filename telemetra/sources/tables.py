@@ -8,6 +8,8 @@ row-group statistics can skip data on time filters.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from telemetra.functions.timeutil import utc_date
+from telemetra.session import materialize
 
 
 # Event tables (bronze, silver) are partitioned by the UTC date of their
@@ -120,3 +123,31 @@ class Table:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
+
+
+def swap_partitions(spark: SparkSession, table: Table, schema: T.StructType, values: Sequence, rows: DataFrame) -> None:
+    """Replace the partitions ``values`` of a table with ``rows``, which may be read from it.
+
+    ``rows`` belong to these partitions only; those left without any row are emptied.
+    """
+    rows = materialize(rows.select(*schema.fieldNames()))
+    table.replace_partitions(rows)
+    filled = {r[0] for r in rows.select(*table.partition_by).distinct().collect()}
+    empty = [v for v in values if v not in filled]
+    if empty:
+        empty_partitions(spark, table, schema, empty)
+
+
+def empty_partitions(spark: SparkSession, table: Table, schema: T.StructType, values: Sequence) -> None:
+    """Remove every row of the partitions ``values`` of a table partitioned by one column."""
+    (column,) = table.partition_by
+    name = f"telemetra_{uuid.uuid4().hex[:12]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema if f.name != column)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING {table.fmt} PARTITIONED BY (`{column}`) LOCATION '{table.path}'")
+    try:
+        for value in values:
+            literal = "NULL" if value is None else f"'{value}'"
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{column}` = {literal}) SELECT {nothing} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

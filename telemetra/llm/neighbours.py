@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from telemetra.llm.groups import join_groups
 from telemetra.llm.tables import read
-from telemetra.llm.vectors import matrix, usable
+from telemetra.llm.vectors import by_length, matrix, usable
 from telemetra.session import materialize
 
 #: Queries and candidates that one task compares at most, about.
@@ -49,21 +50,20 @@ def bounds(query: np.ndarray, bits: np.ndarray, length: np.ndarray, match: np.nd
     return near - error, near + error
 
 
-def _encoded(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = rotation(size)
-        for batch in batches:
-            if len(batch):
-                bits, length, match = encode(matrix(batch["vector"]), turn)
-                codes = pa.array([row.tobytes() for row in bits], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, codes, pa.array(length), pa.array(match)], [*batch.schema.names, "code", "length", "match"]
-                )
-
-    return run
+def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    turn = np.zeros((0, 0))
+    for batch in by_length(batches):
+        points = matrix(batch["vector"])
+        if points.shape[1] != len(turn):
+            turn = rotation(points.shape[1])
+        bits, length, match = encode(points, turn)
+        codes = pa.array([row.tobytes() for row in bits], pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, codes, pa.array(length), pa.array(match)], [*batch.schema.names, "code", "length", "match"]
+        )
 
 
-def _search(size: int, k: int):
+def _search(k: int):
     def run(group: pa.Table) -> pa.Table:
         asks = group["asks"].to_numpy()
         queries, others = group.filter(pa.array(asks)), group.filter(pa.array(~asks))
@@ -72,7 +72,7 @@ def _search(size: int, k: int):
             query, points = matrix(queries["vector"]), matrix(others["vector"])
             ids, asked = others["id"].to_numpy(), queries["id"].to_numpy()
             bits = np.frombuffer(b"".join(others["code"].to_pylist()), np.uint8).reshape(len(others), -1)
-            low, high = bounds(query, bits, others["length"].to_numpy(), others["match"].to_numpy(), rotation(size))
+            low, high = bounds(query, bits, others["length"].to_numpy(), others["match"].to_numpy(), rotation(query.shape[1]))
             itself = asked[:, None] == ids[None]
             low[itself] = high[itself] = -np.inf
             least = np.partition(low, -k, axis=1)[:, -k] if len(others) > k else np.full(len(query), -np.inf)
@@ -93,29 +93,32 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores go to the
     smaller vec_id. A query is no neighbour of itself. Vectors that are null, zero or not
-    finite, without vec_id or of another length than most take no part; rows with the same
-    vec_id count as one, the one with the smallest vector. Every query meets every vector,
-    in blocks of fixed size; the work grows with queries times vectors.
+    finite, or without vec_id, take no part; rows with the same vec_id count as one, the one
+    with the smallest vector. Every query meets every vector of its own length, in blocks of
+    fixed size; the work grows with queries times vectors.
     """
     vector = F.col("embedding").cast("array<double>")
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"), is_query.alias("asks"))
     rows = rows.filter(usable(F.col("vector")) & F.col("id").isNotNull())
     rows = materialize(rows.groupBy("id").agg(F.min(F.struct("vector", "asks")).alias("least")).select("id", "least.*"))
-    size = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()
-    if size is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.filter(F.size("vector") == size["size"])
-    coded = materialize(rows.mapInArrow(_encoded(size["size"]), "id long, vector array<double>, asks boolean, code binary, length double, match double"))
-    counts = coded.agg(F.count("*"), F.count_if("asks")).first()
-    against, asking = -(-counts[0] // CANDIDATES_AT_ONCE), max(1, -(-counts[1] // QUERIES_AT_ONCE))
-
-    def spread(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-        return df.withColumns({own: block, other: F.explode(F.sequence(F.lit(0), F.lit(others - 1)))})
-
-    queries = spread(coded.filter("asks"), "asking", asking, "against", against)
-    others = spread(coded.withColumn("asks", F.lit(False)), "against", against, "asking", asking)
-    found = queries.unionByName(others).groupBy("asking", "against").applyInArrow(_search(size["size"], k), "query_id long, vec_id long, score double")
+    coded = rows.mapInArrow(_encoded, "id long, vector array<double>, asks boolean, code binary, length double, match double")
+    coded = materialize(coded.withColumn("size", F.size("vector")))
+    sizes = materialize(
+        coded.groupBy("size").agg(F.count("*").alias("members"), F.count_if("asks").alias("askers")).filter("askers > 0")
+        .select(
+            "size", "members", F.ceil(F.col("members") / CANDIDATES_AT_ONCE).cast("int").alias("candidate_blocks"),
+            F.ceil(F.col("askers") / QUERIES_AT_ONCE).cast("int").alias("query_blocks"),
+        )
+    )
+    sized = join_groups(coded, sizes, ["size"], "members", coded.count())
+
+    def spread(df: DataFrame, own: str, blocks: str, other: str, others: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+        return df.withColumns({own: block, other: F.explode(F.sequence(F.lit(0), F.col(others) - 1))}).drop("members", blocks, others)
+
+    queries = spread(sized.filter("asks"), "asking", "query_blocks", "against", "candidate_blocks")
+    others = spread(sized.withColumn("asks", F.lit(False)), "against", "candidate_blocks", "asking", "query_blocks")
+    found = queries.unionByName(others).groupBy("size", "asking", "against").applyInArrow(_search(k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

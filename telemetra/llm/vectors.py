@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,15 +38,23 @@ def matrix(column: pa.ChunkedArray | pa.Array, dtype=np.float64) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(len(column), -1)
 
 
-def _project(trees: int, levels: int, size: int):
-    directions = np.random.default_rng(11).normal(size=(size, trees * levels))
-    directions /= np.linalg.norm(directions, axis=0)
+def by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches whose vectors have the same length."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["vector"])
+        for length in pc.unique(lengths):
+            yield batch.filter(pc.equal(lengths, length))
 
+
+def _project(trees: int, levels: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
+        size = 0
+        for batch in by_length(batches):
             points = matrix(batch["vector"])
+            if points.shape[1] != size:
+                size = points.shape[1]
+                directions = np.random.default_rng(11).normal(size=(size, trees * levels))
+                directions /= np.linalg.norm(directions, axis=0)
             # Scaled first, so that the length of very large or small vectors is exact.
             points /= np.abs(points).max(1)[:, None]
             places = (points @ directions) / np.linalg.norm(points, axis=1)[:, None]
@@ -56,16 +65,22 @@ def _project(trees: int, levels: int, size: int):
     return run
 
 
-def leaves(points: DataFrame, size: int, closeness: float, trees: int, levels: int = 40) -> DataFrame:
+def part_of(label: Column, vector: Column) -> Column:
+    """One number for a label and a length of vectors; only vectors of one part are compared."""
+    return F.shiftleft(label.cast("long"), 32) + F.size(vector)
+
+
+def leaves(points: DataFrame, closeness: float, trees: int, levels: int = 40) -> DataFrame:
     """(id, leaf) of every leaf of the forest that holds a point (id, part, vector).
 
     Trees are grown for each ``part`` on its own, level by level: Spark finds the median
     of every node. The overlap at a split is one standard deviation of what a pair with
     cosine ``closeness`` differs by in a random projection, on either side.
     """
-    spill = float(np.sqrt((2 - 2 * closeness) / size))
+    length = F.col("part").bitwiseAND(F.lit(0xFFFFFFFF))
+    spill = F.sqrt(F.lit(2 - 2 * closeness) / length)
     open_nodes = materialize(
-        points.mapInArrow(_project(trees, levels, size), "id long, part int, places array<float>")
+        points.mapInArrow(_project(trees, levels), "id long, part long, places array<float>")
         .select("id", "part", "places", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
         .select("id", "part", "tree", F.lit(1).cast("long").alias("node"), F.slice("places", F.col("tree") * levels + 1, levels).alias("places"))
     )
@@ -125,15 +140,13 @@ def near_vectors(vectors: DataFrame, closeness: float = 0.98, trees: int = 6) ->
     Returns ``vec_id``, ``n_links`` (other vectors with cosine ``closeness`` or more),
     ``component_id`` (smallest vec_id reachable over links) and ``kept`` (that is its own).
     A vector that is null, zero or not finite, or has a null label or vec_id, links with
-    nothing, as do vectors of another length than most. Equal vectors are compared once; a
+    nothing. Vectors of different lengths are not compared. Equal vectors are compared once; a
     row that repeats another one is a copy like any other.
     """
     vector = F.col("embedding").cast("array<double>")
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(usable(vector) & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), vector).alias("vector"), F.col("label").cast("int").alias("part"))
-    size = rows.filter("vector IS NOT NULL").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if size is None:
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(usable(vector) & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), vector).alias("vector"), part_of(F.col("label").cast("int"), vector).alias("part"))
+    if rows.filter("vector IS NOT NULL").isEmpty():
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    rows = rows.withColumn("vector", F.when(F.size("vector") == size["size"], F.col("vector")))
     rows = materialize(rows.withColumns({"h1": F.xxhash64("vector"), "h2": F.xxhash64(F.lit(1), "vector")}))
     distinct = numbered(
         rows.filter("vector IS NOT NULL").groupBy("part", "h1", "h2")
@@ -141,7 +154,7 @@ def near_vectors(vectors: DataFrame, closeness: float = 0.98, trees: int = 6) ->
         "node",
     )
     points = distinct.drop("id").withColumnRenamed("node", "id")
-    held = materialize(leaves(points, size["size"], closeness, trees).distinct())
+    held = materialize(leaves(points, closeness, trees).distinct())
     sizes = materialize(held.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
     own = held.groupBy("id").agg(F.collect_list("leaf").alias("all_leaves"))
     full = held.join(sizes, "leaf").join(own, "id").join(points.select("id", "copies", "vector"), "id")

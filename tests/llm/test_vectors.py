@@ -56,6 +56,24 @@ def test_neighbours_match_a_full_search(table, points):
     assert hits >= 0.95 * 10 * len(queries)
 
 
+def test_vectors_are_compared_within_their_length(spark):
+    pick = np.random.default_rng(9)
+    rows = []
+    for start, size, count in ((0, 16, 400), (1000, 24, 60), (2000, 1, 2)):
+        for i, point in enumerate(pick.normal(size=(count // 2, size))):
+            rows += [(start + 2 * i, point.tolist(), 1), (start + 2 * i + 1, (2 * point).tolist(), 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    near = vectors.near_vectors(table).toPandas()
+    assert len(near) == len(rows) and (near["component_id"] == near["vec_id"] // 2 * 2).all() and (near["n_links"] == 1).all()
+
+    found = neighbours.nearest(table, table["vec_id"] % 20 == 0, k=5).toPandas()
+    points = {i: np.array(p) for i, p, _ in rows}
+    for query in (i for i in points if i % 20 == 0):
+        scores = {i: points[i] @ points[query] for i, p in points.items() if i != query and len(p) == len(points[query])}
+        mine = found[found["query_id"] == query].sort_values("rank")
+        assert list(mine["vec_id"]) == sorted(scores, key=lambda i: (-scores[i], i))[:5]
+
+
 def test_empty_tables(table):
     none = table.filter("vec_id < 0")
     assert vectors.near_vectors(none).count() == 0

@@ -11,6 +11,8 @@
     python -m telemetra escalate --anomalies PATH --alerts PATH [--now ISO]
     python -m telemetra replay --anomalies PATH --alerts PATH --start ISO --end ISO [--now ISO]
     python -m telemetra compact --alerts PATH
+    python -m telemetra erase --bronze PATH --silver PATH --gold PATH --hourly PATH --user ID
+        [--user ID ...] [--quarantine PATH]
     python -m telemetra healthcheck --table PATH --layer NAME [--time-column COL] [--limit MIN]
     python -m telemetra layers [--bronze PATH] [--silver PATH] [--gold PATH] [--limit MIN]
     python -m telemetra stream --base PATH (--messages PATH | --servers HOSTS --topic NAME)
@@ -35,6 +37,7 @@ from telemetra.operators.health import StaleDataError
 from telemetra.plans import hourly as hourly_store
 from telemetra.plans import jobs
 from telemetra.plans.corrections import correct_gold, read_gold
+from telemetra.plans.erasure import StoredLayers, erase_users
 from telemetra.schemas import BRONZE_SCHEMA, GOLD_COLUMNS
 from telemetra.session import build_session, configure
 from telemetra.sources.tables import Table, by_event_date, event_table, read_events
@@ -65,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     add("escalate", "anomalies", "alerts", now={})
     add("replay", "anomalies", "alerts", "start", "end", now={})
     add("compact", "alerts")
+    add("erase", "bronze", "silver", "gold", "hourly", user={"action": "append", "required": True}, quarantine={})
     add("healthcheck", "table", "layer", time_column={"default": "event_time"}, limit={"type": float, "default": 15.0})
     add("layers", bronze={}, silver={}, gold={}, limit={"type": float, "default": 15.0})
     add("stream", "base", messages={}, servers={}, topic={}, trigger_seconds={"type": int, "default": 30})
@@ -113,6 +117,13 @@ def main(argv: list[str] | None = None) -> int:
         print(f"replayed {alerts.count()} alerts")
     elif args.command == "compact":
         print(f"kept {jobs.compact_alert_table(spark, table(args.alerts)).count()} alerts")
+    elif args.command == "erase":
+        bronze = table(args.bronze, ("run", *event_table(args.bronze).partition_by))
+        quarantine = table(args.quarantine) if args.quarantine else None
+        stored = StoredLayers(
+            bronze, event_table(args.silver, fmt), table(args.gold), hourly_store.hourly_table(args.hourly, fmt), quarantine
+        )
+        erase_users(spark, stored, args.user)
     elif args.command == "healthcheck":
         try:
             report = jobs.check_freshness(spark, table(args.table).read(spark), args.layer, args.time_column, args.limit)

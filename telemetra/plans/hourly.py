@@ -84,4 +84,4 @@ def replace_hours(spark: SparkSession, table: Table, new_rows: DataFrame, hours:
     present = {r[0] for r in table.read(spark, STORED_SCHEMA).where(F.col(DAY_PARTITION).isin(days)).select(DAY_PARTITION).distinct().collect()}
     empty = sorted(present - filled)
     if empty:
-        empty_partitions(spark, table, present_table.schema, empty)
+        empty_partitions(spark, table, present_table.schema, [(d,) for d in empty])

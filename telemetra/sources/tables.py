@@ -125,29 +125,30 @@ class Table:
             raise
 
 
-def swap_partitions(spark: SparkSession, table: Table, schema: T.StructType, values: Sequence, rows: DataFrame) -> None:
-    """Replace the partitions ``values`` of a table with ``rows``, which may be read from it.
+def swap_partitions(spark: SparkSession, table: Table, schema: T.StructType, values: Sequence[tuple], rows: DataFrame) -> None:
+    """Replace partitions of a table with ``rows``, which may be read from it.
 
+    ``values`` has a value for each partition column, for every partition to replace.
     ``rows`` belong to these partitions only; those left without any row are emptied.
     """
     rows = materialize(rows.select(*schema.fieldNames()))
     table.replace_partitions(rows)
-    filled = {r[0] for r in rows.select(*table.partition_by).distinct().collect()}
+    filled = {tuple(r) for r in rows.select(*table.partition_by).distinct().collect()}
     empty = [v for v in values if v not in filled]
     if empty:
         empty_partitions(spark, table, schema, empty)
 
 
-def empty_partitions(spark: SparkSession, table: Table, schema: T.StructType, values: Sequence) -> None:
-    """Remove every row of the partitions ``values`` of a table partitioned by one column."""
-    (column,) = table.partition_by
+def empty_partitions(spark: SparkSession, table: Table, schema: T.StructType, values: Sequence[tuple]) -> None:
+    """Remove every row of the partitions ``values``, which have a value for each partition column."""
     name = f"telemetra_{uuid.uuid4().hex[:12]}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema if f.name != column)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING {table.fmt} PARTITIONED BY (`{column}`) LOCATION '{table.path}'")
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema if f.name not in table.partition_by)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING {table.fmt} PARTITIONED BY ({', '.join(table.partition_by)}) LOCATION '{table.path}'")
     try:
-        for value in values:
-            literal = "NULL" if value is None else f"'{value}'"
-            spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{column}` = {literal}) SELECT {nothing} WHERE false")
+        for partition in values:
+            named = zip(table.partition_by, partition, strict=True)
+            where = ", ".join(f"{column} = NULL" if value is None else f"{column} = '{value}'" for column, value in named)
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION ({where}) SELECT {nothing} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -30,6 +30,30 @@ def test_batch_commands_chain_through_tables(spark, capsys):
     assert "gold is stale" in capsys.readouterr().err
 
 
+def test_erased_users_leave_ingested_tables(spark):
+    base = workspace(spark, "cli-erase")
+    messages = str(DATA_DIR / "sf0.001" / "event_messages.parquet")
+    paths = {name: f"{base}/{name}" for name in ("bronze", "silver", "gold", "hourly")}
+
+    def options(*names):
+        return [part for name in names for part in (f"--{name}", paths[name])]
+
+    assert main(["ingest", "--messages", messages, *options("bronze")]) == 0
+    assert main(["refine", *options("bronze", "silver")]) == 0
+    assert main(["metrics", *options("silver", "gold")]) == 0
+    assert main(["hourly", *options("gold", "hourly")]) == 0
+    bronze = spark.read.parquet(paths["bronze"])
+    user = bronze.where("user_id IS NOT NULL").groupBy("user_id").count().orderBy("count", ascending=False).first()
+    before = bronze.count()
+    assert main(["erase", *options("bronze", "silver", "gold", "hourly"), "--user", user["user_id"]]) == 0
+    left = spark.read.parquet(paths["bronze"])
+    assert left.count() == before - user["count"] and left.columns == bronze.columns
+    stored = sorted(map(repr, spark.read.parquet(paths["gold"]).collect()))
+    assert main(["refine", *options("bronze", "silver")]) == 0
+    assert main(["metrics", *options("silver", "gold")]) == 0
+    assert stored == sorted(map(repr, spark.read.parquet(paths["gold"]).collect()))
+
+
 def test_unknown_command_is_rejected():
     with pytest.raises(SystemExit):
         main(["nonsense"])

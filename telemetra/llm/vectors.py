@@ -1,9 +1,10 @@
-"""Embedding near-duplicates by a forest of random-projection trees.
+"""Embedding near-duplicates by trees of random hyperplanes.
 
-A tree splits vectors again and again at the median of a random projection. Vectors
-close to a split go to both sides, so near pairs are rarely parted, and several trees
-make up for what one parts. Vectors are compared exactly within the leaves. A node too
-narrow to part near pairs is a leaf whatever its size and is compared block by block.
+Each hyperplane of a tree halves the directions that vectors can have, so a leaf holds
+vectors of similar direction. How often a near pair is parted depends on its angle alone,
+not on the data; as many trees are grown as it takes to bring nearly every near pair
+together in one. A vector stands once in each tree. Vectors are compared exactly within
+the leaves, large ones block by block.
 """
 
 from __future__ import annotations
@@ -20,9 +21,14 @@ from telemetra.llm.blocks import LINKS, LINKS_DDL, deal, joined_up, links_table,
 from telemetra.llm.tables import numbered, read
 from telemetra.session import materialize
 
-LEAF = 256
 #: Vectors of one leaf are compared in blocks of about this many.
-BLOCK = 512
+BLOCK = 1024
+#: Depths that a tree can have; without any hyperplane all vectors are compared.
+DEPTHS = range(0, 25, 2)
+#: Largest chance that a pair just close enough is together in no tree.
+MISSED = 1e-5
+#: Cost of dealing out a vector and of a leaf, in comparisons of two vectors.
+VECTOR_COST, LEAF_COST = 300, 50_000
 
 
 def usable(vector: Column) -> Column:
@@ -46,21 +52,22 @@ def by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.filter(pc.equal(lengths, length))
 
 
-def _project(trees: int, levels: int):
+def _sides(trees: int):
+    """Rows (id, part) with ``codes``: for each tree, on which side of its hyperplanes the vector lies, a bit each."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = 0
+        depth, planes = DEPTHS[-1], {}
         for batch in by_length(batches):
             points = matrix(batch["vector"])
-            if points.shape[1] != size:
-                size = points.shape[1]
-                directions = np.random.default_rng(11).normal(size=(size, trees * levels))
-                directions /= np.linalg.norm(directions, axis=0)
-            # Scaled first, so that the length of very large or small vectors is exact.
+            size = points.shape[1]
+            if size not in planes:
+                planes = {size: [np.random.default_rng([11, tree]).normal(size=(size, depth)) for tree in range(trees)]}
+            # Scaled first, so that very large or small vectors keep their direction.
             points /= np.abs(points).max(1)[:, None]
-            places = (points @ directions) / np.linalg.norm(points, axis=1)[:, None]
-            offsets = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * trees * levels)
-            lists = pa.ListArray.from_arrays(offsets, pa.array(places.astype(np.float32).ravel()))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["part"], lists], ["id", "part", "places"])
+            codes = np.stack([(points @ tree > 0) @ (1 << np.arange(depth)) for tree in planes[size]], 1).astype(np.int32)
+            offsets = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * trees)
+            lists = pa.ListArray.from_arrays(offsets, pa.array(codes.ravel()))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["part"], lists], ["id", "part", "codes"])
 
     return run
 
@@ -70,42 +77,43 @@ def part_of(label: Column, vector: Column) -> Column:
     return F.shiftleft(label.cast("long"), 32) + F.size(vector)
 
 
-def leaves(points: DataFrame, closeness: float, trees: int, levels: int = 40) -> DataFrame:
-    """(id, leaf) of every leaf of the forest that holds a point (id, part, vector).
+def trees_needed(depth: int, closeness: float) -> int:
+    """Trees of ``depth`` that together part a pair with cosine ``closeness`` with a chance of at most ``MISSED``."""
+    together = (1 - np.arccos(closeness) / np.pi) ** depth
+    return 1 if together >= 1 else int(np.ceil(np.log(MISSED) / np.log1p(-together)))
+
+
+def forests(points: DataFrame, closeness: float) -> DataFrame:
+    """(part, mask, trees) of the cheapest forest for each ``part`` of ``points`` (id, part, vector).
+
+    ``mask`` has a bit for each level. The leaves of one tree, cut off at every depth, are
+    counted over all points.
+    """
+    sides = points.select("id", "part", "vector").mapInArrow(_sides(1), "id long, part long, codes array<int>")
+    depths = F.array(*[F.struct(F.lit(d).alias("depth"), F.lit((1 << d) - 1).alias("mask"), F.lit(trees_needed(d, closeness)).alias("trees")) for d in DEPTHS])
+    leaves = (
+        sides.select("part", F.col("codes")[0].alias("code"), F.inline(depths))
+        .groupBy("part", "depth", "mask", "trees", F.col("code").bitwiseAND(F.col("mask")).alias("leaf"))
+        .agg(F.count("*").cast("double").alias("held"))
+    )
+    cost = F.sum(F.col("held") * (F.col("held") + VECTOR_COST) + LEAF_COST) * F.col("trees")
+    return leaves.groupBy("part", "depth", "mask", "trees").agg(cost.alias("cost")).groupBy("part").agg(
+        F.min_by(F.struct("mask", "trees"), F.struct("cost", "depth")).alias("forest")
+    ).select("part", "forest.*")
+
+
+def leaves(points: DataFrame, closeness: float) -> DataFrame:
+    """(id, part, tree, code, codes): each point in its leaf ``code`` of every tree of its part.
 
-    Trees are grown for each ``part`` on its own, level by level: Spark finds the median
-    of every node. The overlap at a split is one standard deviation of what a pair with
-    cosine ``closeness`` differs by in a random projection, on either side.
+    ``codes`` has its leaves in all trees.
     """
-    length = F.col("part").bitwiseAND(F.lit(0xFFFFFFFF))
-    spill = F.sqrt(F.lit(2 - 2 * closeness) / length)
-    open_nodes = materialize(
-        points.mapInArrow(_project(trees, levels), "id long, part long, places array<float>")
-        .select("id", "part", "places", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-        .select("id", "part", "tree", F.lit(1).cast("long").alias("node"), F.slice("places", F.col("tree") * levels + 1, levels).alias("places"))
+    grown = materialize(forests(points, closeness))
+    most = grown.agg(F.max("trees")).first()[0]
+    sides = points.select("id", "part", "vector").mapInArrow(_sides(most), "id long, part long, codes array<int>")
+    codes = F.transform(F.slice("codes", 1, F.col("trees")), lambda code: code.bitwiseAND(F.col("mask")))
+    return sides.join(grown, "part").select("id", "part", codes.alias("codes")).select(
+        "id", "part", "codes", F.posexplode("codes").alias("tree", "code")
     )
-    key, done = ["part", "tree", "node"], []
-    for level in range(levels):
-        place = F.get("places", F.lit(level))
-        nodes = materialize(
-            open_nodes.groupBy(*key).agg(F.count("*").alias("held"), F.percentile_approx(place, [0.25, 0.5, 0.75], 1000).alias("cuts"))
-            .select(*key, F.col("cuts")[1].alias("middle"), ((F.col("held") > LEAF) & (F.col("cuts")[2] - F.col("cuts")[0] > 2 * spill)).alias("split"))
-        )
-        placed = open_nodes.join(nodes, key)
-        done.append(materialize(placed.filter("NOT split").select("id", F.xxhash64(*key).alias("leaf"))))
-        below = F.when(place <= F.col("middle") + spill, F.col("node") * 2)
-        above = F.when(place > F.col("middle") - spill, F.col("node") * 2 + 1)
-        open_nodes = materialize(
-            placed.filter("split").select("id", "part", "tree", F.explode(F.array_compact(F.array(below, above))).alias("node"), "places")
-        )
-        if not open_nodes.limit(1).count():
-            break
-    else:
-        done.append(open_nodes.select("id", F.xxhash64(*key).alias("leaf")))
-    found = done[0]
-    for more in done[1:]:
-        found = found.union(more)
-    return found
 
 
 def _compare(closeness: float):
@@ -117,24 +125,16 @@ def _compare(closeness: float):
         points /= np.abs(points).max(1)[:, None]
         points /= np.linalg.norm(points, axis=1)[:, None]
         linked = points[left] @ points[right].T >= closeness
-        # A pair that shares several leaves counts in the one with the smallest number.
-        here, lists = group["leaf"][0].as_py(), group["all_leaves"].combine_chunks()
-        flat, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
-        owner = np.repeat(np.arange(len(lists)), np.diff(bounds))
-        earlier = flat < here
-        flat, owner = flat[earlier], owner[earlier]
-        order = np.argsort(flat, kind="stable")
-        is_left, is_right = (np.full(len(lists), -1) for _ in range(2))
-        is_left[left], is_right[right] = np.arange(len(left)), np.arange(len(right))
-        for together in np.split(owner[order], np.flatnonzero(np.diff(flat[order])) + 1):
-            a, b = is_left[together], is_right[together]
-            linked[np.ix_(a[a >= 0], b[b >= 0])] = False
+        # A pair that is together in several trees counts in the first of them.
+        codes = matrix(group["codes"], np.int32)
+        for earlier in codes[:, : group["tree"][0].as_py()].T:
+            linked &= earlier[left][:, None] != earlier[right][None]
         return links_table(group["id"].to_numpy(), group["copies"].to_numpy(), left, right, linked)
 
     return run
 
 
-def near_vectors(vectors: DataFrame, closeness: float = 0.98, trees: int = 6) -> DataFrame:
+def near_vectors(vectors: DataFrame, closeness: float = 0.98) -> DataFrame:
     """One row per vector (vec_id, embedding, label): its near-duplicates of the same label.
 
     Returns ``vec_id``, ``n_links`` (other vectors with cosine ``closeness`` or more),
@@ -154,11 +154,11 @@ def near_vectors(vectors: DataFrame, closeness: float = 0.98, trees: int = 6) ->
         "node",
     )
     points = distinct.drop("id").withColumnRenamed("node", "id")
-    held = materialize(leaves(points, closeness, trees).distinct())
-    sizes = materialize(held.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
-    own = held.groupBy("id").agg(F.collect_list("leaf").alias("all_leaves"))
-    full = held.join(sizes, "leaf").join(own, "id").join(points.select("id", "copies", "vector"), "id")
-    links = materialize(deal(full).groupBy("leaf", "low", "high").applyInArrow(_compare(closeness), LINKS_DDL))
+    leaf = ["part", "tree", "code"]
+    held = materialize(leaves(points, closeness))
+    sizes = held.groupBy(*leaf).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    full = held.join(sizes, leaf).join(points.select("id", "copies", "vector"), "id")
+    links = materialize(deal(full).groupBy(*leaf, "low", "high").applyInArrow(_compare(closeness), LINKS_DDL))
     counted = links.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links"))
     found = materialize(
         distinct.drop("vector").join(counted, "node", "left").join(smallest_ids(joined_up(links), distinct), "node", "left")

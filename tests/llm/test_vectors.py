@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from telemetra.llm import neighbours, vectors
 
@@ -78,3 +79,21 @@ def test_empty_tables(table):
     none = table.filter("vec_id < 0")
     assert vectors.near_vectors(none).count() == 0
     assert neighbours.nearest(none, none["vec_id"] % 20 == 0).count() == 0
+
+
+def test_vectors_stand_once_in_each_tree(spark, monkeypatch):
+    # So cheap a leaf makes trees deep on a small table.
+    monkeypatch.setattr(vectors, "LEAF_COST", 0)
+    monkeypatch.setattr(vectors, "VECTOR_COST", 1)
+    pick = np.random.default_rng(4)
+    centres = pick.normal(size=(1500, 16))
+    rows = np.concatenate([centres, centres + 0.15 * pick.normal(size=centres.shape)])
+    table = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    points = table.select(F.col("vec_id").alias("id"), F.lit(1).cast("long").alias("part"), F.col("embedding").alias("vector"))
+    forest = vectors.forests(points, 0.98).first()
+    assert forest["mask"] > 0 and vectors.leaves(points, 0.98).count() == len(rows) * forest["trees"]
+
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.98).sum(1) - 1
+    found = vectors.near_vectors(table).toPandas().set_index("vec_id").loc[range(len(rows))]
+    assert links.sum() > 1000 and (found["n_links"] == links).all()

@@ -18,47 +18,46 @@ def _object(value: Column) -> Column:
     return F.try_variant_get(value, "$", OBJECT)
 
 
-def _fits(value: Column, kind: Column, wanted: Column) -> Column:
-    """Whether a value of the given kind has the declared type."""
-    return (
-        F.when(wanted == "int", (kind == "BIGINT") & F.try_variant_get(value, "$", "int").isNotNull())
-        .when(wanted == "double", kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"))
-        .otherwise(kind == "STRING")
-    )
+def _kind(value: Column) -> Column:
+    """The type of a JSON value without what it holds, such as STRING or OBJECT; VOID for null."""
+    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+
+
+def _kinds(event: Column) -> Column:
+    """All that the outcomes of one event's declared fields depend on: a type for each field and enclosing object."""
+    kinds = []
+    for field in EVENT_SCHEMA.fields:
+        value = event[field.name]
+        kinds.append(_kind(value).alias(field.name))
+        for inner in field.dataType.fields if isinstance(field.dataType, T.StructType) else []:
+            found = _kind(F.try_variant_get(value, f"$.{inner.name}", "variant"))
+            if inner.dataType == T.IntegerType():
+                fits = F.try_variant_get(value, f"$.{inner.name}", "int").isNotNull()
+                found = F.when((found == "BIGINT") & fits, "INT").otherwise(found)
+            kinds.append(found.alias(f"{field.name}.{inner.name}"))
+    return F.struct(*kinds)
+
+
+_RIGHT = {"string": ["STRING"], "int": ["INT"], "double": ["BIGINT", "DOUBLE", "FLOAT", "DECIMAL"]}
 
 
-def _declared(event: Column) -> Column:
-    """(field, outcome) of each declared field of one event; each value is looked up and typed once."""
+def _declared(kinds: Column) -> Column:
+    """(field, outcome) of each declared field."""
 
-    def entry(name: str, wanted: T.DataType, value: Column, owner: Column) -> Column:
-        kind = F.schema_of_variant(value)
-        parts = {"field": F.lit(name), "wanted": F.lit(wanted.simpleString()), "value": value, "kind": kind, "owner": owner}
-        return F.struct(*[part.alias(key) for key, part in parts.items()])
+    def outcome(kind: Column, right: list[str]) -> Column:
+        return F.when(kind.isNull(), "missing").when(kind == "VOID", "null").when(~kind.isin(right), "mistyped")
 
-    entries = []
+    found = []
     for field in EVENT_SCHEMA.fields:
-        value = event[field.name]
+        kind = kinds.getField(field.name)
         if not isinstance(field.dataType, T.StructType):
-            entries.append(entry(field.name, field.dataType, value, F.lit(None).cast("string")))
+            found.append((field.name, outcome(kind, _RIGHT[field.dataType.simpleString()])))
             continue
-        within = _object(value)
-        owner = (
-            F.when(value.isNull(), F.lit("missing"))
-            .when(F.is_variant_null(value), F.lit("null"))
-            .when(within.isNull(), F.lit("mistyped"))
-        )
-        entries += [entry(f"{field.name}.{inner.name}", inner.dataType, within[inner.name], owner) for inner in field.dataType.fields]
-
-    def outcome(e: Column) -> Column:
-        return (
-            F.when(e["owner"].isNotNull(), e["owner"])
-            .when(e["value"].isNull(), F.lit("missing"))
-            .when(F.is_variant_null(e["value"]), F.lit("null"))
-            .when(_fits(e["value"], e["kind"], e["wanted"]), F.lit("ok"))
-            .otherwise(F.lit("mistyped"))
-        )
-
-    return F.transform(F.array(*entries), lambda e: F.struct(e["field"].alias("field"), outcome(e).alias("outcome")))
+        for inner in field.dataType.fields:
+            path = f"{field.name}.{inner.name}"
+            own = outcome(kinds.getField(path), _RIGHT[inner.dataType.simpleString()])
+            found.append((path, F.coalesce(outcome(kind, ["OBJECT"]), own)))
+    return F.array(*[F.struct(F.lit(name).alias("field"), F.coalesce(wrong, F.lit("ok")).alias("outcome")) for name, wrong in found])
 
 
 def schema_report(messages: DataFrame) -> DataFrame:
@@ -74,11 +73,12 @@ def schema_report(messages: DataFrame) -> DataFrame:
     # The explode keeps later steps from parsing the payload again.
     objects = messages.select(F.explode(event).alias("event")).where("event IS NOT NULL")
     known = F.array(*[F.lit(name) for name in EVENT_SCHEMA.fieldNames()])
-    unknown = F.transform(
-        F.array_except(F.map_keys("event"), known), lambda key: F.struct(key.alias("field"), F.lit("undeclared").alias("outcome"))
-    )
+    unknown = F.array_sort(F.array_except(F.map_keys("event"), known))
+    # Few events differ in these, so outcomes are told once for all events that are alike.
+    alike = objects.groupBy(_kinds(F.col("event")).alias("kinds"), unknown.alias("unknown")).agg(F.count(F.lit(1)).alias("messages"))
+    undeclared = F.transform("unknown", lambda key: F.struct(key.alias("field"), F.lit("undeclared").alias("outcome")))
     return (
-        objects.select(F.explode(F.concat(_declared(F.col("event")), unknown)).alias("o"))
+        alike.select(F.explode(F.concat(_declared(F.col("kinds")), undeclared)).alias("o"), "messages")
         .groupBy("o.field", "o.outcome")
-        .agg(F.count(F.lit(1)).alias("messages"))
+        .agg(F.sum("messages").alias("messages"))
     )

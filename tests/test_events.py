@@ -152,3 +152,20 @@ def test_text_after_an_object_makes_a_payload_unreadable(spark):
     assert all(r[name] is None for r in bronze[2:] for name in EVENT_COLUMNS)
     assert {r["reason"] for r in quarantine(table).collect()} == {"unparseable"}
     assert schema_report(table).where("field = 'event_id'").first()["messages"] == 2
+
+
+def test_events_alike_are_counted_before_their_fields(spark):
+    payloads = ['{"event_id": "a", "metrics": {"latency_ms": %d, "value": 1.5}, "more": %d}' % (n, n) for n in range(50)]
+    payloads += ['{"event_id": 1, "metrics": {"latency_ms": 3000000000, "value": null}}', '{"metrics": 7}']
+    messages = spark.createDataFrame([(p.encode(),) for p in payloads], "value binary")
+    report = schema_report(messages)
+    found = {(r["field"], r["outcome"]): r["messages"] for r in report.collect()}
+    fields = ("event_id", "metrics.latency_ms", "metrics.value", "more")
+    assert {k: n for k, n in found.items() if k[0] in fields} == {
+        ("event_id", "ok"): 50, ("event_id", "mistyped"): 1, ("event_id", "missing"): 1,
+        ("metrics.latency_ms", "ok"): 50, ("metrics.latency_ms", "mistyped"): 2,
+        ("metrics.value", "ok"): 50, ("metrics.value", "null"): 1, ("metrics.value", "mistyped"): 1,
+        ("more", "undeclared"): 50,
+    }
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2 and plan.rindex("Aggregate [") > plan.index("Generate explode")

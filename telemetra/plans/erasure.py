@@ -84,7 +84,7 @@ def _erase_from_metrics(spark: SparkSession, layers: StoredLayers, remaining: Da
     days = _partitions(hours.select(hourly_store.day_id(F.col("window_start")).alias("day")), "day")
     stored = layers.hourly.read(spark, hourly_store.STORED_SCHEMA).where(F.col(hourly_store.DAY_PARTITION).isin([d for d, in days]))
     rebuilt = hourly_store.with_partition(_among(stored, hours, "left_anti")).unionByName(hourly_store.with_partition(fresh_hours))
-    swap_partitions(spark, layers.hourly, stored.schema, days, rebuilt)
+    swap_partitions(spark, layers.hourly, stored.schema, days, materialize(rebuilt))
 
 
 def erase_users(spark: SparkSession, layers: StoredLayers, users: Sequence[str]) -> None:
@@ -113,7 +113,7 @@ def erase_users(spark: SparkSession, layers: StoredLayers, users: Sequence[str])
         others = silver.where(F.col(EVENT_DATE).isin([d for d, in days]) & ~theirs)
         # An interrupted run may have stored some of the revealed events already.
         others = others.join(revealed.select("event_id"), "event_id", "left_anti")
-        remaining = materialize(others.unionByName(revealed).select(*EVENT_TABLE_SCHEMA.fieldNames()))
+        remaining = others.unionByName(revealed).select(*EVENT_TABLE_SCHEMA.fieldNames())
         _erase_from_metrics(spark, layers, remaining, touched.drop(EVENT_DATE))
         swap_partitions(spark, layers.silver, EVENT_TABLE_SCHEMA, days, remaining)
 

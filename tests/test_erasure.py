@@ -74,3 +74,20 @@ def test_tables_that_a_stream_writes_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="a stream writes"):
         erasure.erase_users(spark, layers, ["gone"])
     assert [sorted(map(repr, read_events(spark, t, BRONZE_SCHEMA).select(*BRONZE_SCHEMA.fieldNames()).collect())) for t in (layers.bronze, layers.silver)] == before
+
+
+def test_events_that_stay_are_not_stored_a_second_time(spark, tmp_path, monkeypatch):
+    layers = _layers(spark, tmp_path)
+    frame, stored = type(layers.bronze.read(spark)), []
+    checkpoint = frame.checkpoint
+
+    def counted(df, *args, **kwargs):
+        kept = checkpoint(df, *args, **kwargs)
+        if "event_id" in kept.columns:
+            stored.extend(r["event_id"] for r in kept.collect())
+        return kept
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    erasure.erase_users(spark, layers, ["gone"])
+    # Only the event that an erased one had hidden.
+    assert stored == ["a"]

@@ -27,6 +27,9 @@ from telemetra.sources.tables import EVENT_DATE, Table, swap_partitions
 
 EVENT_TABLE_SCHEMA = T.StructType([*BRONZE_SCHEMA.fields, T.StructField(EVENT_DATE, T.DateType())])
 
+#: Up to so many erased events are sent to every task instead of shuffling all of bronze to meet them.
+FEW_EVENTS = 500_000
+
 
 @dataclass(frozen=True)
 class StoredLayers:
@@ -105,7 +108,10 @@ def erase_users(spark: SparkSession, layers: StoredLayers, users: Sequence[str])
     bronze = layers.bronze.read(spark, bronze_schema).select(*EVENT_TABLE_SCHEMA.fieldNames())
 
     gone = silver.where(theirs)
-    revealed = materialize(refine_silver(bronze.where(~theirs).join(gone.select("event_id"), "event_id", "left_semi")))
+    ids = gone.select("event_id")
+    if ids.count() <= FEW_EVENTS:
+        ids = F.broadcast(ids)
+    revealed = materialize(refine_silver(bronze.where(~theirs).join(ids, "event_id", "left_semi")))
     place = [EVENT_DATE, epoch_bucket(F.col("event_time"), 60).alias("window_start"), "feature", "region"]
     touched = materialize(gone.select(*place).unionByName(revealed.select(*place)).distinct())
     days = _partitions(touched, EVENT_DATE)

@@ -91,3 +91,24 @@ def test_events_that_stay_are_not_stored_a_second_time(spark, tmp_path, monkeypa
     erasure.erase_users(spark, layers, ["gone"])
     # Only the event that an erased one had hidden.
     assert stored == ["a"]
+
+
+@pytest.mark.parametrize("few, joins", [(500_000, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_few_erased_events_do_not_shuffle_bronze(spark, tmp_path, monkeypatch, few, joins):
+    layers, plans = _layers(spark, tmp_path), []
+    materialize = erasure.materialize
+
+    def explained(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(erasure, "materialize", explained)
+    monkeypatch.setattr(erasure, "FEW_EVENTS", few)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        erasure.erase_users(spark, layers, ["gone"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert joins in plans[0]
+    assert [len(t) for t in _state(spark, layers)] == [6, 4, 3, 3, 1]

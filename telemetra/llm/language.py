@@ -8,18 +8,23 @@ context and the parent's probability of its dish, and the tables drawn are avera
 
 Counts of words and pairs cover every training text and stay in distributed tables, as do
 the tables of all restaurants. Only the most frequent words and pairs, whose number is
-bounded, travel with each task; texts are joined with the values of all others.
+bounded, travel with each task. All others are dealt into parts by their code, and texts
+ask each part for the values they need. Pairs and questions travel as packed arrays, many
+to a row, which takes a fraction of the memory, disk and time of a row for each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from telemetra.llm.tables import read, shuffles_removed, stored
 from telemetra.llm.words import Words, scramble, words
@@ -33,7 +38,16 @@ STRENGTH = 1.0
 SWEEPS = 2
 DRAWS = 4
 END = np.uint64(0xE4D0F7E871234567)
-_FLUSH = 1 << 22
+#: Tokens that a task gathers before it writes what it has counted or wants to know.
+_FLUSH = 1 << 20
+#: Texts whose questions travel together; they are told apart by 16 bits.
+_TEXTS = 1 << 15
+#: Training tokens for each part of the pairs.
+_PART_TOKENS = 1 << 19
+_PAIR_MASK = np.uint64((1 << 2 * _PLACE_BITS) - 1)
+_PLACE_MASK = np.uint64((1 << _PLACE_BITS) - 1)
+_ODD = 0x9E3779B97F4A7C15 & (1 << 2 * _PLACE_BITS) - 1
+_EVEN_OUT, _UNDO = np.uint64(_ODD), np.uint64(pow(_ODD, -1, 1 << 2 * _PLACE_BITS))
 _SIGN = -(1 << 63)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -65,32 +79,49 @@ def _named(common: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _pair_code(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One number for each pair of names: both places for common words, which shuffles small, else a hash."""
-    small = np.uint64(1 << _PLACE_BITS)
-    return np.where((before < small) & (word < small), before << np.uint64(_PLACE_BITS) | word, scramble(scramble(before + _MIX) + word))
+    """A number of 40 bits for each pair of common words, evenly spread; ``_pair_of`` takes it apart."""
+    x = (before << np.uint64(_PLACE_BITS) | word) * _EVEN_OUT & _PAIR_MASK
+    return (x ^ x >> np.uint64(_PLACE_BITS)) * _EVEN_OUT & _PAIR_MASK
 
 
-def _tallied(batches: Iterator[pa.RecordBatch], columns, names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Counts of the distinct rows of ``columns(part)``, written whenever many have gathered.
+def _pair_of(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    x = code * _UNDO & _PAIR_MASK
+    x = (x ^ x >> np.uint64(_PLACE_BITS)) * _UNDO & _PAIR_MASK
+    return (x >> np.uint64(_PLACE_BITS)).astype(np.int64), (x & _PLACE_MASK).astype(np.int64)
+
+
+def _rare_code(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A hash for each pair of names of which one is not common."""
+    return scramble(scramble(before + _MIX) + word)
+
+
+def _packed(part: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """``part``, sorted, once each, and the values of every column in it as one binary value."""
+    edge = np.r_[np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
+    arrays = [pa.array(part[edge[:-1]].astype(np.int32))]
+    for values in columns:
+        size = values.itemsize if len(values) else 0
+        buffers = [None, pa.py_buffer((edge * size).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))]
+        arrays.append(pa.Array.from_buffers(pa.binary(), len(edge) - 1, buffers))
+    return arrays
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-    The first column is a hash that tells rows apart; it is left out where others follow.
-    """
 
-    def tally(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        code, *others = (np.concatenate(column) for column in zip(*held, strict=True))
-        if others:
-            _, first, counts = np.unique(code, return_index=True, return_counts=True)
-            values = [column[first] for column in others]
-        else:
-            code, counts = np.unique(code, return_counts=True)
-            values = [code]
-        return pa.RecordBatch.from_arrays([*(pa.array(v.view(np.int64)) for v in values), pa.array(counts)], [*names, "n"])
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``code`` and ``n`` of the distinct tokens, written whenever many have gathered."""
+
+    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
+        code, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n)], ["code", "n"])
 
     held, size = [], 0
     for batch in batches:
         for part in words(batch["text"], lower=True):
-            held.append(columns(part))
-            size += len(held[-1][0])
+            held.append(_stream(part)[1])
+            size += len(held[-1])
             if size >= _FLUSH:
                 yield tally(held)
                 held, size = [], 0
@@ -98,6 +129,101 @@ def _tallied(batches: Iterator[pa.RecordBatch], columns, names: list[str]) -> It
         yield tally(held)
 
 
+@dataclass(frozen=True)
+class Parts:
+    """Pairs dealt into ``1 << bits`` parts of common words and as many of others, by their code.
+
+    Rows have ``part``, ``codes`` (of common pairs, 32 bits that tell them apart within the
+    part; of others, the name before), ``words`` (of others, the name) and ``n``, packed.
+    """
+
+    bits: int
+    schema = "part int, codes binary, words binary, n binary"
+
+    def of_common(self, code: np.ndarray) -> np.ndarray:
+        return (code >> np.uint64(2 * _PLACE_BITS - self.bits)).astype(np.int64)
+
+    def of_others(self, code: np.ndarray) -> np.ndarray:
+        return (code >> np.uint64(64 - self.bits)).astype(np.int64) + (1 << self.bits)
+
+    def codes(self, part: int, low: np.ndarray) -> np.ndarray:
+        """Whole codes of common pairs."""
+        start = np.uint64(part << 2 * _PLACE_BITS - self.bits)
+        return start | low & np.uint64((1 << 2 * _PLACE_BITS - self.bits) - 1)
+
+    def common_rows(self, code: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        none = np.zeros(0, np.uint64)
+        return pa.RecordBatch.from_arrays(_packed(self.of_common(code), code.astype(np.uint32), none, n.astype(np.int64)), _PACKED)
+
+    def other_rows(self, before: np.ndarray, word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        """Rows of the distinct pairs; ``n`` of repeated ones is added up."""
+        code = _rare_code(before, word)
+        order = np.argsort(code)
+        first = np.flatnonzero(np.r_[True, np.diff(code[order]) != 0][: len(code)])
+        total = np.add.reduceat(n[order], first) if len(first) else n
+        kept = order[first]
+        return pa.RecordBatch.from_arrays(_packed(self.of_others(code[kept]), before[kept], word[kept], total), _PACKED)
+
+    def count(self, texts: DataFrame, common: np.ndarray) -> DataFrame:
+        """All pairs of words in ``texts``, each in one row."""
+
+        def tally(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            code, before, word = (np.concatenate(column) for column in zip(*held, strict=True))
+            yield self.common_rows(*np.unique(code, return_counts=True))
+            yield self.other_rows(before, word, np.ones(len(word), np.int64))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, size = [], 0
+            for batch in batches:
+                for part in words(batch["text"], lower=True):
+                    _, word, before = _named(common, _stream(part)[1])
+                    both = (word | before) >> np.uint64(63) == 0
+                    held.append((_pair_code(before[both], word[both]), before[~both], word[~both]))
+                    size += len(word)
+                    if size >= _FLUSH:
+                        yield from tally(held)
+                        held, size = [], 0
+            if held:
+                yield from tally(held)
+
+        def merge(table: pa.Table) -> pa.Table:
+            part, n = table["part"][0].as_py(), _unpacked(table["n"], np.int64)
+            if part >> self.bits:
+                rows = self.other_rows(_unpacked(table["codes"], np.uint64), _unpacked(table["words"], np.uint64), n)
+            else:
+                code = self.codes(part, _unpacked(table["codes"], np.uint32).astype(np.uint64))
+                order = np.argsort(code)
+                code = code[order]
+                first = np.flatnonzero(np.r_[True, np.diff(code) != 0])
+                rows = self.common_rows(code[first], np.add.reduceat(n[order], first))
+            return pa.Table.from_batches([rows])
+
+        return texts.mapInArrow(run, self.schema).groupBy("part").applyInArrow(merge, self.schema)
+
+    def others(self, pairs: DataFrame) -> DataFrame:
+        """``before``, ``word``, ``n`` of each pair that has a word which is not common."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                columns = [pa.array(_unpacked(batch[name], np.int64)) for name in ("codes", "words", "n")]
+                yield pa.RecordBatch.from_arrays(columns, ["before", "word", "n"])
+
+        return pairs.filter(F.col("part") >= 1 << self.bits).mapInArrow(run, "before long, word long, n long")
+
+    def common(self, pairs: DataFrame) -> DataFrame:
+        return pairs.filter(F.col("part") < 1 << self.bits)
+
+    def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(part, codes, n) of each row of common pairs."""
+        for batch in batches:
+            for part, codes, n in zip(batch["part"].to_pylist(), batch["codes"], batch["n"], strict=True):
+                low = np.frombuffer(codes.as_buffer(), np.uint32).astype(np.uint64)
+                yield part, self.codes(part, low), np.frombuffer(n.as_buffer(), np.int64)
+
+
+_PACKED = ["part", "codes", "words", "n"]
+
+
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, generator: np.random.Generator) -> np.ndarray:
     """Tables that the customers of each dish take, one joining after the other.
 
@@ -175,12 +301,15 @@ class LanguageModel:
     common: np.ndarray  # hashes of common words, sorted
     base: np.ndarray  # their log10 (count + 1)
     word: np.ndarray  # what each adds to the score
-    pairs: np.ndarray  # codes of common pairs, sorted
+    pairs: np.ndarray  # codes of frequent pairs, sorted
     gain: np.ndarray  # what each adds to the score
     unseen: float  # what a word adds that no training text holds
     tokens: int
     vocabulary: int
-    others: DataFrame  # ``code``, ``base``, ``model``, ``known`` of all other words and pairs
+    parts: Parts
+    seating: Seating  # of pairs of common words
+    others: DataFrame  # packed values of all others: ``part``, ``codes``, ``gains`` and ``n`` of words;
+    # for pairs of common words ``gains`` holds the guests who share a table with others
 
 
 def _counts_of_counts(table: DataFrame, column: str) -> dict[int, int]:
@@ -213,20 +342,26 @@ def _tables_of(pairs: DataFrame, tables: Column) -> DataFrame:
     return pairs.select(F.inline(sides)).groupBy("name").agg(F.sum("crowd").alias("crowd"), F.sum("sent").alias("sent"))
 
 
-def _with_pull(pairs: DataFrame, restaurants: DataFrame, parent: Parent, discount: float) -> DataFrame:
+def _with_pull(pairs: DataFrame, restaurants: DataFrame, parent: Parent, seating: Seating) -> DataFrame:
     """``pairs`` with ``pull``, the weight of a new table for the pair's dish in its context.
 
-    Common words, which can stand in a large share of the pairs, are at most ``COMMON`` and
-    broadcast; the others meet their pairs in a shuffle, where none of them is large.
+    Tasks hold the values of common words, which can stand in a large share of the pairs;
+    the others meet their pairs in a shuffle, where none of them is large.
     """
     sides = {
-        "before": (STRENGTH + discount * F.col("crowd")).alias("open"),
-        "word": parent.chance(F.round("sent").cast("long")).alias("chance"),
+        "before": ("open", STRENGTH + seating.discount * F.col("crowd"), seating.open),
+        "word": ("chance", parent.chance(_guests("sent")), seating.chance),
     }
-    for key, value in sides.items():
-        few = F.broadcast(restaurants.filter("name >= 0").select(F.col("name").alias(key), value))
-        many = restaurants.filter("name < 0").select(F.col("name").alias(key), value)
-        pairs = pairs.filter(F.col(key) >= 0).join(few, key).unionByName(pairs.filter(F.col(key) < 0).join(many, key))
+    for key, (name, value, common) in sides.items():
+
+        def take(batches: Iterator[pa.RecordBatch], key=key, name=name, common=common) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                taken = pa.array(common[batch[key].to_numpy()].astype(np.float64))
+                yield pa.RecordBatch.from_arrays([*batch.columns, taken], [*batch.schema.names, name])
+
+        few = pairs.filter(F.col(key) >= 0).mapInArrow(take, StructType([*pairs.schema.fields, StructField(name, DoubleType())]))
+        many = restaurants.filter("name < 0").select(F.col("name").alias(key), value.alias(name))
+        pairs = few.unionByName(pairs.filter(F.col(key) < 0).join(many, key))
     return pairs.withColumn("pull", F.col("open") * F.col("chance")).drop("open", "chance")
 
 
@@ -235,14 +370,82 @@ def _seated(pairs: DataFrame, discount: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, pull = (np.tile(batch[name].to_numpy(), DRAWS) for name in ("n", "pull"))
-            generator = np.random.default_rng(int(n.sum()) + len(n))
-            tables = seat(n, pull, discount, generator).reshape(DRAWS, -1).mean(0)
+            n, pull = (batch[name].to_numpy() for name in ("n", "pull"))
+            tables = _mean_tables(n, pull, discount, int(n.sum()) + len(n))
             yield pa.RecordBatch.from_arrays([batch["before"], batch["word"], batch["n"], pa.array(tables)], ["before", "word", "n", "tables"])
 
     return pairs.select("before", "word", "n", "pull").mapInArrow(run, "before long, word long, n long, tables double")
 
 
+def _mean_tables(n: np.ndarray, pull: np.ndarray, discount: float, seed: int) -> np.ndarray:
+    generator = np.random.default_rng(seed)
+    return seat(np.tile(n, DRAWS), np.tile(pull, DRAWS), discount, generator).reshape(DRAWS, -1).mean(0)
+
+
+@dataclass(frozen=True)
+class Seating:
+    """How the pairs of common words are seated: repeatable, so that no task has to store it."""
+
+    open: np.ndarray  # weight of a new table in each word's own restaurant
+    chance: np.ndarray  # probability of each word in the parent restaurant
+    discount: float
+    frequent: int  # pairs seen so often are seated apart from the others
+
+    def pull(self, code: np.ndarray) -> np.ndarray:
+        before, word = _pair_of(code)
+        return self.open[before].astype(np.float64) * self.chance[word]
+
+    def seated(self, part: int, code: np.ndarray, n: np.ndarray, often: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(code, n, tables) of the frequent pairs of a part, or of all others.
+
+        One customer takes one table; only pairs seen more than once are seated by chance.
+        """
+        kept = (n >= self.frequent) == often
+        code, n = code[kept], n[kept]
+        tables, more = np.ones(len(n)), n > 1
+        tables[more] = _mean_tables(n[more], self.pull(code[more]), self.discount, 2 * part + often)
+        return code, n, tables
+
+
+def _seating(restaurants: DataFrame, parent: Parent, discount: float, size: int, frequent: int) -> Seating:
+    held = restaurants.filter("name >= 0").select("name", "crowd", parent.chance(F.round("sent").cast("long")).alias("chance")).toArrow()
+    opens, chance = np.full(size, STRENGTH), np.zeros(size)
+    opens[held["name"].to_numpy()] += discount * held["crowd"].to_numpy()
+    chance[held["name"].to_numpy()] = held["chance"].to_numpy()
+    return Seating(opens.astype(np.float32), chance.astype(np.float32), discount, frequent)
+
+
+def _common_tables(pairs: DataFrame, parts: Parts, size: int, seating: Seating | None) -> DataFrame:
+    """``_tables_of`` for pairs of common words, with one table each where there is no ``seating``.
+
+    Each task adds up its pairs and writes the sums in stretches of words.
+    """
+    stretch = 1 << 14
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crowd, sent = np.zeros(size), np.zeros(size)
+        for part, code, n in parts.read(batches):
+            for code, _, tables in [seating.seated(part, code, n, often) for often in (False, True)] if seating else [(code, n, None)]:
+                before, word = _pair_of(code)
+                crowd += np.bincount(before, tables, size)
+                sent += np.bincount(word, tables, size)
+        if crowd.any():
+            place = np.arange(size) // stretch
+            yield pa.RecordBatch.from_arrays(_packed(place, crowd.astype(np.float32), sent.astype(np.float32)), ["at", "crowd", "sent"])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, *sides in zip(batch["at"].to_pylist(), batch["crowd"], batch["sent"], strict=True):
+                sums[at] = sums.get(at, 0.0) + np.array([np.frombuffer(x.as_buffer(), np.float32) for x in sides], np.float64)
+        for at, (crowd, sent) in sums.items():
+            names = np.arange(len(crowd)) + at * stretch
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(crowd), pa.array(sent)], ["name", "crowd", "sent"])
+
+    added = parts.common(pairs).mapInArrow(add, "at int, crowd binary, sent binary")
+    return added.repartition("at").mapInArrow(total, "name long, crowd double, sent double")
+
+
 def train(docs: DataFrame) -> LanguageModel:
     """Fit the model on all texts of ``docs``; null texts count as empty."""
     with shuffles_removed(docs.sparkSession):
@@ -251,72 +454,93 @@ def train(docs: DataFrame) -> LanguageModel:
 
 def _trained(docs: DataFrame) -> LanguageModel:
     texts = docs.select("text")
-
-    def word_counts(batches):
-        return _tallied(batches, lambda part: _stream(part)[1:], ["code"])
-
-    vocabulary = stored(texts.mapInArrow(word_counts, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
+    vocabulary = stored(texts.mapInArrow(_word_counts, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
     shape = _counts_of_counts(vocabulary, "n")
-    least = _least(shape, COMMON)
+    tokens, least = int(sum(n * rows for n, rows in shape.items())), _least(shape, COMMON)
     top = vocabulary.filter(F.col("n") >= least).toArrow()
     common, count = top["code"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(common)
     common, count = common[order], count[order]
+    size = len(common)
 
-    def pair_counts(batches):
-        def columns(part):
-            _, word, before = _named(common, _stream(part)[1])
-            return _pair_code(before, word), before, word
+    parts = Parts(max(8, (tokens // _PART_TOKENS).bit_length()))
+    pairs = stored(parts.count(texts, common))
+    others = parts.others(pairs)
 
-        return _tallied(batches, columns, ["before", "word"])
+    def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, rows = np.unique(_unpacked(batch["n"], np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(n), pa.array(rows)], ["n", "rows"])
 
-    pairs = stored(
-        texts.mapInArrow(pair_counts, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
-    )
-    pair_shape = _counts_of_counts(pairs, "n")
-    discount = discount_of(pair_shape)
+    pair_shape = {r["n"]: r["rows"] for r in pairs.mapInArrow(shapes, "n long, rows long").groupBy("n").agg(F.sum("rows").alias("rows")).collect()}
+    discount, frequent = discount_of(pair_shape), _least(pair_shape, COMMON_PAIRS)
+
+    def summed(*tables: DataFrame) -> DataFrame:
+        every = reduce(DataFrame.unionByName, tables)
+        return stored(every.groupBy("name").agg(F.sum("crowd").alias("crowd"), F.sum("sent").alias("sent")))
 
-    # One customer takes one table; only pairs seen more than once are seated by chance.
-    first = restaurants = stored(_tables_of(pairs, F.lit(1.0)))
-    parent = fit_parent(_counts_of_counts(first.select(_guests("sent")), "sent"))
+    first = stored(_tables_of(others, F.lit(1.0)))
+    restaurants = summed(first, _common_tables(pairs, parts, size, None))
+    parent = fit_parent(_counts_of_counts(restaurants.select(_guests("sent")), "sent"))
     for _ in range(SWEEPS):
-        seated = stored(_seated(_with_pull(pairs.filter("n > 1"), restaurants, parent, discount), discount))
+        seating = _seating(restaurants, parent, discount, size, frequent)
+        seated = stored(_seated(_with_pull(others.filter("n > 1"), restaurants, parent, seating), discount))
         more = _tables_of(seated.filter("tables > 1"), F.col("tables") - 1)
-        restaurants = stored(first.unionByName(more).groupBy("name").agg(F.sum("crowd").alias("crowd"), F.sum("sent").alias("sent")))
+        restaurants = summed(first, more, _common_tables(pairs, parts, size, seating))
         parent = fit_parent(_counts_of_counts(restaurants.select(_guests("sent")), "sent"))
 
+    final = _seating(restaurants, parent, discount, size, frequent)
     unseen = float(np.log10(parent.new / parent.total))
+    word = np.log10(final.open.astype(np.float64) / (STRENGTH + count)) + np.log10(final.chance.astype(np.float64)) - unseen
     opens, chance = STRENGTH + discount * F.col("crowd"), F.log10(parent.chance(_guests("sent"))) - unseen
-    held = restaurants.filter("name >= 0").select("name", F.log10(opens).alias("opens"), chance.alias("chance")).toArrow()
-    word = np.zeros(len(common))
-    word[held["name"].to_numpy()] = held["opens"].to_numpy() + held["chance"].to_numpy()
     rare = vocabulary.filter(F.col("n") < least).select(F.col("code").bitwiseOR(F.lit(_SIGN)).alias("name"), "n")
     rare = rare.join(restaurants.filter("name < 0"), "name").select(
-        F.col("name").alias("code"), F.log10(F.col("n") + 1.0).alias("base"),
-        (F.log10(opens / (STRENGTH + F.col("n"))) + chance).cast("float").alias("model"), F.lit(1).alias("known"),
+        F.lit(0).cast("long").alias("before"), F.col("name").alias("word"), (F.log10(opens / (STRENGTH + F.col("n"))) + chance).alias("gain"), "n"
     )
-    alone = pairs.filter("n = 1").withColumn("tables", F.lit(1.0))
     gain = F.log10(1 + (F.col("n") - discount * F.col("tables")) / F.col("pull"))
-
-    def gains(condition: Column) -> DataFrame:
-        some = seated.unionByName(alone).filter(condition)
-        return _with_pull(some, restaurants, parent, discount).select("before", "word", gain.alias("model"))
-
-    frequent = _least(pair_shape, COMMON_PAIRS)
-    top = gains(F.col("n") >= frequent).toArrow()
-    code = _pair_code(top["before"].to_numpy().view(np.uint64), top["word"].to_numpy().view(np.uint64))
-    order = np.argsort(code)
-
-    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    some = seated.unionByName(others.filter("n = 1").withColumn("tables", F.lit(1.0)))
+    some = _with_pull(some, restaurants, parent, final).select("before", "word", gain.alias("gain"), F.lit(0).cast("long").alias("n"))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+            table = pa.Table.from_batches(held)
+            before, name = (table[x].to_numpy().view(np.uint64) for x in ("before", "word"))
+            n = table["n"].to_numpy()
+            code = np.where(n > 0, scramble(name), _rare_code(before, name))
+            order = np.argsort(code)
+            columns = code[order], table["gain"].to_numpy()[order].astype(np.float32), n[order]
+            return pa.RecordBatch.from_arrays(_packed(parts.of_others(columns[0]), *columns), ["part", "codes", "gains", "n"])
+
+        held, size = [], 0
         for batch in batches:
-            names = (batch[name].to_numpy().view(np.uint64) for name in ("before", "word"))
-            yield pa.RecordBatch.from_arrays([pa.array(_pair_code(*names).view(np.int64)), batch["model"].cast(pa.float32())], ["code", "model"])
-
-    others = gains(F.col("n") < frequent).mapInArrow(coded, "code long, model float")
+            held.append(batch)
+            size += len(batch)
+            if size >= _FLUSH:
+                yield rows(held)
+                held, size = [], 0
+        if size:
+            yield rows(held)
+
+    def top_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, code, n in parts.read(batches):
+            code, n, tables = seating.seated(part, code, n, True)
+            gain = np.log10(1 + (n - discount * tables) / final.pull(code)).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(gain)], ["code", "gain"])
+
+    def other_guests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, code, n in parts.read(batches):
+            code, n, tables = seating.seated(part, code, n, False)
+            guests = (n - discount * tables).astype(np.float32)
+            columns = _packed(np.full(len(code), part), code.astype(np.uint32), guests, np.zeros(0, np.int64))
+            yield pa.RecordBatch.from_arrays(columns, ["part", "codes", "gains", "n"])
+
+    top = parts.common(pairs).mapInArrow(top_gains, "code long, gain float").toArrow()
+    code = top["code"].to_numpy().view(np.uint64)
+    order = np.argsort(code)
+    values = "part int, codes binary, gains binary, n binary"
     return LanguageModel(
-        common, np.log10(count + 1.0), word - np.log10(STRENGTH + count), code[order], top["model"].to_numpy()[order], unseen,
-        int(sum(n * rows for n, rows in shape.items())), int(sum(shape.values())),
-        rare.unionByName(others.select("code", F.lit(0.0).alias("base"), "model", F.lit(0).alias("known"))),
+        common, np.log10(count + 1.0), word, code[order], top["gain"].to_numpy()[order], unseen, tokens, int(sum(shape.values())), parts, final,
+        parts.common(pairs).mapInArrow(other_guests, values).unionByName(stored(rare.unionByName(some).mapInArrow(packed, values))),
     )
 
 
@@ -330,49 +554,117 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     floor = float(np.log10(float(model.tokens + model.vocabulary + 1)))
     common, log_count, of_word, pairs, gain, unseen = model.common, model.base, model.word, model.pairs, model.gain, model.unseen
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in words(batch["text"], lower=True):
-                row, token = _stream(part)
-                place, word, before = _named(common, token)
-                pair = _pair_code(before, word)
-                held = _places(pairs, pair)
-                known, met = place >= 0, held >= 0
-                tokens = np.bincount(row, minlength=part.rows)
-                base = np.bincount(row[known], log_count[place[known]], part.rows) - tokens * floor
-                of_model = np.bincount(row[known], of_word[place[known]], part.rows) + tokens * unseen
-                of_model = of_model + np.bincount(row[met], gain[held[met]], part.rows)
-                # A code of its own begins the list of each text and carries what is known already.
-                own = batch["row"].slice(part.first_row, part.rows)
-                codes = np.r_[scramble(own.to_numpy().view(np.uint64) ^ END), word[~known], pair[~met]]
-                owner = np.r_[np.arange(part.rows), row[~known], row[~met]]
-                order = np.argsort(owner, kind="stable")
-                offsets = np.r_[0, np.cumsum(np.bincount(owner, minlength=part.rows))].astype(np.int32)
+    parts, seating, tokens_trained = model.parts, model.seating, model.tokens
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What is known of each text, and its questions to the parts, for some texts at a time."""
+
+        def rows(known: list[np.ndarray], asked: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+            texts = np.concatenate(known, 1)
+            some, code, owner = (np.concatenate(column) for column in zip(*asked, strict=True))
+            some.sort()
+            pair, group = some >> np.uint64(16), texts[0, 0]
+            held = _places(pairs, pair)
+            met = held >= 0
+            texts[6] = (texts[6].view(np.float64) + np.bincount(some[met].astype(np.uint16), gain[held[met]], texts.shape[1])).view(np.int64)
+            some, pair, order = some[~met], pair[~met], np.argsort(code)
+            code, owner = code[order], owner[order]
+            for kind, columns in (
+                (2, _packed(np.full(texts.size, group % (1 << parts.bits)), texts.ravel(), np.zeros(0, np.uint16))),
+                (1, _packed(parts.of_common(pair), pair.astype(np.uint32), some.astype(np.uint16))),
+                (1, _packed(parts.of_others(code), code, owner.astype(np.uint16))),
+            ):
+                size = len(columns[0])
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        own, batch["doc_id"].slice(part.first_row, part.rows), pa.array(tokens),
-                        pa.array(np.bincount(row[known], minlength=part.rows)), pa.array(base), pa.array(of_model),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes[order].view(np.int64))),
-                    ],
-                    ["row", "doc_id", "n_tokens", "n_common", "base", "model", "codes"],
+                    [columns[0], pa.array(np.full(size, kind, np.int32)), pa.array(np.full(size, group)), *columns[1:], pa.array([b""] * size, pa.binary())],
+                    ["part", "kind", "group", "codes", "gains", "n"],
                 )
 
-    begun = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "row long, doc_id long, n_tokens long, n_common long, base double, model double, codes array<long>"
-    )
-    carried = F.struct("doc_id", "n_tokens", "n_common", "base", "model")
-    spread = begun.select("row", carried.alias("text"), F.posexplode("codes").alias("at", "code"))
-    spread = spread.select("row", "code", F.when(F.col("at") == 0, F.col("text")).alias("text"))
-    # Common words and pairs are scored already, so nothing that is left has a large share of the rows.
-    summed = spread.join(model.others, "code", "left").groupBy("row").agg(
-        F.max("text.doc_id").alias("doc_id"), F.max("text.n_tokens").alias("n_tokens"),
-        (F.max("text.n_common") + F.coalesce(F.sum("known"), F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.max("text.base") + F.coalesce(F.sum("base"), F.lit(0.0))).alias("base_score"),
-        (F.max("text.model") + F.coalesce(F.sum("model"), F.lit(0.0))).alias("score"),
+        known, asked, texts, size = [], [], 0, 0
+        for whole in batches:
+            for batch in (whole.slice(start, _TEXTS) for start in range(0, len(whole), _TEXTS)):
+                for part in words(batch["text"], lower=True):
+                    if known and (size >= _FLUSH or texts + part.rows > 2 * _TEXTS):
+                        yield from rows(known, asked)
+                        known, asked, texts, size = [], [], 0, 0
+                    row, token = _stream(part)
+                    place, word, before = _named(common, token)
+                    both, seen = (word | before) >> np.uint64(63) == 0, place >= 0
+                    pair, owner = _pair_code(before[both], word[both]), row[both]
+                    tokens = np.bincount(row, minlength=part.rows)
+                    base = np.bincount(row[seen], log_count[place[seen]], part.rows) - tokens * floor
+                    score = np.bincount(row[seen], of_word[place[seen]], part.rows) + tokens * unseen
+                    own, doc = (batch[name].slice(part.first_row, part.rows) for name in ("row", "doc_id"))
+                    known.append(np.array([
+                        own.to_numpy(), doc.fill_null(0).to_numpy(), doc.is_valid().to_numpy(zero_copy_only=False), tokens,
+                        np.bincount(row[seen], minlength=part.rows), base.view(np.int64), score.view(np.int64),
+                    ]))
+                    asked.append((
+                        pair << np.uint64(16) | (owner + texts).astype(np.uint64),
+                        np.r_[scramble(word[~seen]), _rare_code(before[~both], word[~both])], np.r_[row[~seen], row[~both]] + texts,
+                    ))
+                    texts += part.rows
+                    size += len(token)
+        if known:
+            yield from rows(known, asked)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The values of each part stand before the questions to it."""
+        now, held, table = -1, [], None
+        for batch in batches:
+            out = []
+            for part, kind, group, *packed in zip(*(batch[x].to_pylist() for x in ("part", "kind", "group", "codes", "gains", "n")), strict=True):
+                if part != now:
+                    now, held, table = part, [], None
+                if kind == 2:
+                    out.append((group, packed[0], b"", b"", b""))
+                    continue
+                codes = np.frombuffer(packed[0], np.uint64 if part >> parts.bits else np.uint32)
+                if kind == 0:
+                    held.append((codes, np.frombuffer(packed[1], np.float32), np.frombuffer(packed[2], np.int64)))
+                    continue
+                if held and table is None:
+                    table = [np.concatenate(column) for column in zip(*held, strict=True)]
+                    order = np.argsort(table[0]) if len(held) > 1 else slice(None)
+                    table, held = [column[order] if len(column) else column for column in table], []
+                if table is not None:
+                    place = _places(table[0], codes)
+                    met = place >= 0
+                    value, n = table[1][place[met]], table[2]
+                    if part >> parts.bits:
+                        n = n[place[met]]
+                    else:
+                        value = np.log10(1 + value / seating.pull(parts.codes(part, codes[met].astype(np.uint64)))).astype(np.float32)
+                    out.append((group, b"", np.frombuffer(packed[1], np.uint16)[met].tobytes(), value.tobytes(), n.tobytes()))
+            if out:
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*out, strict=True), [pa.int64(), *[pa.binary()] * 4], strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["group", "texts", "owner", "gains", "n"])
+
+    def total(table: pa.Table) -> pa.Table:
+        """Sums for each text of a group."""
+        texts = _unpacked(table["texts"], np.int64).reshape(7, -1)
+        _, doc, valid, tokens, seen, base, score = texts
+        base, score, seen = base.view(np.float64).copy(), score.view(np.float64).copy(), seen.copy()
+        with_n = pc.greater(pc.binary_length(table["n"]), 0)
+        for rows in (table.filter(with_n), table.filter(pc.invert(with_n))):
+            owner = _unpacked(rows["owner"], np.uint16)
+            score += np.bincount(owner, _unpacked(rows["gains"], np.float32), len(doc))
+            n = _unpacked(rows["n"], np.int64)
+            if len(n):
+                base += np.bincount(owner, np.log10(n + 1.0), len(doc))
+                seen += np.bincount(owner[n > 0], minlength=len(doc))
+        columns = [pa.array(doc, mask=valid == 0), pa.array(tokens), pa.array(seen), pa.array(np.full(len(doc), tokens_trained)), pa.array(base), pa.array(score)]
+        return pa.table(columns, names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    columns = "part int, kind int, group long, codes binary, gains binary, n binary"
+    asked = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(ask, columns)
+    values = model.others.withColumns({"kind": F.lit(0), "group": F.lit(0).cast("long")})
+    # Frequent words and pairs are scored already, so no part is asked for one value by a large share of the texts.
+    met = values.unionByName(asked).repartition("part").sortWithinPartitions("part", "kind")
+    answers = met.mapInArrow(answer, "group long, texts binary, owner binary, gains binary, n binary")
+    return answers.groupBy("group").applyInArrow(
+        total, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
-    return summed.drop("row")
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from telemetra.llm.tables import read, shuffles_removed, stored
 from telemetra.llm.words import Words, scramble, words
@@ -342,39 +341,30 @@ def _tables_of(pairs: DataFrame, tables: Column) -> DataFrame:
     return pairs.select(F.inline(sides)).groupBy("name").agg(F.sum("crowd").alias("crowd"), F.sum("sent").alias("sent"))
 
 
-def _with_pull(pairs: DataFrame, restaurants: DataFrame, parent: Parent, seating: Seating) -> DataFrame:
-    """``pairs`` with ``pull``, the weight of a new table for the pair's dish in its context.
+def _met(pairs: DataFrame, restaurants: DataFrame, parent: Parent, discount: float) -> DataFrame:
+    """``pairs`` with ``open`` and ``chance`` of their words, null for common ones.
 
     Tasks hold the values of common words, which can stand in a large share of the pairs;
     the others meet their pairs in a shuffle, where none of them is large.
     """
-    sides = {
-        "before": ("open", STRENGTH + seating.discount * F.col("crowd"), seating.open),
-        "word": ("chance", parent.chance(_guests("sent")), seating.chance),
-    }
-    for key, (name, value, common) in sides.items():
-
-        def take(batches: Iterator[pa.RecordBatch], key=key, name=name, common=common) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                taken = pa.array(common[batch[key].to_numpy()].astype(np.float64))
-                yield pa.RecordBatch.from_arrays([*batch.columns, taken], [*batch.schema.names, name])
-
-        few = pairs.filter(F.col(key) >= 0).mapInArrow(take, StructType([*pairs.schema.fields, StructField(name, DoubleType())]))
+    sides = {"before": ("open", STRENGTH + discount * F.col("crowd")), "word": ("chance", parent.chance(_guests("sent")))}
+    for key, (name, value) in sides.items():
+        few = pairs.filter(F.col(key) >= 0).withColumn(name, F.lit(None).cast("double"))
         many = restaurants.filter("name < 0").select(F.col("name").alias(key), value.alias(name))
         pairs = few.unionByName(pairs.filter(F.col(key) < 0).join(many, key))
-    return pairs.withColumn("pull", F.col("open") * F.col("chance")).drop("open", "chance")
+    return pairs
 
 
-def _seated(pairs: DataFrame, discount: float) -> DataFrame:
-    """``pairs`` (``before``, ``word``, ``n``, ``pull``) with their mean number of ``tables``."""
+def _seated(pairs: DataFrame, seating: Seating) -> DataFrame:
+    """``pairs`` (``before``, ``word``, ``n``, ``open``, ``chance``) with their mean number of ``tables``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, pull = (batch[name].to_numpy() for name in ("n", "pull"))
-            tables = _mean_tables(n, pull, discount, int(n.sum()) + len(n))
+            n = batch["n"].to_numpy()
+            tables = _mean_tables(n, seating.pull_of(batch), seating.discount, int(n.sum()) + len(n))
             yield pa.RecordBatch.from_arrays([batch["before"], batch["word"], batch["n"], pa.array(tables)], ["before", "word", "n", "tables"])
 
-    return pairs.select("before", "word", "n", "pull").mapInArrow(run, "before long, word long, n long, tables double")
+    return pairs.select("before", "word", "n", "open", "chance").mapInArrow(run, "before long, word long, n long, tables double")
 
 
 def _mean_tables(n: np.ndarray, pull: np.ndarray, discount: float, seed: int) -> np.ndarray:
@@ -395,6 +385,15 @@ class Seating:
         before, word = _pair_of(code)
         return self.open[before].astype(np.float64) * self.chance[word]
 
+    def pull_of(self, pairs: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """The weight of a new table for each pair's dish in its context, also where words are not common."""
+        weight = np.ones(len(pairs))
+        for key, name, common in (("before", "open", self.open), ("word", "chance", self.chance)):
+            place, value = pairs[key].to_numpy(), pairs[name].fill_null(0.0).to_numpy().copy()
+            value[place >= 0] = common[place[place >= 0]]
+            weight *= value
+        return weight
+
     def seated(self, part: int, code: np.ndarray, n: np.ndarray, often: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(code, n, tables) of the frequent pairs of a part, or of all others.
 
@@ -484,7 +483,7 @@ def _trained(docs: DataFrame) -> LanguageModel:
     parent = fit_parent(_counts_of_counts(restaurants.select(_guests("sent")), "sent"))
     for _ in range(SWEEPS):
         seating = _seating(restaurants, parent, discount, size, frequent)
-        seated = stored(_seated(_with_pull(others.filter("n > 1"), restaurants, parent, seating), discount))
+        seated = stored(_seated(_met(others.filter("n > 1"), restaurants, parent, discount), seating))
         more = _tables_of(seated.filter("tables > 1"), F.col("tables") - 1)
         restaurants = summed(first, more, _common_tables(pairs, parts, size, seating))
         parent = fit_parent(_counts_of_counts(restaurants.select(_guests("sent")), "sent"))
@@ -495,20 +494,22 @@ def _trained(docs: DataFrame) -> LanguageModel:
     opens, chance = STRENGTH + discount * F.col("crowd"), F.log10(parent.chance(_guests("sent"))) - unseen
     rare = vocabulary.filter(F.col("n") < least).select(F.col("code").bitwiseOR(F.lit(_SIGN)).alias("name"), "n")
     rare = rare.join(restaurants.filter("name < 0"), "name").select(
-        F.lit(0).cast("long").alias("before"), F.col("name").alias("word"), (F.log10(opens / (STRENGTH + F.col("n"))) + chance).alias("gain"), "n"
+        F.col("name").alias("word"), (F.log10(opens / (STRENGTH + F.col("n"))) + chance).alias("gain"), "n"
     )
-    gain = F.log10(1 + (F.col("n") - discount * F.col("tables")) / F.col("pull"))
     some = seated.unionByName(others.filter("n = 1").withColumn("tables", F.lit(1.0)))
-    some = _with_pull(some, restaurants, parent, final).select("before", "word", gain.alias("gain"), F.lit(0).cast("long").alias("n"))
+    some = _met(some, restaurants, parent, discount).unionByName(rare, allowMissingColumns=True)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(held: list[pa.RecordBatch]) -> pa.RecordBatch:
             table = pa.Table.from_batches(held)
-            before, name = (table[x].to_numpy().view(np.uint64) for x in ("before", "word"))
-            n = table["n"].to_numpy()
-            code = np.where(n > 0, scramble(name), _rare_code(before, name))
-            order = np.argsort(code)
-            columns = code[order], table["gain"].to_numpy()[order].astype(np.float32), n[order]
+            pairs, words = table.filter(pc.is_valid(table["before"])), table.filter(pc.is_null(table["before"]))
+            code = np.r_[
+                _rare_code(*(pairs[x].to_numpy().view(np.uint64) for x in ("before", "word"))), scramble(words["word"].to_numpy().view(np.uint64))
+            ]
+            guests = pairs["n"].to_numpy() - discount * pairs["tables"].to_numpy()
+            gain = np.r_[np.log10(1 + guests / final.pull_of(pairs)), words["gain"].to_numpy()]
+            n, order = np.r_[np.zeros(len(pairs), np.int64), words["n"].to_numpy()], np.argsort(code)
+            columns = code[order], gain[order].astype(np.float32), n[order]
             return pa.RecordBatch.from_arrays(_packed(parts.of_others(columns[0]), *columns), ["part", "codes", "gains", "n"])
 
         held, size = [], 0
@@ -540,7 +541,7 @@ def _trained(docs: DataFrame) -> LanguageModel:
     values = "part int, codes binary, gains binary, n binary"
     return LanguageModel(
         common, np.log10(count + 1.0), word, code[order], top["gain"].to_numpy()[order], unseen, tokens, int(sum(shape.values())), parts, final,
-        parts.common(pairs).mapInArrow(other_guests, values).unionByName(stored(rare.unionByName(some).mapInArrow(packed, values))),
+        parts.common(pairs).mapInArrow(other_guests, values).unionByName(stored(some.mapInArrow(packed, values))),
     )
 
 

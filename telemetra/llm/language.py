@@ -38,11 +38,11 @@ SWEEPS = 2
 DRAWS = 4
 END = np.uint64(0xE4D0F7E871234567)
 #: Tokens that a task gathers before it writes what it has counted or wants to know.
-_FLUSH = 1 << 20
+_FLUSH = 1 << 19
 #: Texts whose questions travel together; they are told apart by 16 bits.
 _TEXTS = 1 << 15
 #: Training tokens for each part of the pairs.
-_PART_TOKENS = 1 << 19
+_PART_TOKENS = 1 << 21
 _PAIR_MASK = np.uint64((1 << 2 * _PLACE_BITS) - 1)
 _PLACE_MASK = np.uint64((1 << _PLACE_BITS) - 1)
 _ODD = 0x9E3779B97F4A7C15 & (1 << 2 * _PLACE_BITS) - 1
@@ -516,7 +516,7 @@ def _trained(docs: DataFrame) -> LanguageModel:
         for batch in batches:
             held.append(batch)
             size += len(batch)
-            if size >= _FLUSH:
+            if size >= _FLUSH // 2:
                 yield rows(held)
                 held, size = [], 0
         if size:
